@@ -49,8 +49,15 @@ def driven_rides(t: RideTables) -> DataFrame:
 
 
 def places(t: RideTables) -> DataFrame:
-    """``(name, location)`` of the place table, broadcast when its size is proven small."""
-    return broadcast_if_small(t.place.select("name", "location"), PLACE_BROADCAST_ROWS)
+    """``(name, location)`` of the place table, broadcast when its size is proven small.
+
+    The size check runs once per opened table set.
+    """
+    cached = t.derived.get("places")
+    if cached is None:
+        cached = broadcast_if_small(t.place.select("name", "location"), PLACE_BROADCAST_ROWS)
+        t.derived["places"] = cached
+    return cached
 
 
 def with_endpoints(df: DataFrame, place: DataFrame, how: str = "inner") -> DataFrame:

@@ -59,6 +59,8 @@ class RideTables:
         self.spark = spark
         self.tables_dir = tables_dir
         self._raw: dict[str, DataFrame] = {}
+        # Frames derived once per table set (for example a size-checked broadcast).
+        self.derived: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:

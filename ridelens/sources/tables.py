@@ -24,6 +24,11 @@ from pyspark.sql import types as T
 from ridelens.sources.schemas import KEYS, REPEATING, SCHEMAS, TABLE_NAMES
 
 
+# Columns added by a partitioned layout of the clean tables; they come from
+# folder names, not from the data, and are not part of the declared schema.
+PARTITION_COLUMNS = {"request": "request_year"}
+
+
 class SchemaMismatch(ValueError):
     """A table file whose columns or types differ from the declared schema."""
 
@@ -45,10 +50,13 @@ def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
     """
     declared = SCHEMAS[name]
     found = spark.read.parquet(path).schema
-    if _shape(found) != _shape(declared):
+    layout = [f for f in found.fields if f.name != PARTITION_COLUMNS.get(name)]
+    if _shape(T.StructType(layout)) != _shape(declared):
         raise SchemaMismatch(
             f"{name}: file {path} has columns {_shape(found)}, expected {_shape(declared)}"
         )
+    if len(layout) != len(found.fields):
+        return spark.read.parquet(path).select(*declared.fieldNames())
     return spark.read.schema(declared).parquet(path)
 
 
@@ -62,6 +70,14 @@ class RideTables:
         # Frames derived once per table set (for example a size-checked broadcast).
         self.derived: dict[str, DataFrame] = {}
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "RideTables":
+        """Tables given as DataFrames (for example rows gathered by a stream) instead of files."""
+        t = cls(spark, "")
+        for name, df in frames.items():
+            t._raw[name] = df.select(*SCHEMAS[name].fieldNames())
+        return t
+
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
             self._raw[name] = read_checked(self.spark, table_path(self.tables_dir, name), name)

@@ -34,12 +34,16 @@ STATE_SCHEMA = T.StructType(
         T.StructField("client_id", T.LongType()),
         T.StructField("requested_at", T.TimestampNTZType()),
         T.StructField("has_request", T.BooleanType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("destination", T.StringType()),
         T.StructField("driver_id", T.LongType()),
         T.StructField("picked_up_at", T.TimestampNTZType()),
         T.StructField("dropped_off_at", T.TimestampNTZType()),
         T.StructField("amounts", T.ArrayType(MONEY)),
         T.StructField("driver_rating", T.IntegerType()),
+        T.StructField("driver_rated", T.BooleanType()),
         T.StructField("client_rating", T.IntegerType()),
+        T.StructField("client_rated", T.BooleanType()),
     ]
 )
 
@@ -57,13 +61,15 @@ def events_of(name: str, rows: DataFrame) -> DataFrame:
             "client_id": F.col("client_id"),
             "requested_at": F.col("datetime"),
             "has_request": F.lit(True),
+            "source": F.col("source"),
+            "destination": F.col("destination"),
         },
         "dispatch": {"driver_id": F.col("driver_id")},
         "pickup": {"picked_up_at": F.col("datetime")},
         "dropoff": {"dropped_off_at": F.col("datetime")},
         "billed": {"amounts": F.array(F.col("amount").cast(MONEY))},
-        "driverrating": {"driver_rating": F.col("rating")},
-        "clientrating": {"client_rating": F.col("rating")},
+        "driverrating": {"driver_rating": F.col("rating"), "driver_rated": F.lit(True)},
+        "clientrating": {"client_rating": F.col("rating"), "client_rated": F.lit(True)},
     }[name]
     cols = [F.col("request_id")]
     for field in STATE_SCHEMA.fieldNames()[1:]:
@@ -84,12 +90,16 @@ def fold(events: DataFrame) -> DataFrame:
         F.max("client_id").alias("client_id"),
         F.min("requested_at").alias("requested_at"),
         F.max("has_request").alias("has_request"),
+        F.max("source").alias("source"),
+        F.max("destination").alias("destination"),
         F.max("driver_id").alias("driver_id"),
         F.min("picked_up_at").alias("picked_up_at"),
         F.min("dropped_off_at").alias("dropped_off_at"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("amounts")))).alias("amounts"),
         F.max("driver_rating").alias("driver_rating"),
+        F.max("driver_rated").alias("driver_rated"),
         F.max("client_rating").alias("client_rating"),
+        F.max("client_rated").alias("client_rated"),
     )
 
 
@@ -125,12 +135,21 @@ def ride_ledger(spark: SparkSession, tables: str | RideTables) -> DataFrame:
     return ledger_view(fold(all_events(load_tables(spark, tables))))
 
 
-class LedgerStore:
-    """Versioned ledger state below ``root``: ``v<NNNNNNNN>-<id>/`` plus ``_commits/<NNNNNNNN>``."""
+class VersionedStore:
+    """A table kept as numbered versions below ``root``, merged batch by batch.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Layout: ``v<NNNNNNNN>-<id>/`` data folders and ``_commits/<NNNNNNNN>``
+    markers naming the batch and folder of each version. ``fold`` merges the
+    current version with a batch; it must be idempotent and order-free.
+    Writing a version cuts the lineage, so a long run of batches never builds
+    an ever-growing plan, and a lost executor recomputes at most one batch.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, fold_fn):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schema = schema
+        self.fold = fold_fn
 
     def _commits(self) -> list[dict]:
         names = storage.list_names(self.spark, f"{self.root}/_commits")
@@ -146,11 +165,8 @@ class LedgerStore:
     def state(self) -> DataFrame:
         commits = self._commits()
         if not commits:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.schema(STATE_SCHEMA).parquet(commits[-1]["path"])
-
-    def view(self) -> DataFrame:
-        return ledger_view(self.state())
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(commits[-1]["path"])
 
     def merge(self, events: DataFrame, batch: str) -> bool:
         """Upsert a batch of events; returns False when this batch was already applied."""
@@ -159,7 +175,7 @@ class LedgerStore:
             return False
         version = len(commits) + 1
         path = f"{self.root}/v{version:08d}-{storage.new_id()}"
-        fold(self.state().unionByName(events)).write.parquet(path)
+        self.fold(self.state().unionByName(events)).write.parquet(path)
         storage.write_text(
             self.spark,
             f"{self.root}/_commits/{version:08d}",
@@ -179,8 +195,42 @@ def ride_ledger_merge(
     the committed ledger.
     """
     t = load_tables(spark, tables)
-    store = LedgerStore(spark, ledger_dir or storage.job_dir(spark, "ride_ledger"))
+    store = ledger_store(spark, ledger_dir or storage.job_dir(spark, "ride_ledger"))
     for name in LEDGER_TABLES:
         store.merge(events_of(name, t.raw(name)), batch=name)
-    return store.view()
+    return ledger_view(store.state())
+
+
+def ledger_store(spark: SparkSession, root: str) -> VersionedStore:
+    return VersionedStore(spark, root, STATE_SCHEMA, fold)
+
+
+def tables_from_state(spark: SparkSession, state: DataFrame, extra: dict[str, DataFrame] | None = None) -> RideTables:
+    """Rebuild the stage tables from a ledger state (one row per request_id and table).
+
+    Repeated rows of a request share one state row, so the rebuilt tables are
+    the de-duplicated tables. ``extra`` adds tables kept outside the state
+    (client, driver, place).
+    """
+    has = F.col
+    frames = {
+        "request": state.where(has("has_request")).select(
+            "request_id", "client_id", F.col("requested_at").alias("datetime"), "source", "destination"
+        ),
+        "dispatch": state.where(has("driver_id").isNotNull()).select("request_id", "driver_id"),
+        "pickup": state.where(has("picked_up_at").isNotNull()).select(
+            "request_id", F.col("picked_up_at").alias("datetime")
+        ),
+        "dropoff": state.where(has("dropped_off_at").isNotNull()).select(
+            "request_id", F.col("dropped_off_at").alias("datetime")
+        ),
+        "billed": state.select("request_id", F.explode("amounts").alias("amount")),
+        "driverrating": state.where(has("driver_rated")).select(
+            "request_id", F.col("driver_rating").alias("rating")
+        ),
+        "clientrating": state.where(has("client_rated")).select(
+            "request_id", F.col("client_rating").alias("rating")
+        ),
+    }
+    return RideTables.from_frames(spark, {**frames, **(extra or {})})
 

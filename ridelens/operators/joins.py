@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.session import checkpoint_dir
+
 # Default bound on rows shipped to every executor by an explicit broadcast.
 BROADCAST_MAX_ROWS = 200_000
 
@@ -23,3 +25,17 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``F.broadcast(df)`` when its row count is proven small, else ``df`` unchanged."""
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used for small intermediate results that several branches of a plan
+    read: the branches then scan the checkpoint instead of recomputing the
+    inputs, and a lost executor does not replay the whole lineage. The data
+    goes to the folder the session names in ``spark.checkpoint.dir``.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_dir(df.sparkSession))
+    return df.checkpoint(eager=True)

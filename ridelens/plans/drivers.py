@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.functions.time import days_between, day_label, hours, midnight, minutes, zero_interval
+from ridelens.operators.joins import broadcast_if_small, materialize
 from ridelens.operators.relational import count_if
 from ridelens.operators.sequences import (
     consecutive_runs_of,
@@ -87,16 +88,27 @@ def driver_breaks(
     )
 
 
-def _streak_frame(t: RideTables, long_day: dt.timedelta) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Three-day streaks, per-ride breaks and per-driver short-break counts."""
+def _streak_frame(t: RideTables, long_day: dt.timedelta) -> tuple[DataFrame, DataFrame]:
+    """Three-day streaks and the per-ride breaks of the drivers that have a streak.
+
+    Breaks are the expensive part (two windows over every ride), and only
+    drivers with a streak can appear in the result, so the rides are first
+    narrowed to those drivers with a semi join; the driver set is broadcast
+    only when its size is proven small. Streaks and breaks are each computed
+    once and checkpointed, since several branches of the result read them.
+    """
     runs = consecutive_runs_of(_long_days(t, long_day), "driver_id", "day", "driving", 3)
-    streaks = runs.select(
-        "driver_id",
-        "start",
-        (F.col("driving1") + F.col("driving2") + F.col("driving3")).alias("driving"),
+    streaks = materialize(
+        runs.select(
+            "driver_id",
+            "start",
+            (F.col("driving1") + F.col("driving2") + F.col("driving3")).alias("driving"),
+        )
     )
-    gaps = next_start_gap(driven_rides(t), "driver_id", "request_id", "pickup_at", "dropoff_at")
-    return streaks, gaps, gaps
+    streak_drivers = broadcast_if_small(streaks.select("driver_id").distinct())
+    rides = driven_rides(t).join(streak_drivers, "driver_id", "left_semi")
+    gaps = materialize(next_start_gap(rides, "driver_id", "request_id", "pickup_at", "dropoff_at"))
+    return streaks, gaps
 
 
 def fatigue_streaks(
@@ -119,7 +131,7 @@ def fatigue_streaks(
     Columns ``(driver, start, driving, breaks, copies)``.
     """
     t = load_tables(spark, tables)
-    streaks, gaps, _ = _streak_frame(t, long_day)
+    streaks, gaps = _streak_frame(t, long_day)
     short_counts = (
         gaps.where(F.col("gap") <= F.lit(short))
         .groupBy("driver_id")
@@ -172,7 +184,7 @@ def fatigue_streaks_by_streak(
     NULL when there are none. Columns ``(driver, start, driving, breaks)``.
     """
     t = load_tables(spark, tables)
-    streaks, gaps, _ = _streak_frame(t, long_day)
+    streaks, gaps = _streak_frame(t, long_day)
     has_short = gaps.where(F.col("gap") <= F.lit(short)).select("driver_id").distinct()
     daily_total = gaps.groupBy("driver_id", "day").agg(F.sum("gap").alias("_total"))
     spread = daily_total.select(

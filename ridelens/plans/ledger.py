@@ -187,17 +187,16 @@ class VersionedStore:
 def ride_ledger_merge(
     spark: SparkSession, tables: str | RideTables, ledger_dir: str | None = None
 ) -> DataFrame:
-    """Build the ledger by upserting each stage table of a folder as its own batch.
+    """Upsert the stage tables of a folder into the ledger as one batch, named by the folder.
 
-    Batches are applied in stage order into a versioned store (``ledger_dir``,
-    default a new folder below ``spark.checkpoint.dir``); a batch already
-    applied is skipped, so re-running with the same folder resumes. Returns
-    the committed ledger.
+    The store (``ledger_dir``, default a new folder below
+    ``spark.checkpoint.dir``) may already hold earlier batches; they are merged
+    with this one. A batch already applied is skipped, so re-running with the
+    same folder resumes. Returns the committed ledger.
     """
     t = load_tables(spark, tables)
     store = ledger_store(spark, ledger_dir or storage.job_dir(spark, "ride_ledger"))
-    for name in LEDGER_TABLES:
-        store.merge(events_of(name, t.raw(name)), batch=name)
+    store.merge(all_events(t), batch=t.tables_dir or "tables")
     return ledger_view(store.state())
 
 

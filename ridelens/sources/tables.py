@@ -7,10 +7,11 @@ two views of every table:
 * ``raw(name)``: rows as stored, repeats included;
 * ``table(name)`` or the attribute of the same name: identical repeated rows
   removed. Only ``request``, ``dropoff`` and ``billed`` may repeat, and their
-  repeats share ``request_id`` with an identical row, so they are de-duplicated
-  by ``request_id`` alone. That aggregate hash-partitions the table by
-  ``request_id``, which is the key every later stage join uses, so the join
-  reuses the partitioning instead of shuffling again.
+  repeats share ``request_id`` with an identical row. They are shuffled by
+  ``request_id`` and then reduced to distinct rows; hash partitioning on the
+  key already satisfies the whole-row grouping, so the distinct needs no
+  second shuffle, and its output stays partitioned by ``request_id``, the key
+  every later stage join uses.
 """
 
 from __future__ import annotations
@@ -85,7 +86,7 @@ class RideTables:
 
     def table(self, name: str) -> DataFrame:
         if name in REPEATING:
-            return self.raw(name).dropDuplicates([KEYS[name]])
+            return self.raw(name).repartition(KEYS[name]).distinct()
         return self.raw(name)
 
     def all_raw(self) -> dict[str, DataFrame]:

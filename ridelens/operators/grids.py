@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.operators.joins import broadcast_if_small
+from ridelens.operators.joins import broadcast_if_small, materialize
 
 # Periods (months, years) are a calendar set; 100 years of months is 1,200.
 PERIOD_BROADCAST_ROWS = 100_000
@@ -39,8 +39,10 @@ def densify(
 
     ``entities`` and ``periods`` each hold distinct rows of their key columns;
     ``keys`` are all their columns together. ``fill`` maps a fact column to the
-    value used where no fact exists.
+    value used where no fact exists. The period set is computed once and
+    checkpointed, so its size check and the grid read the same small result.
     """
+    periods = materialize(periods)
     grid = entities.crossJoin(broadcast_if_small(periods, PERIOD_BROADCAST_ROWS))
     out = grid.join(facts, keys, "left")
     for name, value in fill.items():

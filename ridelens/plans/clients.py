@@ -11,8 +11,6 @@ rows map-side and the client join sees one row per client.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,9 +79,7 @@ def lapsed_clients(
     Columns ``(client_id, name, email, billed, decline)``, unordered.
     """
     t = load_tables(spark, tables)
-    rides = billed_requests(t, "client_id", "datetime").where(
-        F.col("datetime") < F.lit(dt.datetime(year + 2, 1, 1))
-    )
+    rides = billed_requests(t, "client_id", "datetime", requests=t.requests_in_years(None, year + 1))
     per = rides.groupBy("client_id").agg(
         F.sum(F.when(before_year(F.col("datetime"), year), F.col("amount"))).alias("billed"),
         count_if(in_year(F.col("datetime"), year)).alias("n0"),
@@ -128,7 +124,7 @@ def monthly_spend(spark: SparkSession, tables: str | RideTables) -> DataFrame:
         F.sum("amount").alias("month_sum"), F.count("amount").alias("month_n")
     )
     months = t.request.select(month).distinct()
-    facts = per_client.join(F.broadcast(per_month), "month", "inner").select(
+    facts = per_client.join(per_month, "month", "inner").select(
         "client_id",
         "month",
         "total",
@@ -229,7 +225,7 @@ def client_month_billing_vs_average(spark: SparkSession, tables: str | RideTable
     per_month = rides.groupBy("month").agg(
         F.sum("amount").alias("month_sum"), F.count("amount").alias("month_n")
     )
-    return per_client.join(F.broadcast(per_month), "month", "left").select(
+    return per_client.join(per_month, "month", "left").select(
         "client_id",
         "month",
         "total",
@@ -247,8 +243,7 @@ def client_year_over_year_billing(
     t = load_tables(spark, tables)
     y0, y1 = year, year + 1
     per = (
-        billed_requests(t, "client_id", "datetime")
-        .where(in_year(F.col("datetime"), y0) | in_year(F.col("datetime"), y1))
+        billed_requests(t, "client_id", "datetime", requests=t.requests_in_years(y0, y1))
         .groupBy("client_id")
         .agg(
             F.sum(F.when(in_year(F.col("datetime"), y0), F.col("amount"))).alias("b0"),

@@ -26,9 +26,12 @@ def completed_requests(t: RideTables, *cols: str) -> DataFrame:
     return req.join(t.dropoff.select("request_id"), "request_id", "inner")
 
 
-def billed_requests(t: RideTables, *cols: str) -> DataFrame:
-    """Requests joined to their (de-duplicated) bill: one row per billed request."""
-    req = t.request.select("request_id", *cols)
+def billed_requests(t: RideTables, *cols: str, requests: DataFrame | None = None) -> DataFrame:
+    """Requests joined to their (de-duplicated) bill: one row per billed request.
+
+    ``requests`` narrows the requests first (for example to some years).
+    """
+    req = (t.request if requests is None else requests).select("request_id", *cols)
     return req.join(t.billed.select("request_id", "amount"), "request_id", "inner")
 
 

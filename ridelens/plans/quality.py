@@ -55,21 +55,24 @@ def duplicate_row_report(spark: SparkSession, tables: str | RideTables) -> DataF
     """Per table: rows, distinct rows, identical repeats and keys carrying conflicting rows.
 
     The key is each table's first column; NULLs compare equal. Each table is
-    reduced to its distinct rows once, and both counts come from that result.
+    scanned once: grouping by all columns gives every distinct row with its
+    multiplicity, and both counts come from that result.
     """
     t = load_tables(spark, tables)
     parts = []
     for name in TABLE_NAMES:
         raw = t.raw(name)
         key = KEYS[name]
-        per_key = raw.distinct().groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
-        distinct_stats = per_key.agg(
-            F.coalesce(F.sum("_versions"), F.lit(0)).cast("bigint").alias("distinct_rows"),
-            F.count(F.when(F.col("_versions") > 1, F.lit(1))).alias("conflicting_keys"),
+        versions = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        per_key = versions.groupBy(key).agg(
+            F.count(F.lit(1)).alias("_versions"), F.sum("_copies").alias("_rows")
         )
-        rows = raw.agg(F.count(F.lit(1)).alias("rows"))
         parts.append(
-            rows.crossJoin(distinct_stats).select(
+            per_key.agg(
+                F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"),
+                F.coalesce(F.sum("_versions"), F.lit(0)).cast("bigint").alias("distinct_rows"),
+                F.count(F.when(F.col("_versions") > 1, F.lit(1))).alias("conflicting_keys"),
+            ).select(
                 F.lit(name).alias("table_name"),
                 "rows",
                 "distinct_rows",

@@ -18,7 +18,8 @@ from ridelens.functions.geo import great_circle_miles
 from ridelens.functions.time import in_year, month_label, two_digit_month
 from ridelens.operators.grids import month_series
 from ridelens.operators.ranking import top_k_with_ties
-from ridelens.plans.facts import completed_requests, places, with_endpoints
+from ridelens.operators.joins import broadcast_if_small
+from ridelens.plans.facts import PLACE_BROADCAST_ROWS, completed_requests, places, with_endpoints
 from ridelens.sources.tables import RideTables, load_tables
 
 
@@ -59,12 +60,11 @@ def request_distance(spark: SparkSession, tables: str | RideTables) -> DataFrame
 
 
 def _route_rides(t: RideTables, years: tuple[int, ...] | None = None) -> DataFrame:
-    rides = t.request.select("request_id", "datetime", "source", "destination")
     if years:
-        cond = in_year(F.col("datetime"), years[0])
-        for y in years[1:]:
-            cond = cond | in_year(F.col("datetime"), y)
-        rides = rides.where(cond)
+        rides = t.requests_in_years(min(years), max(years))
+    else:
+        rides = t.request
+    rides = rides.select("request_id", "datetime", "source", "destination")
     rides = (
         rides.join(t.dispatch.select("request_id", "driver_id"), "request_id")
         .join(t.dropoff.select("request_id"), "request_id")
@@ -251,10 +251,11 @@ def unknown_place_names(spark: SparkSession, tables: str | RideTables) -> DataFr
         .groupBy("name", "role")
         .agg(F.count(F.lit(1)).alias("requests"))
     )
-    lookup = F.broadcast(
+    lookup = broadcast_if_small(
         place_names.groupBy(_normal_name(F.col("name")).alias("_norm")).agg(
             F.when(F.count(F.lit(1)) == 1, F.min("name")).alias("suggestion")
-        )
+        ),
+        PLACE_BROADCAST_ROWS,
     )
     return counts.join(lookup, _normal_name(counts["name"]) == lookup["_norm"], "left").select(
         "name", "role", "requests", "suggestion"

@@ -16,10 +16,12 @@ two views of every table:
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelens.sources.schemas import KEYS, REPEATING, SCHEMAS, TABLE_NAMES
@@ -57,7 +59,7 @@ def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
             f"{name}: file {path} has columns {_shape(found)}, expected {_shape(declared)}"
         )
     if len(layout) != len(found.fields):
-        return spark.read.parquet(path).select(*declared.fieldNames())
+        return spark.read.parquet(path)
     return spark.read.schema(declared).parquet(path)
 
 
@@ -79,15 +81,43 @@ class RideTables:
             t._raw[name] = df.select(*SCHEMAS[name].fieldNames())
         return t
 
-    def raw(self, name: str) -> DataFrame:
+    def _stored(self, name: str) -> DataFrame:
+        """The table as stored, partition columns included."""
         if name not in self._raw:
             self._raw[name] = read_checked(self.spark, table_path(self.tables_dir, name), name)
         return self._raw[name]
 
+    def raw(self, name: str) -> DataFrame:
+        return self._stored(name).select(*SCHEMAS[name].fieldNames())
+
     def table(self, name: str) -> DataFrame:
+        return self._dedup(name, self.raw(name))
+
+    @staticmethod
+    def _dedup(name: str, df: DataFrame) -> DataFrame:
         if name in REPEATING:
-            return self.raw(name).repartition(KEYS[name]).distinct()
-        return self.raw(name)
+            return df.repartition(KEYS[name]).distinct()
+        return df
+
+    def requests_in_years(self, first: int | None, last: int) -> DataFrame:
+        """De-duplicated requests with a request datetime in years ``first``..``last``.
+
+        The bound is a range on ``datetime`` that Parquet min/max statistics
+        can skip row groups with; on the clean layout, partitioned by request
+        year, it also prunes whole year folders.
+        """
+        stored = self._stored("request")
+        cond = F.col("datetime") < F.lit(dt.datetime(last + 1, 1, 1))
+        if first is not None:
+            cond = cond & (F.col("datetime") >= F.lit(dt.datetime(first, 1, 1)))
+        part = PARTITION_COLUMNS["request"]
+        if part in stored.columns:
+            years = F.col(part) <= last
+            if first is not None:
+                years = years & (F.col(part) >= first)
+            stored = stored.where(years)
+        rows = stored.where(cond).select(*SCHEMAS["request"].fieldNames())
+        return self._dedup("request", rows)
 
     def all_raw(self) -> dict[str, DataFrame]:
         return {name: self.raw(name) for name in TABLE_NAMES}

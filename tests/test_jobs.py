@@ -26,6 +26,8 @@ def test_load_counts_and_clean_tables(spark, odd):
     assert any(n.startswith("request_year=") for n in storage.list_names(spark, f"{out}/request.parquet"))
     # the clean folder opens like the raw one and gives the same analyses
     clean = RideTables(spark, out)
+    plan = clients.lapsed_clients(spark, clean)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(request_year" in plan
     assert sorted(rows_of(clients.active_months(spark, clean).collect()), key=_key) == sorted(
         rows_of(clients.active_months(spark, odd).collect()), key=_key
     )

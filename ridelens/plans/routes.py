@@ -260,3 +260,19 @@ def unknown_place_names(spark: SparkSession, tables: str | RideTables) -> DataFr
     return counts.join(lookup, _normal_name(counts["name"]) == lookup["_norm"], "left").select(
         "name", "role", "requests", "suggestion"
     )
+
+
+def fare_per_mile_monthly(spark: SparkSession, tables: str | RideTables) -> DataFrame:
+    """Per request month: billed amount per mile over billed rides between known places.
+
+    Rides with no distance (a missing location) or zero distance are left
+    out, so the ratio divides billings by miles of the same rides.
+    """
+    t = load_tables(spark, tables)
+    rides = _route_rides(t).where(F.col("amount").isNotNull() & (F.col("miles") > 0))
+    return rides.groupBy(month_label("datetime").alias("month")).agg(
+        F.count(F.lit(1)).alias("rides"),
+        F.sum("amount").alias("billed"),
+        F.sum("miles").alias("miles"),
+        (F.sum("amount").cast("double") / F.sum("miles")).alias("per_mile"),
+    )

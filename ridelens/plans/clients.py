@@ -30,32 +30,26 @@ def active_months(spark: SparkSession, tables: str | RideTables) -> DataFrame:
     whose client has no client row, form one extra ``(NULL, NULL, 0)`` row.
     """
     t = load_tables(spark, tables)
-    req = t.request.select("request_id", "client_id", month_label("datetime").alias("month"))
+    req = t.select("request", "request_id", "client_id", month_label("datetime").alias("month"))
     per_client = (
-        t.dropoff.select("request_id")
+        t.select("dropoff", "request_id")
         .join(req, "request_id", "left")
         .groupBy("client_id")
         .agg(F.count_distinct("month").alias("months"))
     )
-    client = t.client.select(F.col("client_id").alias("cid"), "email")
+    client = t.select("client", F.col("client_id").alias("cid"), "email")
     joined = per_client.join(client, per_client.client_id == client.cid, "left")
-    known = joined.where(F.col("cid").isNotNull()).select(
-        F.col("cid").alias("client_id"), "email", "months"
-    )
-    unmatched = (
-        joined.where(F.col("cid").isNull())
-        .limit(1)
-        .select(
-            F.lit(None).cast("bigint").alias("client_id"),
-            F.lit(None).cast("string").alias("email"),
-            F.lit(0).cast("bigint").alias("months"),
-        )
+    # Unmatched rows (unknown request or client) collapse into one NULL row;
+    # this second aggregate runs over client-grain rows only.
+    return (
+        joined.groupBy(F.col("cid").alias("client_id"), "email")
+        .agg(F.max(F.when(F.col("cid").isNotNull(), F.col("months")).otherwise(0)).alias("months"))
+        .orderBy(F.col("months").desc())
     )
-    return known.union(unmatched).orderBy(F.col("months").desc())
 
 
 def _client_label(t: RideTables) -> DataFrame:
-    return t.client.select(
+    return t.select("client", 
         "client_id",
         F.concat_ws(" ", "firstname", "surname").alias("name"),
         F.coalesce(F.col("email"), F.lit("unknown")).alias("email"),
@@ -79,7 +73,7 @@ def lapsed_clients(
     Columns ``(client_id, name, email, billed, decline)``, unordered.
     """
     t = load_tables(spark, tables)
-    rides = billed_requests(t, "client_id", "datetime", requests=t.requests_in_years(None, year + 1))
+    rides = billed_requests(t, "client_id", "datetime", requests=t.requests_in_years(None, year + 1, "client_id", "datetime"))
     per = rides.groupBy("client_id").agg(
         F.sum(F.when(before_year(F.col("datetime"), year), F.col("amount"))).alias("billed"),
         count_if(in_year(F.col("datetime"), year)).alias("n0"),
@@ -117,13 +111,13 @@ def monthly_spend(spark: SparkSession, tables: str | RideTables) -> DataFrame:
     t = load_tables(spark, tables)
     month = month_label_unpadded(F.col("datetime")).alias("month")
     billed = billed_requests(t, "client_id", "datetime").join(
-        t.dropoff.select("request_id"), "request_id"
+        t.select("dropoff", "request_id"), "request_id"
     ).select("client_id", month, "amount")
     per_client = billed.groupBy("client_id", "month").agg(F.sum("amount").alias("total"))
     per_month = billed.groupBy("month").agg(
         F.sum("amount").alias("month_sum"), F.count("amount").alias("month_n")
     )
-    months = t.request.select(month).distinct()
+    months = t.raw("request").select(month).distinct()
     facts = per_client.join(per_month, "month", "inner").select(
         "client_id",
         "month",
@@ -132,7 +126,7 @@ def monthly_spend(spark: SparkSession, tables: str | RideTables) -> DataFrame:
     )
     grid = densify(
         facts,
-        t.client.select("client_id"),
+        t.select("client", "client_id"),
         months,
         ["client_id", "month"],
         {},
@@ -154,9 +148,9 @@ def _yearly_ride_grid(t: RideTables) -> DataFrame:
         .groupBy("client_id", F.date_format("datetime", "yyyy").alias("year"))
         .agg(F.count(F.lit(1)).alias("rides"))
     )
-    years = t.dropoff.select(F.date_format("datetime", "yyyy").alias("year")).distinct()
+    years = t.raw("dropoff").select(F.date_format("datetime", "yyyy").alias("year")).distinct()
     return densify(
-        counts, t.client.select("client_id"), years, ["client_id", "year"], {"rides": 0}
+        counts, t.select("client", "client_id"), years, ["client_id", "year"], {"rides": 0}
     ).select("client_id", "year", F.col("rides").cast("bigint").alias("rides"))
 
 
@@ -218,7 +212,7 @@ def client_month_billing_vs_average(spark: SparkSession, tables: str | RideTable
     t = load_tables(spark, tables)
     rides = (
         completed_requests(t, "client_id", "datetime")
-        .join(t.billed.select("request_id", "amount"), "request_id", "left")
+        .join(t.select("billed", "request_id", "amount"), "request_id", "left")
         .select("client_id", month_label("datetime").alias("month"), "amount")
     )
     per_client = rides.groupBy("client_id", "month").agg(F.sum("amount").alias("total"))
@@ -243,7 +237,7 @@ def client_year_over_year_billing(
     t = load_tables(spark, tables)
     y0, y1 = year, year + 1
     per = (
-        billed_requests(t, "client_id", "datetime", requests=t.requests_in_years(y0, y1))
+        billed_requests(t, "client_id", "datetime", requests=t.requests_in_years(y0, y1, "client_id", "datetime"))
         .groupBy("client_id")
         .agg(
             F.sum(F.when(in_year(F.col("datetime"), y0), F.col("amount"))).alias("b0"),
@@ -253,7 +247,7 @@ def client_year_over_year_billing(
         )
     )
     zero = F.lit(0).cast("decimal(22,2)")
-    out = t.client.select("client_id").join(per, "client_id", "left")
+    out = t.select("client", "client_id").join(per, "client_id", "left")
     b0, b1 = F.coalesce("b0", zero), F.coalesce("b1", zero)
     r0, r1 = F.coalesce("r0", F.lit(0).cast("bigint")), F.coalesce("r1", F.lit(0).cast("bigint"))
     return out.select(
@@ -275,16 +269,16 @@ def client_profile(spark: SparkSession, tables: str | RideTables) -> DataFrame:
     """
     t = load_tables(spark, tables)
     rides = (
-        t.request.select("request_id", "client_id", "datetime")
-        .join(t.dropoff.select("request_id", F.lit(True).alias("done")), "request_id", "left")
-        .join(t.billed.select("request_id", "amount"), "request_id", "left")
+        t.select("request", "request_id", "client_id", "datetime")
+        .join(t.select("dropoff", "request_id", F.lit(True).alias("done")), "request_id", "left")
+        .join(t.select("billed", "request_id", "amount"), "request_id", "left")
         .join(
-            t.driverrating.select("request_id", F.col("rating").alias("given")),
+            t.select("driverrating", "request_id", F.col("rating").alias("given")),
             "request_id",
             "left",
         )
         .join(
-            t.clientrating.select("request_id", F.col("rating").alias("received")),
+            t.select("clientrating", "request_id", F.col("rating").alias("received")),
             "request_id",
             "left",
         )
@@ -300,7 +294,7 @@ def client_profile(spark: SparkSession, tables: str | RideTables) -> DataFrame:
         F.max("datetime").alias("last_request"),
     )
     zero = F.lit(0).cast("bigint")
-    return t.client.select("client_id", "email").join(per, "client_id", "left").select(
+    return t.select("client", "client_id", "email").join(per, "client_id", "left").select(
         "client_id",
         "email",
         F.coalesce("requests", zero).alias("requests"),
@@ -320,14 +314,14 @@ def client_month_grid(spark: SparkSession, tables: str | RideTables) -> DataFram
     month = month_label("datetime").alias("month")
     facts = (
         completed_requests(t, "client_id", "datetime")
-        .join(t.billed.select("request_id", "amount"), "request_id", "left")
+        .join(t.select("billed", "request_id", "amount"), "request_id", "left")
         .groupBy("client_id", month)
         .agg(F.count(F.lit(1)).alias("rides"), F.sum("amount").alias("billed"))
     )
-    months = t.request.select(month).distinct()
+    months = t.raw("request").select(month).distinct()
     return densify(
         facts,
-        t.client.select("client_id"),
+        t.select("client", "client_id"),
         months,
         ["client_id", "month"],
         {"rides": 0, "billed": F.lit(0).cast("decimal(22,2)")},
@@ -362,9 +356,9 @@ def client_retention_cohorts(spark: SparkSession, tables: str | RideTables) -> D
 def _assigned_groups(t: RideTables, ignore_undispatched: bool) -> DataFrame:
     how = "inner" if ignore_undispatched else "left"
     return (
-        t.request.select("request_id", "client_id")
-        .join(t.dispatch.select("request_id", "driver_id"), "request_id", how)
-        .join(t.driverrating.select("request_id", F.lit(1).alias("rated")), "request_id", "left")
+        t.select("request", "request_id", "client_id")
+        .join(t.select("dispatch", "request_id", "driver_id"), "request_id", how)
+        .join(t.select("driverrating", "request_id", F.lit(1).alias("rated")), "request_id", "left")
     )
 
 
@@ -384,7 +378,7 @@ def consistent_raters(
         _assigned_groups(t, ignore_undispatched), "client_id", "driver_id", F.col("rated")
     )
     return (
-        raters.join(t.client.select("client_id", "email"), "client_id", "left")
+        raters.join(t.select("client", "client_id", "email"), "client_id", "left")
         .select("client_id", "email")
         .orderBy(F.col("email").asc_nulls_last())
     )

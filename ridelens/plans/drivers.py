@@ -207,9 +207,9 @@ def fatigue_streaks_by_streak(
 
 def _completed_dispatched(t: RideTables) -> DataFrame:
     return (
-        t.request.select("request_id", "datetime")
-        .join(t.dispatch.select("request_id", "driver_id"), "request_id")
-        .join(t.dropoff.select("request_id"), "request_id")
+        t.select("request", "request_id", "datetime")
+        .join(t.select("dispatch", "request_id", "driver_id"), "request_id")
+        .join(t.select("dropoff", "request_id"), "request_id")
     )
 
 
@@ -245,7 +245,7 @@ def _early_late(t: RideTables, offset_days: int, min_days: int) -> DataFrame:
     """
     rides = _completed_dispatched(t)
     rated = rides.join(
-        t.driverrating.select("request_id", "rating", F.lit(1).alias("_row")), "request_id"
+        t.select("driverrating", "request_id", "rating", F.lit(1).alias("_row")), "request_id"
     )
     day = F.to_date("datetime")
     per_day = rated.groupBy(
@@ -302,7 +302,7 @@ def driver_improvement(
     per_driver = _early_late(t, offset_days, min_days)
     return (
         per_driver.join(
-            t.driver.select("driver_id", F.col("driver_id").alias("_known"), "trained"),
+            t.select("driver", "driver_id", F.col("driver_id").alias("_known"), "trained"),
             "driver_id",
             "left",
         )
@@ -374,10 +374,10 @@ def driver_scorecard(
     """One row per driver row: rides, driving time, long days, streaks, mean rating, billings."""
     t = load_tables(spark, tables)
     dispatched = (
-        t.dispatch.select("request_id", "driver_id")
-        .join(t.dropoff.select("request_id", F.lit(1).alias("_done")), "request_id", "left")
-        .join(t.billed.select("request_id", "amount"), "request_id", "left")
-        .join(t.driverrating.select("request_id", "rating"), "request_id", "left")
+        t.select("dispatch", "request_id", "driver_id")
+        .join(t.select("dropoff", "request_id", F.lit(1).alias("_done")), "request_id", "left")
+        .join(t.select("billed", "request_id", "amount"), "request_id", "left")
+        .join(t.select("driverrating", "request_id", "rating"), "request_id", "left")
         .groupBy("driver_id")
         .agg(
             F.count(F.lit(1)).alias("dispatched"),
@@ -400,7 +400,7 @@ def driver_scorecard(
     )
     zero = F.lit(0).cast("bigint")
     return (
-        t.driver.select("driver_id", "trained")
+        t.select("driver", "driver_id", "trained")
         .join(dispatched, "driver_id", "left")
         .join(driving, "driver_id", "left")
         .join(streaks, "driver_id", "left")
@@ -427,8 +427,8 @@ def driver_rating_trend(spark: SparkSession, tables: str | RideTables) -> DataFr
     """
     t = load_tables(spark, tables)
     rated = (
-        t.request.select("request_id", "datetime")
-        .join(t.dispatch.select("request_id", "driver_id"), "request_id")
+        t.select("request", "request_id", "datetime")
+        .join(t.select("dispatch", "request_id", "driver_id"), "request_id")
         .join(t.driverrating.where(F.col("rating").isNotNull()), "request_id")
     )
     x = days_between(F.lit(dt.datetime(2000, 1, 1)).cast("timestamp_ntz"), F.col("datetime"))

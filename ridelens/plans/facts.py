@@ -22,8 +22,8 @@ PLACE_BROADCAST_ROWS = 100_000
 
 def completed_requests(t: RideTables, *cols: str) -> DataFrame:
     """Requests that have a dropoff row (de-duplicated), with the chosen request columns."""
-    req = t.request.select("request_id", *cols)
-    return req.join(t.dropoff.select("request_id"), "request_id", "inner")
+    req = t.select("request", "request_id", *cols)
+    return req.join(t.select("dropoff", "request_id"), "request_id", "inner")
 
 
 def billed_requests(t: RideTables, *cols: str, requests: DataFrame | None = None) -> DataFrame:
@@ -31,8 +31,8 @@ def billed_requests(t: RideTables, *cols: str, requests: DataFrame | None = None
 
     ``requests`` narrows the requests first (for example to some years).
     """
-    req = (t.request if requests is None else requests).select("request_id", *cols)
-    return req.join(t.billed.select("request_id", "amount"), "request_id", "inner")
+    req = t.select("request", *cols) if requests is None else requests.select("request_id", *cols)
+    return req.join(t.select("billed", "request_id", "amount"), "request_id", "inner")
 
 
 def driven_rides(t: RideTables) -> DataFrame:
@@ -42,10 +42,10 @@ def driven_rides(t: RideTables) -> DataFrame:
     (dropoff minus pickup as a day-time interval, negative on clock errors).
     """
     return (
-        t.dispatch.select("request_id", "driver_id")
-        .join(t.pickup.select("request_id", F.col("datetime").alias("pickup_at")), "request_id")
+        t.select("dispatch", "request_id", "driver_id")
+        .join(t.select("pickup", "request_id", F.col("datetime").alias("pickup_at")), "request_id")
         .join(
-            t.dropoff.select("request_id", F.col("datetime").alias("dropoff_at")), "request_id"
+            t.select("dropoff", "request_id", F.col("datetime").alias("dropoff_at")), "request_id"
         )
         .withColumn("duration", F.col("dropoff_at") - F.col("pickup_at"))
     )
@@ -58,7 +58,7 @@ def places(t: RideTables) -> DataFrame:
     """
     cached = t.derived.get("places")
     if cached is None:
-        cached = broadcast_if_small(t.place.select("name", "location"), PLACE_BROADCAST_ROWS)
+        cached = broadcast_if_small(t.select("place", "name", "location"), PLACE_BROADCAST_ROWS)
         t.derived["places"] = cached
     return cached
 

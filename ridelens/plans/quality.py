@@ -25,9 +25,9 @@ def stage_order_violations(spark: SparkSession, tables: str | RideTables) -> Dat
     is the time that came too early and ``later`` the time it must not precede.
     """
     t = load_tables(spark, tables)
-    pickup = t.pickup.select("request_id", F.col("datetime").alias("_p"))
+    pickup = t.select("pickup", "request_id", F.col("datetime").alias("_p"))
     early_pickup = (
-        t.request.select("request_id", F.col("datetime").alias("_r"))
+        t.select("request", "request_id", F.col("datetime").alias("_r"))
         .join(pickup, "request_id")
         .where(F.col("_p") < F.col("_r"))
         .select(
@@ -38,7 +38,7 @@ def stage_order_violations(spark: SparkSession, tables: str | RideTables) -> Dat
         )
     )
     early_dropoff = (
-        t.dropoff.select("request_id", F.col("datetime").alias("_d"))
+        t.select("dropoff", "request_id", F.col("datetime").alias("_d"))
         .join(pickup, "request_id")
         .where(F.col("_d") < F.col("_p"))
         .select(
@@ -85,8 +85,8 @@ def duplicate_row_report(spark: SparkSession, tables: str | RideTables) -> DataF
 
 def _quarantine_flags(t: RideTables) -> dict[str, DataFrame]:
     """Per stage table: its distinct rows with a ``reasons`` array (empty when clean)."""
-    known_requests = t.request.select("request_id", F.lit(True).alias("_known"))
-    known_drivers = t.driver.select("driver_id", F.lit(True).alias("_driver_known"))
+    known_requests = t.select("request", "request_id", F.lit(True).alias("_known"))
+    known_drivers = t.select("driver", "driver_id", F.lit(True).alias("_driver_known"))
     out = {}
     for name in STAGES:
         rows = t.raw(name).distinct().join(known_requests, "request_id", "left")

@@ -23,11 +23,11 @@ def rating_histogram(
     """
     t = load_tables(spark, tables)
     rated = t.driverrating.where(F.col("rating").isNotNull()).join(
-        t.dispatch.select("request_id", "driver_id"), "request_id"
+        t.select("dispatch", "request_id", "driver_id"), "request_id"
     )
     hist = value_histogram(rated, ["driver_id"], "rating", LEVELS, "r", zero_as_null=True)
     how = "inner" if require_top else "left"
-    out = t.driver.select("driver_id").join(hist, "driver_id", how)
+    out = t.select("driver", "driver_id").join(hist, "driver_id", how)
     if require_top:
         out = out.where(F.col("r5").isNotNull())
     cols = [f"r{v}" for v in LEVELS]
@@ -50,9 +50,9 @@ def rating_reciprocity(spark: SparkSession, tables: str | RideTables) -> DataFra
     """
     t = load_tables(spark, tables)
     rides = (
-        t.clientrating.select("request_id", F.col("rating").alias("received"))
-        .join(t.driverrating.select("request_id", F.col("rating").alias("given")), "request_id", "left")
-        .join(t.request.select("request_id", "client_id"), "request_id", "left")
+        t.select("clientrating", "request_id", F.col("rating").alias("received"))
+        .join(t.select("driverrating", "request_id", F.col("rating").alias("given")), "request_id", "left")
+        .join(t.select("request", "request_id", "client_id"), "request_id", "left")
     )
     return (
         rides.groupBy("client_id")
@@ -68,7 +68,7 @@ def rating_pair_difference(spark: SparkSession, tables: str | RideTables) -> Dat
     """Per client: mean of (driver rating minus client rating) over rides rated both ways."""
     t = load_tables(spark, tables)
     pairs = (
-        t.request.select("request_id", "client_id")
+        t.select("request", "request_id", "client_id")
         .join(
             t.driverrating.where(F.col("rating").isNotNull()).select(
                 "request_id", F.col("rating").alias("given")

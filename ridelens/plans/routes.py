@@ -46,7 +46,7 @@ def request_distance(spark: SparkSession, tables: str | RideTables) -> DataFrame
         F.col("_known").alias("_kd"),
     )
     return (
-        t.request.select("request_id", "source", "destination")
+        t.select("request", "request_id", "source", "destination")
         .join(src, "source", "left")
         .join(dst, "destination", "left")
         .select(
@@ -60,15 +60,15 @@ def request_distance(spark: SparkSession, tables: str | RideTables) -> DataFrame
 
 
 def _route_rides(t: RideTables, years: tuple[int, ...] | None = None) -> DataFrame:
+    cols = ("datetime", "source", "destination")
     if years:
-        rides = t.requests_in_years(min(years), max(years))
+        rides = t.requests_in_years(min(years), max(years), *cols)
     else:
-        rides = t.request
-    rides = rides.select("request_id", "datetime", "source", "destination")
+        rides = t.select("request", *cols)
     rides = (
-        rides.join(t.dispatch.select("request_id", "driver_id"), "request_id")
-        .join(t.dropoff.select("request_id"), "request_id")
-        .join(t.billed.select("request_id", "amount"), "request_id", "left")
+        rides.join(t.select("dispatch", "request_id", "driver_id"), "request_id")
+        .join(t.select("dropoff", "request_id"), "request_id")
+        .join(t.select("billed", "request_id", "amount"), "request_id", "left")
     )
     return with_endpoints(rides, places(t), "inner").withColumn("miles", _miles())
 
@@ -127,7 +127,7 @@ def driver_year_over_year(
         )
     )
     months = F.broadcast(month_series(spark, dt.date(y0, 1, 1), 12))
-    grid = t.driver.select("driver_id").crossJoin(months)
+    grid = t.select("driver", "driver_id").crossJoin(months)
     zero_money = F.lit(0).cast("decimal(22,2)")
     m0, m1 = F.coalesce("m0", F.lit(0.0)), F.coalesce("m1", F.lit(0.0))
     b0, b1 = F.coalesce("b0", zero_money), F.coalesce("b1", zero_money)
@@ -156,7 +156,7 @@ def _completed_pairs(t: RideTables) -> DataFrame:
     return (
         completed_requests(t, "source", "destination")
         .where(F.col("source").isNotNull() & F.col("destination").isNotNull())
-        .join(t.billed.select("request_id", "amount"), "request_id", "left")
+        .join(t.select("billed", "request_id", "amount"), "request_id", "left")
     )
 
 
@@ -235,7 +235,7 @@ def unknown_place_names(spark: SparkSession, tables: str | RideTables) -> DataFr
     outer white space and ignoring case; NULL when none or several match.
     """
     t = load_tables(spark, tables)
-    req = t.request.select("request_id", "source", "destination")
+    req = t.select("request", "request_id", "source", "destination")
     uses = req.select(
         F.explode(
             F.array(

@@ -20,7 +20,7 @@ import datetime as dt
 import os
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,13 +93,26 @@ class RideTables:
     def table(self, name: str) -> DataFrame:
         return self._dedup(name, self.raw(name))
 
+    def select(self, name: str, *cols: str | Column) -> DataFrame:
+        """The key of ``name`` plus ``cols``, with identical repeated rows removed.
+
+        Repeated rows of a key are identical copies, so projecting first and
+        removing repeats afterwards gives the same rows as the other way
+        round, while the scan reads only the columns asked for.
+        """
+        if name not in REPEATING:
+            return self.raw(name).select(*cols)
+        key = KEYS[name]
+        rest = [c for c in cols if not (isinstance(c, str) and c == key)]
+        return self._dedup(name, self.raw(name).select(key, *rest))
+
     @staticmethod
     def _dedup(name: str, df: DataFrame) -> DataFrame:
         if name in REPEATING:
             return df.repartition(KEYS[name]).distinct()
         return df
 
-    def requests_in_years(self, first: int | None, last: int) -> DataFrame:
+    def requests_in_years(self, first: int | None, last: int, *cols: str) -> DataFrame:
         """De-duplicated requests with a request datetime in years ``first``..``last``.
 
         The bound is a range on ``datetime`` that Parquet min/max statistics
@@ -116,7 +129,7 @@ class RideTables:
             if first is not None:
                 years = years & (F.col(part) >= first)
             stored = stored.where(years)
-        rows = stored.where(cond).select(*SCHEMAS["request"].fieldNames())
+        rows = stored.where(cond).select(*(["request_id", *cols] if cols else SCHEMAS["request"].fieldNames()))
         return self._dedup("request", rows)
 
     def all_raw(self) -> dict[str, DataFrame]:

@@ -219,7 +219,7 @@ def driver_daily_driving_stream(
 def _monthly_billed(spark: SparkSession, t: RideTables) -> DataFrame:
     return (
         billed_requests(t, "client_id", "datetime")
-        .join(t.dropoff.select("request_id"), "request_id")
+        .join(t.select("dropoff", "request_id"), "request_id")
         .groupBy("client_id", month_label("datetime").alias("month"))
         .agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("rides"))
     )

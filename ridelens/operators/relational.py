@@ -55,21 +55,62 @@ def for_all_groups(df: DataFrame, key: str, subkey: str, witness: Column) -> Dat
     return groups.groupBy(key).agg(F.min("_w").alias("_min")).where(F.col("_min") > 0).select(key)
 
 
-def before_after(
-    df: DataFrame, keys: list[str], ts: Column, cutoff: Column, value: Column
+def period_metrics(
+    df: DataFrame, keys: list[str], periods: dict[str, Column], measures: dict[str, Column]
 ) -> DataFrame:
-    """Mean and count of ``value`` strictly before and strictly after a per-row cutoff.
+    """Per key, the sum of every measure and the row count within every named period.
 
-    Rows exactly at the cutoff fall in neither window. Returns the keys plus
-    ``early``, ``early_n``, ``late``, ``late_n`` and ``early_rows``/``late_rows``
-    (rows in each window whatever their value).
+    Output columns ``<measure>_<period>`` (NULL when the period has no row)
+    and ``n_<period>``. All periods come from one scan and one aggregate,
+    instead of one correlated subquery or one view per period.
     """
-    before, after = ts < cutoff, ts > cutoff
-    return df.groupBy(*keys).agg(
-        F.avg(F.when(before, value)).alias("early"),
-        F.count(F.when(before, value)).alias("early_n"),
-        F.avg(F.when(after, value)).alias("late"),
-        F.count(F.when(after, value)).alias("late_n"),
-        count_if(before).alias("early_rows"),
-        count_if(after).alias("late_rows"),
+    aggs = []
+    for period, cond in periods.items():
+        for name, value in measures.items():
+            aggs.append(sum_if(cond, value).alias(f"{name}_{period}"))
+        aggs.append(count_if(cond).alias(f"n_{period}"))
+    return df.groupBy(*keys).agg(*aggs)
+
+
+def total_vs_period_average(
+    rows: DataFrame, entity: list[str], period: str, value: str
+) -> DataFrame:
+    """Each entity's total per period beside the period's mean per row.
+
+    Returns ``entity + [period, total, period_avg, at_or_above]``, one row per
+    entity and period having any row (``total`` is NULL when all its values
+    are NULL). ``period_avg`` averages the non-NULL
+    values of all entities in the period. ``at_or_above`` is decided exactly as
+    ``total * n >= sum`` on decimals, NULL when either side is missing. The
+    per-period statistics are a small aggregate; Spark's adaptive planner
+    broadcasts it when its measured size allows.
+    """
+    totals = rows.groupBy(*entity, period).agg(F.sum(value).alias("total"))
+    stats = rows.groupBy(period).agg(
+        F.sum(value).alias("_sum"), F.count(value).alias("_n")
+    )
+    return totals.join(stats, period, "left").select(
+        *entity,
+        period,
+        "total",
+        (F.col("_sum").cast("double") / F.col("_n")).alias("period_avg"),
+        F.when(F.col("_n") > 0, F.col("total") * F.col("_n") >= F.col("_sum")).alias(
+            "at_or_above"
+        ),
+    )
+
+
+def first_activity_cutoff(
+    df: DataFrame, key: str, ts: str, offset_days: int, min_days: int
+) -> DataFrame:
+    """Per key active on at least ``min_days`` dates: first date, cutoff date, active dates.
+
+    ``cutoff`` is the first date plus ``offset_days`` calendar days.
+    """
+    day = F.to_date(ts)
+    return (
+        df.groupBy(key)
+        .agg(F.min(day).alias("first_day"), F.count_distinct(day).alias("active_days"))
+        .where(F.col("active_days") >= min_days)
+        .select(key, "first_day", F.date_add("first_day", offset_days).alias("cutoff"), "active_days")
     )

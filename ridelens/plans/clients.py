@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 from ridelens.functions.time import before_year, in_year, month_label, month_label_unpadded
 from ridelens.operators.grids import densify
 from ridelens.operators.ranking import extreme_values, nth_distinct_values
-from ridelens.operators.relational import count_if, for_all_groups
+from ridelens.operators.relational import (
+    count_if,
+    for_all_groups,
+    period_metrics,
+    total_vs_period_average,
+)
 from ridelens.plans.facts import billed_requests, completed_requests
 from ridelens.sources.tables import RideTables, load_tables
 
@@ -74,10 +79,17 @@ def lapsed_clients(
     """
     t = load_tables(spark, tables)
     rides = billed_requests(t, "client_id", "datetime", requests=t.requests_in_years(None, year + 1, "client_id", "datetime"))
-    per = rides.groupBy("client_id").agg(
-        F.sum(F.when(before_year(F.col("datetime"), year), F.col("amount"))).alias("billed"),
-        count_if(in_year(F.col("datetime"), year)).alias("n0"),
-        count_if(in_year(F.col("datetime"), year + 1)).alias("n1"),
+    when = F.col("datetime")
+    per = period_metrics(
+        rides,
+        ["client_id"],
+        {"before": before_year(when, year), "y0": in_year(when, year), "y1": in_year(when, year + 1)},
+        {"amount": F.col("amount")},
+    ).select(
+        "client_id",
+        F.col("amount_before").alias("billed"),
+        F.col("n_y0").alias("n0"),
+        F.col("n_y1").alias("n1"),
     )
     kept = per.where(
         (F.col("billed") > F.lit(min_billed))
@@ -113,17 +125,10 @@ def monthly_spend(spark: SparkSession, tables: str | RideTables) -> DataFrame:
     billed = billed_requests(t, "client_id", "datetime").join(
         t.select("dropoff", "request_id"), "request_id"
     ).select("client_id", month, "amount")
-    per_client = billed.groupBy("client_id", "month").agg(F.sum("amount").alias("total"))
-    per_month = billed.groupBy("month").agg(
-        F.sum("amount").alias("month_sum"), F.count("amount").alias("month_n")
+    facts = total_vs_period_average(billed, ["client_id"], "month", "amount").select(
+        "client_id", "month", "total", "at_or_above"
     )
     months = t.raw("request").select(month).distinct()
-    facts = per_client.join(per_month, "month", "inner").select(
-        "client_id",
-        "month",
-        "total",
-        (F.col("total") * F.col("month_n") >= F.col("month_sum")).alias("at_or_above"),
-    )
     grid = densify(
         facts,
         t.select("client", "client_id"),
@@ -215,18 +220,8 @@ def client_month_billing_vs_average(spark: SparkSession, tables: str | RideTable
         .join(t.select("billed", "request_id", "amount"), "request_id", "left")
         .select("client_id", month_label("datetime").alias("month"), "amount")
     )
-    per_client = rides.groupBy("client_id", "month").agg(F.sum("amount").alias("total"))
-    per_month = rides.groupBy("month").agg(
-        F.sum("amount").alias("month_sum"), F.count("amount").alias("month_n")
-    )
-    return per_client.join(per_month, "month", "left").select(
-        "client_id",
-        "month",
-        "total",
-        (F.col("month_sum").cast("double") / F.col("month_n")).alias("month_avg"),
-        F.when(
-            F.col("month_n") > 0, F.col("total") * F.col("month_n") >= F.col("month_sum")
-        ).alias("at_or_above"),
+    return total_vs_period_average(rides, ["client_id"], "month", "amount").select(
+        "client_id", "month", "total", F.col("period_avg").alias("month_avg"), "at_or_above"
     )
 
 
@@ -236,15 +231,19 @@ def client_year_over_year_billing(
     """Per client row, billed totals and ride counts of ``year`` and ``year + 1`` with changes."""
     t = load_tables(spark, tables)
     y0, y1 = year, year + 1
-    per = (
-        billed_requests(t, "client_id", "datetime", requests=t.requests_in_years(y0, y1, "client_id", "datetime"))
-        .groupBy("client_id")
-        .agg(
-            F.sum(F.when(in_year(F.col("datetime"), y0), F.col("amount"))).alias("b0"),
-            F.sum(F.when(in_year(F.col("datetime"), y1), F.col("amount"))).alias("b1"),
-            count_if(in_year(F.col("datetime"), y0)).alias("r0"),
-            count_if(in_year(F.col("datetime"), y1)).alias("r1"),
-        )
+    when = F.col("datetime")
+    rides = billed_requests(
+        t, "client_id", "datetime", requests=t.requests_in_years(y0, y1, "client_id", "datetime")
+    )
+    per = period_metrics(
+        rides, ["client_id"], {"y0": in_year(when, y0), "y1": in_year(when, y1)},
+        {"amount": F.col("amount")},
+    ).select(
+        "client_id",
+        F.col("amount_y0").alias("b0"),
+        F.col("amount_y1").alias("b1"),
+        F.col("n_y0").alias("r0"),
+        F.col("n_y1").alias("r1"),
     )
     zero = F.lit(0).cast("decimal(22,2)")
     out = t.select("client", "client_id").join(per, "client_id", "left")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.time import days_between, day_label, hours, midnight, minutes, zero_interval
 from ridelens.operators.joins import broadcast_if_small, materialize
-from ridelens.operators.relational import count_if
+from ridelens.operators.relational import count_if, first_activity_cutoff
 from ridelens.operators.sequences import (
     consecutive_runs_of,
     date_islands,
@@ -218,22 +218,7 @@ def driver_rating_cutoff(
 ) -> DataFrame:
     """Drivers with completed rides on at least ``min_days`` request dates, their first date and cutoff."""
     t = load_tables(spark, tables)
-    return _cutoffs(_completed_dispatched(t), offset_days, min_days)
-
-
-def _cutoffs(rides: DataFrame, offset_days: int, min_days: int) -> DataFrame:
-    day = F.to_date("datetime")
-    return (
-        rides.groupBy("driver_id")
-        .agg(F.min(day).alias("first_day"), F.count_distinct(day).alias("active_days"))
-        .where(F.col("active_days") >= min_days)
-        .select(
-            "driver_id",
-            "first_day",
-            F.date_add("first_day", offset_days).alias("cutoff"),
-            "active_days",
-        )
-    )
+    return first_activity_cutoff(_completed_dispatched(t), "driver_id", "datetime", offset_days, min_days)
 
 
 def _early_late(t: RideTables, offset_days: int, min_days: int) -> DataFrame:
@@ -253,7 +238,7 @@ def _early_late(t: RideTables, offset_days: int, min_days: int) -> DataFrame:
     ).agg(
         F.sum("rating").alias("_sum"), F.count("rating").alias("_n"), F.count("_row").alias("_rows")
     )
-    cut = _cutoffs(rides, offset_days, min_days)
+    cut = first_activity_cutoff(rides, "driver_id", "datetime", offset_days, min_days)
     j = per_day.join(cut.select("driver_id", "cutoff"), "driver_id")
     early = F.col("day") < F.col("cutoff")
     late = (F.col("day") > F.col("cutoff")) | (

@@ -18,6 +18,7 @@ from ridelens.functions.geo import great_circle_miles
 from ridelens.functions.time import in_year, month_label, two_digit_month
 from ridelens.operators.grids import month_series
 from ridelens.operators.ranking import top_k_with_ties
+from ridelens.operators.relational import period_metrics
 from ridelens.operators.joins import broadcast_if_small
 from ridelens.plans.facts import PLACE_BROADCAST_ROWS, completed_requests, places, with_endpoints
 from ridelens.sources.tables import RideTables, load_tables
@@ -115,16 +116,19 @@ def driver_year_over_year(
     """
     t = load_tables(spark, tables)
     y0, y1 = year, year + 1
-    is0, is1 = in_year(F.col("datetime"), y0), in_year(F.col("datetime"), y1)
-    facts = (
-        _route_rides(t, (y0, y1))
-        .groupBy("driver_id", two_digit_month(F.col("datetime")).alias("month"))
-        .agg(
-            F.sum(F.when(is0, F.col("miles"))).alias("m0"),
-            F.sum(F.when(is0, F.col("amount"))).alias("b0"),
-            F.sum(F.when(is1, F.col("miles"))).alias("m1"),
-            F.sum(F.when(is1, F.col("amount"))).alias("b1"),
-        )
+    when = F.col("datetime")
+    facts = period_metrics(
+        _route_rides(t, (y0, y1)).withColumn("month", two_digit_month(when)),
+        ["driver_id", "month"],
+        {"y0": in_year(when, y0), "y1": in_year(when, y1)},
+        {"miles": F.col("miles"), "amount": F.col("amount")},
+    ).select(
+        "driver_id",
+        "month",
+        F.col("miles_y0").alias("m0"),
+        F.col("amount_y0").alias("b0"),
+        F.col("miles_y1").alias("m1"),
+        F.col("amount_y1").alias("b1"),
     )
     months = F.broadcast(month_series(spark, dt.date(y0, 1, 1), 12))
     grid = t.select("driver", "driver_id").crossJoin(months)

@@ -112,6 +112,20 @@ class RideTables:
             return df.repartition(KEYS[name]).distinct()
         return df
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Name the de-duplicated tables as temporary views for Spark SQL.
+
+        ``spark.sql("SELECT ... FROM request JOIN dropoff USING (request_id)")``
+        then plans against the same checked, de-duplicated tables. Returns the
+        view names; ``spark.catalog.dropTempView`` releases them.
+        """
+        names = []
+        for name in TABLE_NAMES:
+            view = f"{prefix}{name}"
+            self.table(name).createOrReplaceTempView(view)
+            names.append(view)
+        return names
+
     def requests_in_years(self, first: int | None, last: int, *cols: str) -> DataFrame:
         """De-duplicated requests with a request datetime in years ``first``..``last``.
 

@@ -75,3 +75,18 @@ def test_quarantine_splits_every_distinct_row(spark, odd):
         good = spark.read.parquet(f"{out}/clean/{name}").count()
         path = os.path.join(odd, f"{name}.parquet")
         assert bad + good == duckdb.sql(f"SELECT count(*) FROM (SELECT DISTINCT * FROM '{path}')").fetchall()[0][0]
+
+
+def test_views_serve_spark_sql(spark, odd):
+    names = RideTables(spark, odd).register_views("odd_")
+    try:
+        got = spark.sql(
+            "SELECT count(*) AS n FROM odd_request r JOIN odd_dropoff d USING (request_id)"
+        ).collect()[0].n
+        want = duckdb.sql(f"""
+            SELECT count(*) FROM (SELECT DISTINCT * FROM '{odd}/request.parquet') r
+            JOIN (SELECT DISTINCT * FROM '{odd}/dropoff.parquet') d USING (request_id)""").fetchall()[0][0]
+        assert got == want
+    finally:
+        for name in names:
+            spark.catalog.dropTempView(name)

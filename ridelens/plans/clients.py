@@ -35,7 +35,9 @@ def active_months(spark: SparkSession, tables: str | RideTables) -> DataFrame:
     whose client has no client row, form one extra ``(NULL, NULL, 0)`` row.
     """
     t = load_tables(spark, tables)
-    req = t.select("request", "request_id", "client_id", month_label("datetime").alias("month"))
+    req = t.select("request", "client_id", "datetime").select(
+        "request_id", "client_id", month_label("datetime").alias("month")
+    )
     per_client = (
         t.select("dropoff", "request_id")
         .join(req, "request_id", "left")

@@ -95,7 +95,8 @@ def fold(events: DataFrame) -> DataFrame:
         F.max("driver_id").alias("driver_id"),
         F.min("picked_up_at").alias("picked_up_at"),
         F.min("dropped_off_at").alias("dropped_off_at"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("amounts")))).alias("amounts"),
+        # A set per task and per key: repeated bills collapse before the shuffle.
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("amounts")))).alias("amounts"),
         F.max("driver_rating").alias("driver_rating"),
         F.max("driver_rated").alias("driver_rated"),
         F.max("client_rating").alias("client_rating"),

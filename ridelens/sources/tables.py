@@ -7,11 +7,14 @@ two views of every table:
 * ``raw(name)``: rows as stored, repeats included;
 * ``table(name)`` or the attribute of the same name: identical repeated rows
   removed. Only ``request``, ``dropoff`` and ``billed`` may repeat, and their
-  repeats share ``request_id`` with an identical row. They are shuffled by
-  ``request_id`` and then reduced to distinct rows; hash partitioning on the
-  key already satisfies the whole-row grouping, so the distinct needs no
-  second shuffle, and its output stays partitioned by ``request_id``, the key
-  every later stage join uses.
+  repeats share ``request_id`` with an identical row, so a repeat is removed
+  by keeping one row per ``request_id``. That is an aggregate by key: each
+  task first collapses the copies it holds (so even a row copied a huge
+  number of times reaches the shuffle at most once per task), and the output
+  is hash-partitioned by ``request_id``, the key every later stage join uses,
+  so those joins need no further shuffle of this side.
+* ``select(name, *cols)``: the same, after projecting to the key and ``cols``,
+  so the scan reads only those columns.
 """
 
 from __future__ import annotations
@@ -109,7 +112,7 @@ class RideTables:
     @staticmethod
     def _dedup(name: str, df: DataFrame) -> DataFrame:
         if name in REPEATING:
-            return df.repartition(KEYS[name]).distinct()
+            return df.dropDuplicates([KEYS[name]])
         return df
 
     def register_views(self, prefix: str = "") -> list[str]:

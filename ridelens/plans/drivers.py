@@ -116,6 +116,7 @@ def fatigue_streaks(
     tables: str | RideTables,
     long_day: dt.timedelta = LONG_DAY,
     short: dt.timedelta = SHORT_BREAK,
+    grain: str = "combination",
 ) -> DataFrame:
     """Drivers with three consecutive long days, with every combination of their daily breaks.
 
@@ -129,7 +130,15 @@ def fatigue_streaks(
     combined one at a time with the counts multiplied and re-aggregated by
     total, so the work follows the distinct totals, not the raw product.
     Columns ``(driver, start, driving, breaks, copies)``.
+
+    ``grain="streak"`` returns one row per streak instead (see
+    ``fatigue_streaks_by_streak``), whose size does not grow with the number
+    of breaks.
     """
+    if grain == "streak":
+        return fatigue_streaks_by_streak(spark, tables, long_day, short)
+    if grain != "combination":
+        raise ValueError(f"grain must be 'combination' or 'streak', not {grain!r}")
     t = load_tables(spark, tables)
     streaks, gaps = _streak_frame(t, long_day)
     short_counts = (

@@ -35,3 +35,16 @@ def test_year_filter_pushed_to_scan(spark, sf_small):
 def test_place_lookup_is_broadcast(spark, sf_small):
     plan = _plan(routes.ride_routes(spark, sf_small))
     assert "BroadcastHashJoin" in plan
+
+
+def test_copies_collapse_before_the_shuffle(spark, sf_small):
+    """Repeated rows are removed per task before any exchange, so copies of one
+    row cannot pile up in a single task."""
+    plan = _plan(clients.active_months(spark, sf_small))
+    assert "partial_first(client_id" in plan
+
+
+def test_streak_grain_is_one_row_per_streak(spark, sf_mid):
+    by_grain = drivers.fatigue_streaks(spark, sf_mid, grain="streak")
+    assert by_grain.columns == ["driver", "start", "driving", "breaks"]
+    assert by_grain.count() == by_grain.select("driver", "start").distinct().count()

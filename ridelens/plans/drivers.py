@@ -233,22 +233,30 @@ def driver_rating_cutoff(
 def _early_late(t: RideTables, offset_days: int, min_days: int) -> DataFrame:
     """Per qualified driver: early/late rating means, counts and rating-row counts.
 
-    Rated rides are first reduced to one row per driver, request date and
-    "exactly at midnight" flag, which is all the cutoff test needs; the join
-    to the per-driver cutoff then sees calendar-bounded rows per driver.
+    One pass over the completed rides: they are reduced to one row per driver,
+    request date and "exactly at midnight" flag (ride count, rating sum and
+    counts), which is all both the cutoff and the early/late split need. The
+    cutoffs come from that small table, and the join back to it sees at most
+    two rows per driver and date.
     """
-    rides = _completed_dispatched(t)
-    rated = rides.join(
-        t.select("driverrating", "request_id", "rating", F.lit(1).alias("_row")), "request_id"
+    rides = _completed_dispatched(t).join(
+        t.select("driverrating", "request_id", "rating", F.lit(1).alias("_row")),
+        "request_id",
+        "left",
     )
     day = F.to_date("datetime")
-    per_day = rated.groupBy(
+    per_day = rides.groupBy(
         "driver_id", day.alias("day"), (F.col("datetime") == midnight(day)).alias("at_midnight")
     ).agg(
         F.sum("rating").alias("_sum"), F.count("rating").alias("_n"), F.count("_row").alias("_rows")
     )
-    cut = first_activity_cutoff(rides, "driver_id", "datetime", offset_days, min_days)
-    j = per_day.join(cut.select("driver_id", "cutoff"), "driver_id")
+    cut = (
+        per_day.groupBy("driver_id")
+        .agg(F.min("day").alias("first_day"), F.count_distinct("day").alias("active_days"))
+        .where(F.col("active_days") >= min_days)
+        .select("driver_id", F.date_add("first_day", offset_days).alias("cutoff"))
+    )
+    j = per_day.join(cut, "driver_id")
     early = F.col("day") < F.col("cutoff")
     late = (F.col("day") > F.col("cutoff")) | (
         (F.col("day") == F.col("cutoff")) & ~F.col("at_midnight")

@@ -1,69 +1,42 @@
-"""Streaming versions of the ride analyses (Structured Streaming + ``foreachBatch``).
-
-Ride stage rows arrive as files in one folder per table, in any order, late,
-repeated, and stage rows before their request. No watermark is used, because
-no late row may be dropped. Every micro-batch is folded into the per-request
-ledger state (see ``ridelens.plans.ledger``): the merge is idempotent and
-order-free, versions are committed with a marker naming the micro-batch, and
-the stream's own checkpoint records which files were read. A query stopped at
-any point and started again with the same work folder therefore resumes
-without losing or double counting rows.
-
-After each micro-batch the analysis is evaluated on tables rebuilt from the
-state (one row per request, so repeats are already gone) and committed as the
-new version of the result table. The final result equals the batch analysis
-of the same tables.
-
-Client rows (needed for emails) stream into a second versioned store keyed
-by client_id.
+"""Streaming versions of the ride analyses (Structured Streaming).
+
+Ride stage rows arrive as files in one folder per table (or a single file per
+table), in any order, late, repeated, and stage rows before their request.
+No watermark is used, because no late row may be dropped.
+
+* Active months, daily driving, fatigue alerts and monthly spend are kept by
+  ``ridelens.streaming.incremental``: per-request progress lives in Spark's
+  state store, each completed contribution is added once to a small result
+  table, and each micro-batch costs about its own size.
+* The ride ledger is per-request state itself; each micro-batch is merged
+  into the versioned ledger (see ``ridelens.plans.ledger``).
+
+Every stream keeps its progress in a checkpoint below its work folder; call
+again with the same folder to resume after a stop without loss or double
+counting.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.functions.time import month_label
-from ridelens.plans import clients, drivers
-from ridelens.plans.facts import billed_requests
+from ridelens.operators.sequences import consecutive_runs_of
+from ridelens.plans import drivers
 from ridelens.plans.ledger import (
-    STATE_SCHEMA,
+    LEDGER_TABLES,
     VersionedStore,
     events_of,
     ledger_store,
     ledger_view,
-    tables_from_state,
 )
 from ridelens.sources import storage
 from ridelens.sources.schemas import SCHEMAS
-from ridelens.sources.tables import RideTables, table_path
-
-CLIENT_SCHEMA = SCHEMAS["client"]
-
-
-def _client_fold(df: DataFrame) -> DataFrame:
-    return df.distinct()
-
-
-class StreamRun:
-    """The stores of one streaming job below ``work_dir``."""
-
-    def __init__(self, spark: SparkSession, work_dir: str):
-        self.spark = spark
-        self.work_dir = work_dir.rstrip("/")
-        self.state = ledger_store(spark, f"{self.work_dir}/state")
-        self.clients = VersionedStore(spark, f"{self.work_dir}/clients", CLIENT_SCHEMA, _client_fold)
-
-    def tables(self) -> RideTables:
-        extra = {"client": self.clients.state()}
-        return tables_from_state(self.spark, self.state.state(), extra)
-
-    def result_path(self, name: str) -> str:
-        return f"{self.work_dir}/results/{name}"
+from ridelens.sources.tables import table_path
+from ridelens.streaming import incremental
 
 
 def stream_path(spark: SparkSession, source_dir: str, name: str) -> str:
@@ -78,107 +51,27 @@ def stream_path(spark: SparkSession, source_dir: str, name: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def _tagged_stream(spark: SparkSession, source_dir: str, name: str, max_files: int | None) -> DataFrame:
+def _stream_rows(spark: SparkSession, source_dir: str, name: str, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    rows = reader.parquet(stream_path(spark, source_dir, name))
-    if name == "client":
-        nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in STATE_SCHEMA.fields]
-        return rows.select(
-            *nulls,
-            F.lit(True).alias("_client_row"),
-            *[F.col(c).alias(f"_c_{c}") for c in CLIENT_SCHEMA.fieldNames()],
-        )
-    return events_of(name, rows).select(
-        "*",
-        F.lit(False).alias("_client_row"),
-        *[F.lit(None).cast(f.dataType).alias(f"_c_{f.name}") for f in CLIENT_SCHEMA.fields],
-    )
+    return reader.parquet(stream_path(spark, source_dir, name))
 
 
-def _commit_result(run: StreamRun, name: str, df: DataFrame, batch: str) -> None:
-    root = run.result_path(name)
-    commits = storage.list_names(run.spark, f"{root}/_commits")
-    for c in commits:
-        if json.loads(storage.read_text(run.spark, f"{root}/_commits/{c}"))["batch"] == batch:
-            return
-    version = len(commits) + 1
-    path = f"{root}/v{version:08d}-{storage.new_id()}"
-    df.write.parquet(path)
-    storage.write_text(
-        run.spark, f"{root}/_commits/{version:08d}", json.dumps({"batch": batch, "path": path})
+def _run(spark, source_dir, work, tables, views, max_files, after_batch=None):
+    return incremental.run_incremental(
+        spark, source_dir, work, tables, after_batch, max_files, read_stream=_stream_rows, views=views
     )
 
 
-def latest_result(spark: SparkSession, root: str) -> DataFrame | None:
-    commits = storage.list_names(spark, f"{root}/_commits")
-    if not commits:
-        return None
-    last = json.loads(storage.read_text(spark, f"{root}/_commits/{commits[-1]}"))
-    return spark.read.parquet(last["path"])
-
-
-def run_stream(
-    spark: SparkSession,
-    source_dir: str,
-    work_dir: str,
-    tables: list[str],
-    results: dict[str, Callable[[RideTables, str], DataFrame]],
-    max_files_per_trigger: int | None = None,
-) -> StreamRun:
-    """Read ``tables`` from ``source_dir`` as streams until no new file is left.
-
-    Each micro-batch is merged into the stores, then every analysis of
-    ``results`` is evaluated on the rebuilt tables and committed. The stream
-    checkpoint lives in ``<work_dir>/checkpoint``; calling again with the same
-    ``work_dir`` picks up only files not yet processed.
-    """
-    run = StreamRun(spark, work_dir)
-    stream = reduce(
-        DataFrame.unionByName,
-        [_tagged_stream(spark, source_dir, n, max_files_per_trigger) for n in tables],
+def _daily_view(stores) -> DataFrame:
+    return stores["daily"].state().select(
+        F.col("k1").alias("driver_id"),
+        "day",
+        incremental.interval_of_micros(F.col("dur_us")).alias("driving"),
+        F.col("n").alias("rides"),
     )
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        tag = str(batch_id)
-        stage = batch.where(~F.col("_client_row")).select(*STATE_SCHEMA.fieldNames())
-        run.state.merge(stage, tag)
-        if "client" in tables:
-            rows = batch.where(F.col("_client_row")).select(
-                *[F.col(f"_c_{c}").alias(c) for c in CLIENT_SCHEMA.fieldNames()]
-            )
-            run.clients.merge(rows, tag)
-        t = run.tables()
-        for name, fn in results.items():
-            _commit_result(run, name, fn(t, tag), tag)
-
-    query = (
-        stream.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{run.work_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return run
-
-
-def _stream_query(
-    spark: SparkSession,
-    source_dir: str,
-    name: str,
-    tables: list[str],
-    fn: Callable[[RideTables, str], DataFrame],
-    work_dir: str | None,
-    max_files_per_trigger: int | None,
-) -> DataFrame:
-    work = work_dir or storage.job_dir(spark, name)
-    run = run_stream(spark, source_dir, work, tables, {name: fn}, max_files_per_trigger)
-    result = latest_result(spark, run.result_path(name))
-    if result is None:
-        return fn(run.tables(), "")
-    return result
-
 
 def active_months_stream(
     spark: SparkSession,
@@ -186,16 +79,34 @@ def active_months_stream(
     work_dir: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Active months per client, kept current as client, request and dropoff rows arrive."""
-    return _stream_query(
-        spark,
-        source_dir,
-        "active_months_stream",
-        ["client", "request", "dropoff"],
-        lambda t, _: clients.active_months(spark, t),
-        work_dir,
+    """Active months per client, kept current as client, request and dropoff rows arrive.
+
+    The maintained table counts completed requests per client and request
+    month; a client's active months are its months with a non-zero count.
+    Dropoffs whose request has not arrived (or never does) are counted too and
+    make up the single NULL-client row while any exist.
+    """
+    work = work_dir or storage.job_dir(spark, "active_months_stream")
+    stores = _run(
+        spark, source_dir, work, ["client", "request", "dropoff"], ["months", "orphan_dropoff"],
         max_files_per_trigger,
     )
+    per_client = stores["months"].state().groupBy("k1").agg(F.count(F.lit(1)).alias("months"))
+    client = stores["client"].state().select(F.col("client_id").alias("cid"), "email")
+    joined = per_client.join(client, per_client.k1 == client.cid, "left").select(
+        "cid", "email", F.when(F.col("cid").isNotNull(), F.col("months")).otherwise(0).alias("months")
+    )
+    orphans = stores["orphan_dropoff"].state().select(
+        F.lit(None).cast("bigint").alias("cid"),
+        F.lit(None).cast("string").alias("email"),
+        F.lit(0).cast("bigint").alias("months"),
+    )
+    return (
+        joined.unionByName(orphans)
+        .groupBy(F.col("cid").alias("client_id"), "email")
+        .agg(F.max("months").alias("months"))
+        .orderBy(F.col("months").desc())
+    )
 
 
 def driver_daily_driving_stream(
@@ -205,24 +116,11 @@ def driver_daily_driving_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Driving time per driver and dropoff date, kept current as stage rows arrive."""
-    return _stream_query(
-        spark,
-        source_dir,
-        "driver_daily_driving_stream",
-        ["dispatch", "pickup", "dropoff"],
-        lambda t, _: drivers.driver_daily_driving(spark, t),
-        work_dir,
-        max_files_per_trigger,
-    )
-
-
-def _monthly_billed(spark: SparkSession, t: RideTables) -> DataFrame:
-    return (
-        billed_requests(t, "client_id", "datetime")
-        .join(t.select("dropoff", "request_id"), "request_id")
-        .groupBy("client_id", month_label("datetime").alias("month"))
-        .agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("rides"))
+    work = work_dir or storage.job_dir(spark, "driver_daily_driving_stream")
+    stores = _run(
+        spark, source_dir, work, ["dispatch", "pickup", "dropoff"], ["daily"], max_files_per_trigger
     )
+    return _daily_view(stores)
 
 
 def monthly_spend_stream(
@@ -232,14 +130,15 @@ def monthly_spend_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Billed total and billed ride count per client and 'YYYY-MM' month over completed rides."""
-    return _stream_query(
-        spark,
-        source_dir,
-        "monthly_spend_stream",
-        ["request", "dropoff", "billed"],
-        lambda t, _: _monthly_billed(spark, t),
-        work_dir,
-        max_files_per_trigger,
+    work = work_dir or storage.job_dir(spark, "monthly_spend_stream")
+    stores = _run(
+        spark, source_dir, work, ["request", "dropoff", "billed"], ["spend"], max_files_per_trigger
+    )
+    return stores["spend"].state().select(
+        F.col("k1").alias("client_id"),
+        F.col("k2").alias("month"),
+        F.col("amount").alias("total"),
+        F.col("n").alias("rides"),
     )
 
 
@@ -249,16 +148,43 @@ def ride_ledger_stream(
     work_dir: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The one-row-per-request ride ledger, upserted from streams of all stage tables."""
-    work = work_dir or storage.job_dir(spark, "ride_ledger_stream")
-    tables = ["request", "dispatch", "pickup", "dropoff", "billed", "driverrating", "clientrating"]
-    run = run_stream(spark, source_dir, work, tables, {}, max_files_per_trigger)
-    return ledger_view(run.state.state())
+    """The one-row-per-request ride ledger, upserted from streams of all stage tables.
+
+    Each micro-batch is merged into the versioned per-request ledger state
+    (idempotent, order-free merge; a replayed micro-batch is skipped by id).
+    Stage rows that arrive before their request wait in the state and show in
+    the ledger once the request row arrives.
+    """
+    work = (work_dir or storage.job_dir(spark, "ride_ledger_stream")).rstrip("/")
+    store = ledger_store(spark, f"{work}/state")
+    events = reduce(
+        DataFrame.unionByName,
+        [events_of(n, _stream_rows(spark, source_dir, n, max_files_per_trigger)) for n in LEDGER_TABLES],
+    )
+    query = (
+        events.writeStream.foreachBatch(lambda df, i: store.merge(df, str(i)))
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return ledger_view(store.state())
 
 
 ALERT_SCHEMA = "driver_id bigint, start date, batch string"
 
 
+def _streaks(daily: DataFrame, long_day: dt.timedelta = drivers.LONG_DAY) -> DataFrame:
+    runs = consecutive_runs_of(
+        daily.where(F.col("driving") > F.lit(long_day)), "driver_id", "day", "driving", 3
+    )
+    return runs.select(
+        "driver_id",
+        "start",
+        (F.col("driving1") + F.col("driving2") + F.col("driving3")).alias("alerted_driving"),
+    )
+
+
 def fatigue_alert_stream(
     spark: SparkSession,
     source_dir: str,
@@ -267,10 +193,10 @@ def fatigue_alert_stream(
 ) -> DataFrame:
     """One alert per three-day run of over-twelve-hour driving days, emitted once.
 
-    After each micro-batch, streaks not yet alerted are appended to an alert
-    log with the micro-batch that raised them; an alert is never raised
-    again. The result lists the alerts with the streak's driving in the
-    current data.
+    After each micro-batch the maintained per-driver daily driving is scanned
+    for runs; runs not yet alerted are appended to an alert log with the
+    micro-batch that raised them, and an alert is never raised again. The
+    result lists the alerts with the run's driving in the current data.
     """
     work = (work_dir or storage.job_dir(spark, "fatigue_alert_stream")).rstrip("/")
     alerts = VersionedStore(
@@ -280,28 +206,15 @@ def fatigue_alert_stream(
         lambda df: df.groupBy("driver_id", "start").agg(F.min("batch").alias("batch")),
     )
 
-    def raise_alerts(t: RideTables, batch: str) -> DataFrame:
-        streaks = drivers.long_day_streaks(spark, t)
+    def raise_alerts(stores, batch: str) -> None:
         known = alerts.state().select("driver_id", "start")
-        fresh = streaks.join(known, ["driver_id", "start"], "left_anti").select(
-            "driver_id", "start", F.lit(batch).alias("batch")
-        )
-        alerts.merge(fresh, batch)
-        return alerts.state()
+        fresh = _streaks(_daily_view(stores)).join(known, ["driver_id", "start"], "left_anti")
+        alerts.merge(fresh.select("driver_id", "start", F.lit(batch).alias("batch")), batch)
 
-    run = run_stream(
-        spark,
-        source_dir,
-        work,
-        ["dispatch", "pickup", "dropoff"],
-        {"alerts_raised": raise_alerts},
-        max_files_per_trigger,
-    )
-    totals = drivers.long_day_streaks(spark, run.tables()).select(
-        "driver_id",
-        "start",
-        (F.col("day1") + F.col("day2") + F.col("day3")).alias("alerted_driving"),
+    stores = _run(
+        spark, source_dir, work, ["dispatch", "pickup", "dropoff"], ["daily"], max_files_per_trigger,
+        raise_alerts,
     )
-    return alerts.state().join(totals, ["driver_id", "start"]).select(
+    return alerts.state().join(_streaks(_daily_view(stores)), ["driver_id", "start"]).select(
         "driver_id", "start", "alerted_driving"
     )

@@ -16,10 +16,12 @@ half-visible state and a repeated batch is recognised and skipped.
 
 from __future__ import annotations
 
+import hashlib
 import json
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -139,52 +141,98 @@ def ride_ledger(spark: SparkSession, tables: str | RideTables) -> DataFrame:
 class VersionedStore:
     """A table kept as numbered versions below ``root``, merged batch by batch.
 
-    Layout: ``v<NNNNNNNN>-<id>/`` data folders and ``_commits/<NNNNNNNN>``
-    markers naming the batch and folder of each version. ``fold`` merges the
-    current version with a batch; it must be idempotent and order-free.
+    Layout: data folders ``v<NNNNNNNN>-<id>/`` and commit markers
+    ``_commits/<NNNNNNNN>-<batch digest>`` holding the batch name and the
+    folders that make up that version. ``fold`` merges stored rows with a
+    batch; it must be idempotent and order-free. A version becomes visible
+    only when its marker is created, so a stop mid-merge leaves nothing
+    half-visible, and a batch whose digest is already listed is skipped.
     Writing a version cuts the lineage, so a long run of batches never builds
     an ever-growing plan, and a lost executor recomputes at most one batch.
+
+    With ``bucket`` (a function of the rows giving a bucket number), the table
+    is stored in buckets and a merge reads and rewrites only the buckets its
+    batch touches; the marker's manifest maps every bucket to its latest
+    folder. For ride state bucketed by request-id range, where ids rise with
+    time, a micro-batch mostly touches the newest buckets.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, fold_fn):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        fold_fn,
+        bucket: Callable[[], Column] | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.fold = fold_fn
+        self.bucket = bucket
+
+    @staticmethod
+    def _digest(batch: str) -> str:
+        return hashlib.sha1(batch.encode("utf-8")).hexdigest()[:16]
 
-    def _commits(self) -> list[dict]:
+    def _markers(self) -> list[str]:
         names = storage.list_names(self.spark, f"{self.root}/_commits")
-        return [
-            json.loads(storage.read_text(self.spark, f"{self.root}/_commits/{n}"))
-            for n in names
-            if n.isdigit()
-        ]
+        return [n for n in names if n[:8].isdigit() and n[8:9] == "-"]
 
-    def applied(self) -> set[str]:
-        return {c["batch"] for c in self._commits()}
+    def applied(self, batch: str) -> bool:
+        return any(n.endswith("-" + self._digest(batch)) for n in self._markers())
 
-    def state(self) -> DataFrame:
-        commits = self._commits()
-        if not commits:
+    def _latest(self) -> dict | None:
+        markers = self._markers()
+        if not markers:
+            return None
+        return json.loads(storage.read_text(self.spark, f"{self.root}/_commits/{markers[-1]}"))
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(commits[-1]["path"])
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def state(self) -> DataFrame:
+        latest = self._latest()
+        return self._read(sorted(latest["parts"].values()) if latest else [])
 
     def merge(self, events: DataFrame, batch: str) -> bool:
         """Upsert a batch of events; returns False when this batch was already applied."""
-        commits = self._commits()
-        if batch in {c["batch"] for c in commits}:
+        markers = self._markers()
+        digest = self._digest(batch)
+        if any(n.endswith("-" + digest) for n in markers):
             return False
-        version = len(commits) + 1
+        latest = self._latest()
+        parts = dict(latest["parts"]) if latest else {}
+        version = len(markers) + 1
         path = f"{self.root}/v{version:08d}-{storage.new_id()}"
-        self.fold(self.state().unionByName(events)).write.parquet(path)
+        if self.bucket is None:
+            self.fold(self._read(sorted(parts.values())).unionByName(events)).write.parquet(path)
+            parts = {"all": path}
+        else:
+            # The touched bucket numbers are few (bounded by the key range of
+            # one batch), so they are listed on the driver to pick the folders.
+            touched = [
+                r[0] for r in events.select(self.bucket().alias("_b")).distinct().collect()
+            ]
+            old = self._read([parts[str(b)] for b in touched if str(b) in parts])
+            merged = self.fold(old.unionByName(events)).withColumn("_bucket", self.bucket())
+            merged.write.partitionBy("_bucket").parquet(path)
+            for b in touched:
+                parts[str(b)] = f"{path}/_bucket={b}"
         storage.write_text(
             self.spark,
-            f"{self.root}/_commits/{version:08d}",
-            json.dumps({"batch": batch, "path": path}),
+            f"{self.root}/_commits/{version:08d}-{digest}",
+            json.dumps({"batch": batch, "parts": parts}),
         )
         return True
 
 
+# Width of a request-id range bucket of the ledger state.
+LEDGER_BUCKET_WIDTH = 1 << 24
+
+
 def ride_ledger_merge(
     spark: SparkSession, tables: str | RideTables, ledger_dir: str | None = None
 ) -> DataFrame:
@@ -201,8 +249,17 @@ def ride_ledger_merge(
     return ledger_view(store.state())
 
 
-def ledger_store(spark: SparkSession, root: str) -> VersionedStore:
-    return VersionedStore(spark, root, STATE_SCHEMA, fold)
+def ledger_store(
+    spark: SparkSession, root: str, bucket_width: int = LEDGER_BUCKET_WIDTH
+) -> VersionedStore:
+    """The ledger state store, bucketed by ranges of ``bucket_width`` request ids."""
+    return VersionedStore(
+        spark,
+        root,
+        STATE_SCHEMA,
+        fold,
+        bucket=lambda: F.floor(F.col("request_id") / F.lit(bucket_width)).cast("bigint"),
+    )
 
 
 def tables_from_state(spark: SparkSession, state: DataFrame, extra: dict[str, DataFrame] | None = None) -> RideTables:

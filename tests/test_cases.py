@@ -10,7 +10,7 @@ import datetime as dt
 
 import pytest
 
-from ridelens.plans import clients, drivers, ratings, routes
+from ridelens.plans import clients, drivers, quality, ratings, routes
 from tests.tables import combine, money, ride, ts, write_tables
 
 MIN = dt.timedelta(minutes=1)
@@ -240,3 +240,25 @@ def test_year_over_year_one_degree_and_idle_driver(spark):
     may = [r for r in out if r[0] == 1 and r[1] == "05"][0]
     assert may[4] == 0.0 and may[5] == money(7) and may[6] == money(7)
     assert all(r[2:] == (0.0, money(0), 0.0, money(0), money(0), 0.0) for r in out if r[0] == 2)
+
+
+def test_hot_copies_and_hot_client(spark):
+    """One request row copied thousands of times and one client holding most
+    requests give the same answers as their de-duplicated tables."""
+    copies = 3000
+    parts = [{"client": [(1, None, None, "hot@example.test"), (2, None, None, None)]}]
+    for i in range(200):
+        day = f"2014-{(i % 12) + 1:02d}-{(i % 27) + 1:02d}"
+        parts.append(ride(10_000 + i, 1, f"{day} 10:00:00", dropoff=f"{day} 11:00:00", amount=3))
+    parts.append(ride(1, 2, "2014-05-05 10:00:00", dropoff="2014-05-05 11:00:00", amount=7))
+    hot = ride(1, 2, "2014-05-05 10:00:00", dropoff="2014-05-05 11:00:00", amount=7)
+    parts.append({name: rows_ * copies for name, rows_ in hot.items()})
+    folder = write_tables(spark, combine(*parts))
+    assert rows(clients.active_months(spark, folder)) == [
+        (1, "hot@example.test", 12),
+        (2, None, 1),
+    ]
+    billing = sorted(rows(clients.client_year_billing(spark, folder)))
+    assert billing == [(1, 2014, money(600), 200), (2, 2014, money(7), 1)]
+    report = {r.table_name: r for r in quality.duplicate_row_report(spark, folder).collect()}
+    assert report["request"].repeated == copies and report["request"].conflicting_keys == 0

@@ -155,6 +155,10 @@ class VersionedStore:
     batch touches; the marker's manifest maps every bucket to its latest
     folder. For ride state bucketed by request-id range, where ids rise with
     time, a micro-batch mostly touches the newest buckets.
+
+    Without ``fold_fn`` the store is append-only: each batch becomes one more
+    folder of the table and nothing is rewritten (for rows that a stream has
+    already de-duplicated).
     """
 
     def __init__(
@@ -162,7 +166,7 @@ class VersionedStore:
         spark: SparkSession,
         root: str,
         schema: T.StructType,
-        fold_fn,
+        fold_fn=None,
         bucket: Callable[[], Column] | None = None,
     ):
         self.spark = spark
@@ -207,7 +211,10 @@ class VersionedStore:
         parts = dict(latest["parts"]) if latest else {}
         version = len(markers) + 1
         path = f"{self.root}/v{version:08d}-{storage.new_id()}"
-        if self.bucket is None:
+        if self.fold is None:
+            events.write.parquet(path)
+            parts[f"v{version:08d}"] = path
+        elif self.bucket is None:
             self.fold(self._read(sorted(parts.values())).unionByName(events)).write.parquet(path)
             parts = {"all": path}
         else:

@@ -194,7 +194,7 @@ def run_incremental(
 
     ``views`` names the maintained views (default all). Client rows, when
     ``client`` is among the tables, are de-duplicated by their own stream and
-    kept in a ``client`` store of (client_id, email).
+    appended to a ``client`` store of (client_id, email).
     """
     work = work_dir.rstrip("/")
     events = None
@@ -215,9 +215,8 @@ def run_incremental(
         progress.unpersist()
 
     if "client" in tables:
-        client_store = VersionedStore(
-            spark, f"{work}/client", CLIENT_SCHEMA, lambda df: df.dropDuplicates(["client_id"])
-        )
+        # The stream lets each client_id through once, so the store only appends.
+        client_store = VersionedStore(spark, f"{work}/client", CLIENT_SCHEMA)
         clients = read_stream(spark, source_dir, "client", max_files_per_trigger).select(
             "client_id", "email"
         )

@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def next_start_gap(
@@ -23,57 +24,132 @@ def next_start_gap(
     interval's own start is excluded. Returns ``(id, key, day, gap)`` for
     intervals with at least one candidate; ``day`` is the date of the end.
 
-    Plan: number each start within (key, start date) in (start, id) order and
-    note the start that follows it. Then put ends and starts of one (key, date)
-    into one window sorted backwards by time, starts before ends at equal
-    times, and carry the most recent start forward with ``last(ignorenulls)``:
-    for an end this is the earliest start at or after it. If that start is the
-    interval's own, the answer is the start that follows it. A running frame is
-    linear in the window size.
+    Two levels keep every window small, even for a key with a huge number of
+    intervals on one date:
+
+    1. Within each (key, date, hour) bucket, ends and starts are sorted
+       backwards by time (starts before ends at equal times) and the most
+       recent start is carried with ``last(ignorenulls)``: for an end this is
+       the earliest start at or after it in the same hour. If it is the
+       interval's own start, the next start of the bucket is used instead.
+    2. Ends without an answer in their hour look at later hours of the date:
+       each hour keeps only its two earliest starts, and a window over the at
+       most 24 hourly rows of a (key, date) gathers the two earliest starts of
+       all later hours; the first that is not the interval's own is the answer.
     """
-    by_start = Window.partitionBy(key, F.to_date(start)).orderBy(start, id_col)
-    starts = intervals.select(
+    hour = F.hour
+    base = intervals.select(
+        key, F.col(id_col).alias("_id"), F.col(start).alias("_s"), F.col(end).alias("_e")
+    )
+    by_bucket = Window.partitionBy(key, "_day", "_h").orderBy("_t", "_id")
+    starts = base.select(
         key,
-        id_col,
-        F.col(start).alias("_t"),
-        F.lead(start).over(by_start).alias("_next_t"),
+        "_id",
+        F.col("_s").alias("_t"),
+        F.to_date("_s").alias("_day"),
+        hour("_s").alias("_h"),
+    ).select(
+        "*",
+        F.lead("_t").over(by_bucket).alias("_next_t"),
+        F.row_number().over(by_bucket).alias("_rank"),
+    )
+    cand_type = T.StructType(
+        [
+            T.StructField("t", T.TimestampNTZType()),
+            T.StructField("id", intervals.schema[id_col].dataType),
+            T.StructField("nt", T.TimestampNTZType()),
+        ]
     )
     start_events = starts.select(
         key,
-        F.to_date("_t").alias("_day"),
-        F.col("_t"),
+        "_day",
+        "_h",
+        "_t",
         F.lit(1).alias("_kind"),
         F.lit(None).cast(intervals.schema[id_col].dataType).alias("_self"),
-        F.struct(F.col("_t").alias("t"), F.col(id_col).alias("id"), F.col("_next_t").alias("nt"))
+        F.struct(F.col("_t").alias("t"), F.col("_id").alias("id"), F.col("_next_t").alias("nt"))
+        .cast(cand_type)
         .alias("_cand"),
     )
-    end_events = intervals.select(
+    end_events = base.select(
         key,
-        F.to_date(end).alias("_day"),
-        F.col(end).alias("_t"),
+        F.to_date("_e").alias("_day"),
+        hour("_e").alias("_h"),
+        F.col("_e").alias("_t"),
         F.lit(0).alias("_kind"),
-        F.col(id_col).alias("_self"),
-        F.lit(None)
-        .cast(start_events.schema["_cand"].dataType)
-        .alias("_cand"),
+        F.col("_id").alias("_self"),
+        F.lit(None).cast(cand_type).alias("_cand"),
     )
     backwards = (
-        Window.partitionBy(key, "_day")
+        Window.partitionBy(key, "_day", "_h")
         .orderBy(F.col("_t").desc(), F.col("_kind").desc(), F.col("_cand.id").desc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    nearest = (
+    ends = (
         start_events.unionByName(end_events)
         .withColumn("_c", F.last("_cand", ignorenulls=True).over(backwards))
         .where(F.col("_kind") == 0)
+        .select(
+            key,
+            "_day",
+            "_h",
+            "_self",
+            F.col("_t").alias("_e"),
+            F.when(F.col("_c.id") != F.col("_self"), F.col("_c.t"))
+            .otherwise(F.col("_c.nt"))
+            .alias("_near"),
+        )
+    )
+
+    # Level 2: the two earliest starts of every hour, then of all later hours.
+    pair_type = T.ArrayType(
+        T.StructType(
+            [
+                T.StructField("t", T.TimestampNTZType()),
+                T.StructField("id", intervals.schema[id_col].dataType),
+            ]
+        )
+    )
+    first_two = F.array(F.struct(F.col("_t").alias("t"), F.col("_id").alias("id")))
+    firsts = starts.where(F.col("_rank") <= 2).select(
+        key, "_day", "_h", first_two.cast(pair_type).alias("_p")
+    )
+    open_hours = ends.where(F.col("_near").isNull()).select(
+        key, "_day", "_h", F.array().cast(pair_type).alias("_p")
+    )
+    hours = firsts.unionByName(open_hours).groupBy(key, "_day", "_h").agg(
+        F.flatten(F.collect_list("_p")).alias("_p")
+    )
+    later = Window.partitionBy(key, "_day").orderBy("_h").rowsBetween(1, Window.unboundedFollowing)
+    hours = hours.select(
+        key,
+        "_day",
+        "_h",
+        F.slice(F.array_sort(F.flatten(F.collect_list("_p").over(later))), 1, 2).alias("_after"),
+    )
+    far = (
+        ends.where(F.col("_near").isNull())
+        .join(hours, [key, "_day", "_h"])
+        .select(
+            key,
+            "_day",
+            "_self",
+            "_e",
+            F.when(
+                F.get("_after", 0)["id"] != F.col("_self"), F.get("_after", 0)["t"]
+            )
+            .otherwise(F.get("_after", 1)["t"])
+            .alias("_near"),
+        )
     )
-    chosen = F.when(F.col("_c.id") != F.col("_self"), F.col("_c.t")).otherwise(F.col("_c.nt"))
+    near = ends.where(F.col("_near").isNotNull()).select(key, "_day", "_self", "_e", "_near")
     return (
-        nearest.select(
+        near.unionByName(far)
+        .select(
             F.col("_self").alias(id_col),
             key,
             F.col("_day").alias("day"),
-            (chosen - F.col("_t")).alias("gap"),
+            (F.col("_near") - F.col("_e")).alias("gap"),
         )
         .where(F.col("gap").isNotNull())
     )

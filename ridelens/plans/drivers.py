@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.functions.time import days_between, day_label, hours, midnight, minutes, zero_interval
+from ridelens.functions.time import day_label, days_between, midnight, zero_interval
 from ridelens.operators.joins import broadcast_if_small, materialize
 from ridelens.operators.relational import count_if, first_activity_cutoff
 from ridelens.operators.sequences import (

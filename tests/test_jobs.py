@@ -117,3 +117,16 @@ def before_count(spark, odd):
             UNION SELECT request_id FROM (SELECT request_id FROM '{odd}/dropoff.parquet'
             ORDER BY request_id LIMIT 1))"""
     ).fetchall()[0][0]
+
+
+def test_loading_twice_gives_the_same_tables(spark, odd):
+    root = tempfile.mkdtemp(prefix="ridelens-reload-")
+    reports = [
+        sorted(tuple(r) for r in load.ride_tables_load(spark, odd, f"{root}/{n}").collect())
+        for n in ("first", "second")
+    ]
+    assert reports[0] == reports[1]
+    for name in TABLE_NAMES:
+        a = spark.read.parquet(f"{root}/first/{name}.parquet")
+        b = spark.read.parquet(f"{root}/second/{name}.parquet")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name

@@ -195,6 +195,7 @@ def overlapping_pairs(
     start: str,
     end: str,
     bucket: dt.timedelta = dt.timedelta(hours=1),
+    long_after: dt.timedelta = dt.timedelta(hours=24),
 ) -> DataFrame:
     """Pairs of intervals of one key whose half-open ``[start, end)`` ranges share time.
 
@@ -204,43 +205,62 @@ def overlapping_pairs(
     bucket, so a pair is produced once (at the later start) and the join work
     is bounded by intervals active in one bucket, not by the key's whole
     history. Empty intervals (end at or before start) overlap nothing.
+
+    Intervals longer than ``long_after`` (rare, usually clock errors) are not
+    listed per bucket; they are matched against the key's intervals directly
+    by time range, so a single absurd interval cannot multiply into thousands
+    of bucket rows.
     """
     secs = int(bucket.total_seconds())
     live = intervals.where(F.col(end) > F.col(start)).select(
         key, F.col(id_col).alias("_id"), F.col(start).alias("_s"), F.col(end).alias("_e")
     )
+    is_long = (F.col("_e") - F.col("_s")) > F.lit(long_after)
+    short, long_ = live.where(~is_long), live.where(is_long)
 
     epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
 
     def bucket_of(c: Column) -> Column:
         return F.floor(F.timestamp_diff("MICROSECOND", epoch, c) / F.lit(secs * 1_000_000))
 
-    covering = live.select(
+    covering = short.select(
         key,
         "_id",
         "_s",
         "_e",
         F.explode(
-            F.sequence(bucket_of(F.col("_s")), bucket_of(F.col("_e") - F.expr("INTERVAL 1 MICROSECOND")))
+            F.sequence(
+                bucket_of(F.col("_s")), bucket_of(F.col("_e") - F.expr("INTERVAL 1 MICROSECOND"))
+            )
         ).alias("_b"),
     )
-    starting = live.select(
-        key,
-        F.col("_id").alias("_id2"),
-        F.col("_s").alias("_s2"),
-        F.col("_e").alias("_e2"),
-        bucket_of(F.col("_s")).alias("_b"),
-    )
-    pairs = covering.join(starting, [key, "_b"]).where(
-        (F.col("_s2") < F.col("_e"))
-        & (
-            (F.col("_s2") > F.col("_s"))
-            | ((F.col("_s2") == F.col("_s")) & (F.col("_id2") > F.col("_id")))
+
+    def renamed(df: DataFrame) -> DataFrame:
+        return df.select(
+            key, F.col("_id").alias("_id2"), F.col("_s").alias("_s2"), F.col("_e").alias("_e2")
         )
+
+    starting = renamed(short).withColumn("_b", bucket_of(F.col("_s2")))
+    later_start = (F.col("_s2") > F.col("_s")) | (
+        (F.col("_s2") == F.col("_s")) & (F.col("_id2") > F.col("_id"))
+    )
+    short_pairs = covering.join(starting, [key, "_b"]).where(
+        (F.col("_s2") < F.col("_e")) & later_start
+    )
+    # Pairs with a long interval: long x every interval of the key by time
+    # range; a pair of two long intervals is kept once, from its earlier start.
+    shares_time = (F.col("_s2") < F.col("_e")) & (F.col("_s") < F.col("_e2"))
+    long_pairs = (
+        long_.join(renamed(live), key)
+        .where(shares_time & (F.col("_id2") != F.col("_id")))
+        .where(((F.col("_e2") - F.col("_s2")) <= F.lit(long_after)) | later_start)
+    )
+    pairs = short_pairs.select(key, "_id", "_s", "_e", "_id2", "_s2", "_e2").unionByName(
+        long_pairs.select(key, "_id", "_s", "_e", "_id2", "_s2", "_e2")
     )
     return pairs.select(
         key,
         F.least("_id", "_id2").alias(f"{id_col}_a"),
         F.greatest("_id", "_id2").alias(f"{id_col}_b"),
-        (F.least("_e", "_e2") - F.col("_s2")).alias("overlap"),
+        (F.least("_e", "_e2") - F.greatest("_s", "_s2")).alias("overlap"),
     )

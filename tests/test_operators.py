@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from ridelens.operators.sequences import (
@@ -62,11 +63,15 @@ def test_next_start_gap_matches_brute_force(spark):
     assert got == want
 
 
-def test_overlapping_pairs_match_brute_force(spark):
+@pytest.mark.parametrize("long_after", [dt.timedelta(hours=24), dt.timedelta(minutes=40)])
+def test_overlapping_pairs_match_brute_force(spark, long_after):
     rides = _random_rides(11)
     got = sorted(
         (r.driver_id, r.request_id_a, r.request_id_b, r.overlap)
-        for r in overlapping_pairs(_frame(spark, rides), "driver_id", "request_id", "pickup_at", "dropoff_at").collect()
+        for r in overlapping_pairs(
+            _frame(spark, rides), "driver_id", "request_id", "pickup_at", "dropoff_at",
+            long_after=long_after,
+        ).collect()
     )
     want = []
     for i, (a, da, sa, ea) in enumerate(rides):

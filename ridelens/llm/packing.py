@@ -36,7 +36,8 @@ class WordTokenizer:
     """Token ids of texts, as little-endian 32-bit numbers.
 
     The vocabulary never joins text across white space, so words are encoded
-    once each and remembered, up to ``CACHED_WORDS`` of them.
+    once each and remembered. When ``CACHED_WORDS`` are, they become the older
+    half of the memory, from which words still in use are taken over.
     """
 
     def __init__(self, path: str):
@@ -44,18 +45,41 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.marks = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        normalizer = self.tokenizer.normalizer
+        self.folds_case = normalizer is not None and normalizer.normalize_str("A") == "a"
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
-        words = (text or "").encode().split()
+        raw = (text or "").encode()
+        # A special token's own letters must stay as they are.
+        words = (raw.lower() if self.folds_case and b"<|" not in raw else raw).split()
         new = [w for w in set(words) if w not in self.known]
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, new = {}, list(set(words))
-        if new:
-            found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+            self.known, self.older, new = {}, self.known, list(set(words))
+        self.known.update((w, self.older[w]) for w in new if w in self.older)
+        self._learn([w for w in new if w not in self.known])
         return b"".join(map(self.known.__getitem__, words))
 
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode many words in one call, with a special token between them."""
+        mark = next(iter(self.marks), None)
+        alone = [w for w in words if not mark or any(m.encode() in w for m in self.marks)]
+        for w in alone:
+            ids = self.tokenizer.encode(w.decode(), add_special_tokens=False).ids
+            self.known[w] = np.array(ids, "<u4").tobytes()
+        together = [w for w in words if w not in self.known]
+        if together:
+            text = mark.join(w.decode() for w in together)
+            found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            ids = np.array(found, "<u4")
+            ends = [*np.flatnonzero(ids == self.marks[mark]).tolist(), len(ids)]
+            start, raw = 0, ids.tobytes()
+            for w, end in zip(together, ends, strict=True):
+                self.known[w] = raw[4 * start : 4 * end]
+                start = end + 1
+
 
 def tokenized(docs: DataFrame, source: str, tokenizer_path: str, end: int) -> DataFrame:
     """``ids`` of every text with ``end`` after it, and its place in this partition's part of its queue."""

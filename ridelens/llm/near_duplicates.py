@@ -7,10 +7,10 @@ coordinate is the smallest result. Documents that agree on a band of
 coordinates are candidates; a link counts only if the full shingle sets are
 similar enough.
 
-The work stays linear in large groups. Documents with equal sets are one class
-and only its first document takes part. In each band bucket every class is
-compared with the bucket's smallest id; only classes that this leaves in
-different components are then compared with each other.
+No step emits the pairs of a group. Documents with equal sets are one class, and
+only its first document takes part. Each band bucket ties its classes to its
+smallest id, and what is tied together is a family. The exact comparison runs
+inside a family, block against block, and returns one link per document.
 """
 
 from __future__ import annotations
@@ -30,7 +30,9 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 BANDS = 32
 ROWS = 4  # at 75 % similarity a pair shares no band with probability 5e-6
-BLOCK = 4096  # shingles hashed at a time, so that memory doesn't grow with the text
+BLOCK = 4096  # shingles handled at a time, so that memory doesn't grow with the text
+BLOCK_WEIGHT = 1_500_000  # shingles in a block of a family, counting LEAST_WEIGHT for a document at least
+LEAST_WEIGHT = 1_000
 
 
 def _scatter(x: np.ndarray) -> np.ndarray:
@@ -84,29 +86,79 @@ def _signatures(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
     )
 
 
-def _sets(docs: DataFrame, size: int) -> DataFrame:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [shingle_set(t, size).view(np.int64) for t in batch["text"]]
-            yield pd.DataFrame({"id": batch["doc_id"], "shingles": sets})
+def linked(sets: list[np.ndarray], min_percent: int) -> np.ndarray:
+    """For each set, the first one it can reach over links of ``min_percent`` similarity or more.
+
+    Shared shingles are counted as a product of 0-1 matrices, some columns at
+    a time; shingles of one set only can't be shared and have no column.
+    """
+    sizes = np.array([len(x) for x in sets])
+    rows = np.repeat(np.arange(len(sets)), sizes)
+    _, columns, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    often = times > 1
+    rows, columns = rows[often[columns]], (np.cumsum(often) - 1)[columns[often[columns]]]
+    order = np.argsort(columns, kind="stable")
+    rows, columns = rows[order], columns[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    edges = np.searchsorted(columns, np.arange(0, int(often.sum()) + BLOCK, BLOCK))
+    for start, (low, high) in enumerate(zip(edges[:-1], edges[1:])):
+        part = np.zeros((len(sets), min(BLOCK, int(often.sum()) - start * BLOCK)), np.float32)
+        part[rows[low:high], columns[low:high] - start * BLOCK] = 1
+        shared += part @ part.T
+    near = 100 * shared >= min_percent * (sizes[:, None] + sizes - shared)
+    np.fill_diagonal(near, True)
+    first = np.arange(len(sets))
+    while True:
+        lower = np.where(near, first, len(sets)).min(axis=1)
+        if (lower == first).all():
+            return first
+        first = lower
 
-    return docs.mapInPandas(run, "id long, shingles array<long>")
 
+def _confirmed(docs: DataFrame, members: DataFrame, size: int, min_percent: int) -> DataFrame:
+    """Links ``(a, b)`` that connect what exact similarity connects within each family.
+
+    ``members`` has ``id``, ``family`` and ``size``. A family is dealt out to
+    blocks of bounded size and every pair of blocks meets in one task, which
+    returns one link per document at most, not its pairs. Small families share
+    a task.
+    """
+    weight = F.greatest("size", F.lit(LEAST_WEIGHT))
+    families = members.groupBy("family").agg(F.sum(weight).alias("weight"))
+    total = families.agg(F.sum("weight")).first()[0] or 0
+    blocks = F.ceil(F.col("weight") / BLOCK_WEIGHT).cast("int")
+    placed = members.join(families, "family").select(
+        F.col("id").alias("doc_id"), "family", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).alias("own")
+    )
+
+    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [shingle_set(t, size).tobytes() for t in batch["text"]]
+            yield batch[["doc_id", "family", "blocks", "own"]].assign(shingles=found)
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, size: int, min_percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose full shingle sets are at least ``min_percent`` similar."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(_sets(docs.join(ids, "doc_id", "left_semi"), size), "near_duplicate_sets")
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(
-        sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"
+    rows = docs.join(placed, "doc_id").mapInPandas(
+        sets, "doc_id long, family long, blocks int, own long, shingles binary"
+    )
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    tasks = F.when(F.col("blocks") > 1, F.col("family")).otherwise(
+        -1 - F.pmod(F.xxhash64("family"), F.lit(total // BLOCK_WEIGHT + 1))
     )
-    shared = F.size(F.array_intersect("x", "y"))
-    return (
-        both.select("a", "b", shared.alias("n"), (F.size("x") + F.size("y")).alias("total"))
-        .where(100 * F.col("n") >= min_percent * (F.col("total") - F.col("n")))
-        .select("a", "b")
+    dealt = rows.withColumn("other", other).select(
+        "doc_id", "family", "shingles", tasks.alias("task"),
+        F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
     )
 
+    def compare(task: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for _, family in task.sort_values("doc_id").groupby("family", sort=False):
+            ids = family["doc_id"].to_numpy()
+            first = linked([np.frombuffer(x, np.uint64) for x in family["shingles"]], min_percent)
+            far = np.flatnonzero(ids[first] != ids)
+            out.append(pd.DataFrame({"a": ids[first][far], "b": ids[far]}))
+        return pd.concat(out)
+
+    return dealt.groupBy("task", "low", "high").applyInPandas(compare, "a long, b long")
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(id, component)`` for every id in ``links (a, b)``: the smallest id it can reach.
@@ -167,36 +219,13 @@ def near_duplicates(
             F.first("n_shingles").alias("size"),
         )
     )
-    entries = classes.select("id", "size", F.explode("bands").alias("band"))
+    entries = classes.select("id", F.explode("bands").alias("band"))
     hubs = entries.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("n"))
-    shared = materialize(entries.join(hubs.where("n > 1").select("band", "hub"), "band"))
-    pairs = shared.where("hub < id").select(F.col("hub").alias("a"), F.col("id").alias("b"))
-    links = materialize(_confirmed(docs, pairs.distinct(), shingle_words, min_percent))
+    stars = entries.join(hubs.where("n > 1"), "band").where("hub < id")
+    families = connected_components(stars.select(F.col("hub").alias("a"), F.col("id").alias("b")))
+    members = classes.join(families, "id").select("id", "size", F.col("component").alias("family"))
+    links = materialize(_confirmed(docs, materialize(members), shingle_words, min_percent))
     found = connected_components(links)
-
-    # Buckets that still hold several components: compare across those only.
-    placed = shared.join(found, "id", "left").select(
-        "band", "hub", "id", "size", F.coalesce("component", "id").alias("component")
-    )
-    several = placed.groupBy("band").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")
-    ).where("low < high").select("band")
-    open_ = materialize(placed.join(several, "band").where("id <> hub"))
-    left, right = open_.alias("l"), open_.alias("r")
-    rest = (
-        left.join(
-            right,
-            (F.col("l.band") == F.col("r.band"))
-            & (F.col("l.component") < F.col("r.component"))
-            & (100 * F.least("l.size", "r.size") >= min_percent * F.greatest("l.size", "r.size")),
-        )
-        .select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
-        .distinct()
-    )
-    more = materialize(_confirmed(docs, materialize(rest), shingle_words, min_percent))
-    if not more.isEmpty():
-        found = connected_components(links.union(more))
-
     members = classes.join(found, "id", "left").select(
         F.col("set_hash").alias("key"), F.coalesce("component", "id").alias("component")
     )

@@ -105,11 +105,12 @@ def anchors(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.n
     """Anchor of every stretch of windows that share one, with the first window and the one after the last."""
     if len(hashes) < size:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    seeds = shingle_hashes(hashes, SEED)
-    windows = np.lib.stride_tricks.sliding_window_view(seeds, size - SEED + 1)
-    place = windows.argmin(axis=1) + np.arange(len(windows))
-    first = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
-    return seeds[place[first]], first, np.append(first[1:], len(windows))
+    lowest, width, reach = shingle_hashes(hashes, SEED), size - SEED + 1, 1
+    while reach < width:  # minimum over ``reach`` seeds from each place
+        step = min(reach, width - reach)
+        lowest, reach = np.minimum(lowest[:-step], lowest[step:]), reach + step
+    first = np.flatnonzero(np.concatenate(([True], lowest[1:] != lowest[:-1])))
+    return lowest[first], first, np.append(first[1:], len(lowest))
 
 
 def _anchor_rows(docs: DataFrame, size: int) -> DataFrame:

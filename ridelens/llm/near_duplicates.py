@@ -222,7 +222,10 @@ def near_duplicates(
     entries = classes.select("id", F.explode("bands").alias("band"))
     hubs = entries.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("n"))
     stars = entries.join(hubs.where("n > 1"), "band").where("hub < id")
-    families = connected_components(stars.select(F.col("hub").alias("a"), F.col("id").alias("b")))
+    # A document's hubs are tied to the smallest of them, so that large groups share most ties.
+    tied = stars.groupBy("id").agg(F.min("hub").alias("a"), F.collect_set("hub").alias("hubs"))
+    tied = tied.select("a", F.explode(F.array_append("hubs", F.col("id"))).alias("b"))
+    families = connected_components(tied)
     members = classes.join(families, "id").select("id", "size", F.col("component").alias("family"))
     links = materialize(_confirmed(docs, materialize(members), shingle_words, min_percent))
     found = connected_components(links)

@@ -14,6 +14,7 @@ task has to replay the windows before.
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import accumulate
@@ -32,6 +33,10 @@ CACHED_WORDS = 400_000
 SMALLEST_SHARE = 2  # tokens a window must take from a queue for it to stand alone
 
 
+# The vocabulary parts letters from signs, so a word is the same with a full stop and without.
+SENTENCE_END = re.compile(rb"(?<=[a-z0-9])[.,](?=[ \t-\r]|\Z)")
+
+
 class WordTokenizer:
     """Token ids of texts, as little-endian 32-bit numbers.
 
@@ -53,8 +58,9 @@ class WordTokenizer:
 
     def encode(self, text: str | None) -> bytes:
         raw = (text or "").encode()
-        # A special token's own letters must stay as they are.
-        words = (raw.lower() if self.folds_case and b"<|" not in raw else raw).split()
+        if self.folds_case and b"<|" not in raw:  # a special token must stay as it is
+            raw = SENTENCE_END.sub(rb" \g<0>", raw.lower())
+        words = raw.split()
         new = [w for w in set(words) if w not in self.known]
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known, self.older, new = {}, self.known, list(set(words))

@@ -29,7 +29,7 @@ from ridelens.llm.text import read_table, stored
 
 WINDOW = 4096
 END = 2
-CACHED_WORDS = 400_000
+CACHED_WORDS = 700_000
 SMALLEST_SHARE = 2  # tokens a window must take from a queue for it to stand alone
 
 

@@ -138,15 +138,21 @@ def ride_ledger(spark: SparkSession, tables: str | RideTables) -> DataFrame:
     return ledger_view(fold(all_events(load_tables(spark, tables))))
 
 
+# Names of merged batches that a store remembers to recognise a replay.
+REPLAYS = 1000
+
+
 class VersionedStore:
     """A table kept as numbered versions below ``root``, merged batch by batch.
 
     Layout: data folders ``v<NNNNNNNN>-<id>/`` and commit markers
-    ``_commits/<NNNNNNNN>-<batch digest>`` holding the batch name and the
-    folders that make up that version. ``fold`` merges stored rows with a
-    batch; it must be idempotent and order-free. A version becomes visible
-    only when its marker is created, so a stop mid-merge leaves nothing
-    half-visible, and a batch whose digest is already listed is skipped.
+    ``_commits/<NNNNNNNN>`` holding the folders that make up that version and
+    the digests of the last ``REPLAYS`` batches. ``fold`` merges stored rows
+    with a batch; it must be idempotent and order-free. A version becomes
+    visible only when its marker is created, so a stop mid-merge leaves nothing
+    half-visible. Only one writer can create a version's marker: the other one
+    fails and loses nothing of the first. A named batch that is still listed is
+    skipped, which makes a stream's replay of its last batch harmless.
     Writing a version cuts the lineage, so a long run of batches never builds
     an ever-growing plan, and a lost executor recomputes at most one batch.
 
@@ -181,10 +187,11 @@ class VersionedStore:
 
     def _markers(self) -> list[str]:
         names = storage.list_names(self.spark, f"{self.root}/_commits")
-        return [n for n in names if n[:8].isdigit() and n[8:9] == "-"]
+        return [n for n in names if n.isdigit()]
 
     def applied(self, batch: str) -> bool:
-        return any(n.endswith("-" + self._digest(batch)) for n in self._markers())
+        latest = self._latest()
+        return bool(latest) and self._digest(batch) in latest["batches"]
 
     def _latest(self) -> dict | None:
         markers = self._markers()
@@ -201,15 +208,17 @@ class VersionedStore:
         latest = self._latest()
         return self._read(sorted(latest["parts"].values()) if latest else [])
 
-    def merge(self, events: DataFrame, batch: str) -> bool:
-        """Upsert a batch of events; returns False when this batch was already applied."""
-        markers = self._markers()
-        digest = self._digest(batch)
-        if any(n.endswith("-" + digest) for n in markers):
-            return False
+    def merge(self, events: DataFrame, batch: str | None = None) -> bool:
+        """Upsert a batch of events; returns False when a batch of this name was already applied.
+
+        Without a name the batch is always merged.
+        """
         latest = self._latest()
+        batches = latest["batches"] if latest else []
+        if batch is not None and self._digest(batch) in batches:
+            return False
         parts = dict(latest["parts"]) if latest else {}
-        version = len(markers) + 1
+        version = latest["version"] + 1 if latest else 1
         path = f"{self.root}/v{version:08d}-{storage.new_id()}"
         if self.fold is None:
             events.write.parquet(path)
@@ -225,13 +234,16 @@ class VersionedStore:
             ]
             old = self._read([parts[str(b)] for b in touched if str(b) in parts])
             merged = self.fold(old.unionByName(events)).withColumn("_bucket", self.bucket())
-            merged.write.partitionBy("_bucket").parquet(path)
+            # Buckets are id ranges, so range partitions hold few buckets each and files stay few.
+            merged.repartitionByRange("request_id").write.partitionBy("_bucket").parquet(path)
             for b in touched:
                 parts[str(b)] = f"{path}/_bucket={b}"
+        if batch is not None:
+            batches = [*batches, self._digest(batch)][-REPLAYS:]
         storage.write_text(
             self.spark,
-            f"{self.root}/_commits/{version:08d}-{digest}",
-            json.dumps({"batch": batch, "parts": parts}),
+            f"{self.root}/_commits/{version:08d}",
+            json.dumps({"version": version, "batches": batches, "parts": parts}),
         )
         return True
 
@@ -243,16 +255,17 @@ LEDGER_BUCKET_WIDTH = 1 << 24
 def ride_ledger_merge(
     spark: SparkSession, tables: str | RideTables, ledger_dir: str | None = None
 ) -> DataFrame:
-    """Upsert the stage tables of a folder into the ledger as one batch, named by the folder.
+    """Upsert all stage rows that a folder holds now into the ledger.
 
     The store (``ledger_dir``, default a new folder below
     ``spark.checkpoint.dir``) may already hold earlier batches; they are merged
-    with this one. A batch already applied is skipped, so re-running with the
-    same folder resumes. Returns the committed ledger.
+    with this one. Merging rows again changes nothing, so the job can run
+    whenever files were added to the folder, and again after a stop. Returns
+    the committed ledger.
     """
     t = load_tables(spark, tables)
     store = ledger_store(spark, ledger_dir or storage.job_dir(spark, "ride_ledger"))
-    store.merge(all_events(t), batch=t.tables_dir or "tables")
+    store.merge(all_events(t))
     return ledger_view(store.state())
 
 
@@ -267,34 +280,3 @@ def ledger_store(
         fold,
         bucket=lambda: F.floor(F.col("request_id") / F.lit(bucket_width)).cast("bigint"),
     )
-
-
-def tables_from_state(spark: SparkSession, state: DataFrame, extra: dict[str, DataFrame] | None = None) -> RideTables:
-    """Rebuild the stage tables from a ledger state (one row per request_id and table).
-
-    Repeated rows of a request share one state row, so the rebuilt tables are
-    the de-duplicated tables. ``extra`` adds tables kept outside the state
-    (client, driver, place).
-    """
-    has = F.col
-    frames = {
-        "request": state.where(has("has_request")).select(
-            "request_id", "client_id", F.col("requested_at").alias("datetime"), "source", "destination"
-        ),
-        "dispatch": state.where(has("driver_id").isNotNull()).select("request_id", "driver_id"),
-        "pickup": state.where(has("picked_up_at").isNotNull()).select(
-            "request_id", F.col("picked_up_at").alias("datetime")
-        ),
-        "dropoff": state.where(has("dropped_off_at").isNotNull()).select(
-            "request_id", F.col("dropped_off_at").alias("datetime")
-        ),
-        "billed": state.select("request_id", F.explode("amounts").alias("amount")),
-        "driverrating": state.where(has("driver_rated")).select(
-            "request_id", F.col("driver_rating").alias("rating")
-        ),
-        "clientrating": state.where(has("client_rated")).select(
-            "request_id", F.col("client_rating").alias("rating")
-        ),
-    }
-    return RideTables.from_frames(spark, {**frames, **(extra or {})})
-

@@ -84,7 +84,7 @@ def ride_routes(spark: SparkSession, tables: str | RideTables) -> DataFrame:
         "source",
         "destination",
         "miles",
-        "amount",
+        F.col("amount").cast("decimal(22,2)").alias("amount"),
     )
 
 

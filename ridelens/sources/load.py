@@ -30,21 +30,29 @@ def clean_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def write_clean_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Write the ten clean tables below ``out_dir`` (which must not exist yet)."""
-    for name in TABLE_NAMES:
-        df = clean_table(spark, tables_dir, name)
+    """Write the clean tables that ``out_dir`` doesn't have yet.
+
+    All ten files are checked before anything is written. A table is written
+    beside its place and renamed when complete, so a stopped load goes on with
+    the tables it lacks, and a repeated one leaves the folder as it is.
+    """
+    tables = {name: clean_table(spark, tables_dir, name) for name in TABLE_NAMES}
+    for name, df in tables.items():
         target = table_path(out_dir, name)
+        if storage.exists(spark, target):
+            continue
+        attempt = f"{out_dir.rstrip('/')}/_attempts/{name}-{storage.new_id()}"
         if name in PARTITION_COLUMNS:
             part = PARTITION_COLUMNS[name]
-            parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
             (
-                df.repartitionByRange(parts, "datetime")
+                df.repartitionByRange("datetime")
                 .withColumn(part, F.year("datetime"))
                 .write.partitionBy(part)
-                .parquet(target)
+                .parquet(attempt)
             )
         else:
-            df.write.parquet(target)
+            df.write.parquet(attempt)
+        storage.rename(spark, attempt, target)
 
 
 def load_report(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:

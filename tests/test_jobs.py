@@ -130,3 +130,30 @@ def test_loading_twice_gives_the_same_tables(spark, odd):
         a = spark.read.parquet(f"{root}/first/{name}.parquet")
         b = spark.read.parquet(f"{root}/second/{name}.parquet")
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def test_ledger_takes_rows_that_reach_a_merged_folder_later(spark, sf_small, scratch_dir):
+    folder, store = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "ledger")
+    for name in TABLE_NAMES:
+        df = spark.read.parquet(os.path.join(sf_small, f"{name}.parquet"))
+        target = os.path.join(folder, f"{name}.parquet")
+        half = df.where("request_id % 2 = 0") if "request_id" in df.columns else df
+        half.coalesce(1).write.parquet(target)
+    first = ledger.ride_ledger_merge(spark, folder, store).count()
+    for name in TABLE_NAMES:
+        df = spark.read.parquet(os.path.join(sf_small, f"{name}.parquet"))
+        if "request_id" in df.columns:
+            df.where("request_id % 2 <> 0").coalesce(1).write.mode("append").parquet(
+                os.path.join(folder, f"{name}.parquet")
+            )
+    whole = ledger.ride_ledger(spark, sf_small)
+    for _ in range(2):  # a repeated merge changes nothing
+        merged = ledger.ride_ledger_merge(spark, folder, store)
+        assert merged.count() == whole.count() > first
+        assert merged.exceptAll(whole).isEmpty()
+
+
+def test_second_load_into_the_same_folder_changes_nothing(spark, sf_small, scratch_dir):
+    out = os.path.join(scratch_dir, "clean")
+    first = sorted(load.ride_tables_load(spark, sf_small, out).collect())
+    assert sorted(load.ride_tables_load(spark, sf_small, out).collect()) == first

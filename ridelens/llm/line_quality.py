@@ -6,7 +6,8 @@ of its words with them is rejected. Copies of one document must not make its
 own lines look common, so for every line the documents are also counted by
 their company: the smallest other line hash in the document. Copies share it,
 unrelated documents don't, and a line is common only if most of its documents
-differ in company.
+differ in company. Documents that are mostly the same lines count as copies of
+each other and are left for de-duplication.
 """
 
 from __future__ import annotations

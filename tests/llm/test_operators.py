@@ -97,7 +97,7 @@ def test_repeated_line_runs_keep_their_first_copy(spark):
 
 def test_quality_rejects_site_text_but_not_copies(spark):
     draw = random.Random(1)
-    text = lambda n: " ".join(f"v{draw.randrange(10**6)}" for _ in range(n))
+    text = lambda n: " ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(n))
     site = text(100)
     own = text(80) + "\n" + text(80)
     rows = [(i, "\n".join([site, *(text(8) for _ in range(6))]), "a") for i in range(30)]

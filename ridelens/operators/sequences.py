@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+BUCKET_WIDTHS = (dt.timedelta(hours=1), dt.timedelta(days=1), dt.timedelta(days=30))
+
 
 def next_start_gap(
     intervals: DataFrame, key: str, id_col: str, start: str, end: str
@@ -194,70 +196,50 @@ def overlapping_pairs(
     id_col: str,
     start: str,
     end: str,
-    bucket: dt.timedelta = dt.timedelta(hours=1),
-    long_after: dt.timedelta = dt.timedelta(hours=24),
+    widths: tuple[dt.timedelta, ...] = BUCKET_WIDTHS,
 ) -> DataFrame:
     """Pairs of intervals of one key whose half-open ``[start, end)`` ranges share time.
 
     Returns ``(key, <id>_a, <id>_b, overlap)`` with a < b and overlap the shared
-    length. Each interval is listed under every time bucket it covers, and
-    every interval is matched only against intervals *starting* in the same
-    bucket, so a pair is produced once (at the later start) and the join work
-    is bounded by intervals active in one bucket, not by the key's whole
-    history. Empty intervals (end at or before start) overlap nothing.
-
-    Intervals longer than ``long_after`` (rare, usually clock errors) are not
-    listed per bucket; they are matched against the key's intervals directly
-    by time range, so a single absurd interval cannot multiply into thousands
-    of bucket rows.
+    length. Time is cut into buckets of several ``widths``, narrow to wide. An
+    interval is listed under the buckets it covers, of the first width whose
+    next one is at least as long as the interval, so even an absurdly long one
+    has few. Every start is listed once per width, and a pair meets in the
+    bucket of its later start. The join is bounded by the intervals active in
+    one bucket, not by the key's whole history. Empty intervals (end at or
+    before start) overlap nothing.
     """
-    secs = int(bucket.total_seconds())
-    live = intervals.where(F.col(end) > F.col(start)).select(
-        key, F.col(id_col).alias("_id"), F.col(start).alias("_s"), F.col(end).alias("_e")
-    )
-    is_long = (F.col("_e") - F.col("_s")) > F.lit(long_after)
-    short, long_ = live.where(~is_long), live.where(is_long)
-
     epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    sizes = [width // dt.timedelta(microseconds=1) for width in widths]
 
-    def bucket_of(c: Column) -> Column:
-        return F.floor(F.timestamp_diff("MICROSECOND", epoch, c) / F.lit(secs * 1_000_000))
-
-    covering = short.select(
-        key,
-        "_id",
-        "_s",
-        "_e",
-        F.explode(
-            F.sequence(
-                bucket_of(F.col("_s")), bucket_of(F.col("_e") - F.expr("INTERVAL 1 MICROSECOND"))
-            )
-        ).alias("_b"),
-    )
+    def micros(c: str) -> Column:
+        return F.timestamp_diff("MICROSECOND", epoch, F.col(c))
 
-    def renamed(df: DataFrame) -> DataFrame:
-        return df.select(
-            key, F.col("_id").alias("_id2"), F.col("_s").alias("_s2"), F.col("_e").alias("_e2")
-        )
+    def bucket(at: Column) -> Column:
+        return F.floor(at / F.col("_w"))
 
-    starting = renamed(short).withColumn("_b", bucket_of(F.col("_s2")))
-    later_start = (F.col("_s2") > F.col("_s")) | (
-        (F.col("_s2") == F.col("_s")) & (F.col("_id2") > F.col("_id"))
+    live = intervals.where(F.col(end) > F.col(start)).select(
+        key, F.col(id_col).alias("_id"), F.col(start).alias("_s"), F.col(end).alias("_e")
+    )
+    length = F.col("_e") - F.col("_s")
+    width = F.coalesce(
+        *[F.when(length <= F.lit(wider), F.lit(size)) for size, wider in zip(sizes, widths[1:])],
+        F.lit(sizes[-1]),
     )
-    short_pairs = covering.join(starting, [key, "_b"]).where(
-        (F.col("_s2") < F.col("_e")) & later_start
+    covering = live.withColumn("_w", width.cast("bigint")).withColumn(
+        "_b", F.explode(F.sequence(bucket(micros("_s")), bucket(micros("_e") - 1)))
     )
-    # Pairs with a long interval: long x every interval of the key by time
-    # range; a pair of two long intervals is kept once, from its earlier start.
-    shares_time = (F.col("_s2") < F.col("_e")) & (F.col("_s") < F.col("_e2"))
-    long_pairs = (
-        long_.join(renamed(live), key)
-        .where(shares_time & (F.col("_id2") != F.col("_id")))
-        .where(((F.col("_e2") - F.col("_s2")) <= F.lit(long_after)) | later_start)
+    starting = (
+        live.select(
+            key, F.col("_id").alias("_id2"), F.col("_s").alias("_s2"), F.col("_e").alias("_e2"),
+            F.explode(F.array(*[F.lit(size).cast("bigint") for size in sizes])).alias("_w"),
+        )
+        .withColumn("_b", bucket(micros("_s2")))
     )
-    pairs = short_pairs.select(key, "_id", "_s", "_e", "_id2", "_s2", "_e2").unionByName(
-        long_pairs.select(key, "_id", "_s", "_e", "_id2", "_s2", "_e2")
+    later_start = (F.col("_s2") > F.col("_s")) | (
+        (F.col("_s2") == F.col("_s")) & (F.col("_id2") > F.col("_id"))
     )
+    pairs = covering.join(starting, [key, "_w", "_b"]).where((F.col("_s2") < F.col("_e")) & later_start)
     return pairs.select(
         key,
         F.least("_id", "_id2").alias(f"{id_col}_a"),

@@ -359,7 +359,8 @@ def _assigned_groups(t: RideTables, ignore_undispatched: bool) -> DataFrame:
     return (
         t.select("request", "request_id", "client_id")
         .join(t.select("dispatch", "request_id", "driver_id"), "request_id", how)
-        .join(t.select("driverrating", "request_id", F.lit(1).alias("rated")), "request_id", "left")
+        .join(t.select("driverrating", "request_id", F.lit(1).alias("_row")), "request_id", "left")
+        .withColumn("rated", F.when(F.col("driver_id").isNotNull(), F.col("_row")))
     )
 
 

@@ -89,7 +89,7 @@ def driver_breaks(
 
 
 def _streak_frame(t: RideTables, long_day: dt.timedelta) -> tuple[DataFrame, DataFrame]:
-    """Three-day streaks and the per-ride breaks of the drivers that have a streak.
+    """Three-day streaks, and how often each break length occurs per date of the drivers that have one.
 
     Breaks are the expensive part (two windows over every ride), and only
     drivers with a streak can appear in the result, so the rides are first
@@ -107,8 +107,8 @@ def _streak_frame(t: RideTables, long_day: dt.timedelta) -> tuple[DataFrame, Dat
     )
     streak_drivers = broadcast_if_small(streaks.select("driver_id").distinct())
     rides = driven_rides(t).join(streak_drivers, "driver_id", "left_semi")
-    gaps = materialize(next_start_gap(rides, "driver_id", "request_id", "pickup_at", "dropoff_at"))
-    return streaks, gaps
+    gaps = next_start_gap(rides, "driver_id", "request_id", "pickup_at", "dropoff_at")
+    return streaks, materialize(gaps.groupBy("driver_id", "day", "gap").agg(F.count(F.lit(1)).alias("n")))
 
 
 def fatigue_streaks(
@@ -140,13 +140,10 @@ def fatigue_streaks(
     if grain != "combination":
         raise ValueError(f"grain must be 'combination' or 'streak', not {grain!r}")
     t = load_tables(spark, tables)
-    streaks, gaps = _streak_frame(t, long_day)
+    streaks, breaks = _streak_frame(t, long_day)
     short_counts = (
-        gaps.where(F.col("gap") <= F.lit(short))
-        .groupBy("driver_id")
-        .agg(F.count(F.lit(1)).alias("_short"))
+        breaks.where(F.col("gap") <= F.lit(short)).groupBy("driver_id").agg(F.sum("n").alias("_short"))
     )
-    day_breaks = gaps.groupBy("driver_id", "day", "gap").agg(F.count(F.lit(1)).alias("_n"))
     acc = streaks.join(short_counts, "driver_id", "inner").select(
         "driver_id",
         "start",
@@ -156,11 +153,11 @@ def fatigue_streaks(
     )
     keys = ["driver_id", "start", "driving"]
     for offset in range(3):
-        day = day_breaks.select(
+        day = breaks.select(
             "driver_id",
             F.date_sub("day", offset).alias("start"),
             F.col("gap").alias("_g"),
-            F.col("_n"),
+            F.col("n").alias("_n"),
         )
         acc = (
             acc.join(day, ["driver_id", "start"], "left")
@@ -192,24 +189,49 @@ def fatigue_streaks_by_streak(
     ``breaks`` sums every break of rides dropped off on the streak's three days,
     NULL when there are none. Columns ``(driver, start, driving, breaks)``.
     """
-    t = load_tables(spark, tables)
-    streaks, gaps = _streak_frame(t, long_day)
-    has_short = gaps.where(F.col("gap") <= F.lit(short)).select("driver_id").distinct()
-    daily_total = gaps.groupBy("driver_id", "day").agg(F.sum("gap").alias("_total"))
-    spread = daily_total.select(
-        "driver_id",
-        F.explode(F.array(*[F.date_sub("day", i) for i in range(3)])).alias("start"),
-        "_total",
+    days = fatigue_breaks_by_day(spark, tables, long_day, short)
+    totals = F.filter(F.array("total1", "total2", "total3"), lambda x: x.isNotNull())
+    breaks = F.aggregate(totals, zero_interval(), lambda a, x: a + x)
+    return days.select("driver", "start", "driving", F.when(F.size(totals) > 0, breaks).alias("breaks"))
+
+
+def fatigue_breaks_by_day(
+    spark: SparkSession,
+    tables: str | RideTables,
+    long_day: dt.timedelta = LONG_DAY,
+    short: dt.timedelta = SHORT_BREAK,
+) -> DataFrame:
+    """One row per three-long-day streak with each day's breaks side by side.
+
+    Only drivers with a short break on any date are listed. For day N of the
+    streak, ``breaksN`` counts the breaks, ``totalN`` is their sum (NULL when
+    there are none) and ``shortN`` counts the short ones. Columns ``(driver,
+    start, driving, breaks1, total1, short1, ..)``.
+    """
+    streaks, breaks = _streak_frame(load_tables(spark, tables), long_day)
+    is_short = F.col("gap") <= F.lit(short)
+    has_short = breaks.where(is_short).select("driver_id").distinct()
+    daily = breaks.groupBy("driver_id", "day").agg(
+        F.sum("n").alias("breaks"),
+        F.sum(F.col("gap") * F.col("n")).alias("total"),
+        F.sum(F.when(is_short, F.col("n")).otherwise(0)).alias("short"),
+    )
+    # A date is day 1, 2 or 3 of the streaks that start on it or up to two dates before.
+    placed = daily.withColumn("_nth", F.explode(F.array(*[F.lit(n) for n in (1, 2, 3)]))).withColumn(
+        "start", F.date_sub("day", F.col("_nth") - 1)
+    )
+    columns = [f"{name}{n}" for n in (1, 2, 3) for name in ("breaks", "total", "short")]
+    by_start = placed.groupBy("driver_id", "start").agg(
+        *[F.max(F.when(F.col("_nth") == int(c[-1]), F.col(c[:-1]))).alias(c) for c in columns]
     )
-    totals = spread.groupBy("driver_id", "start").agg(F.sum("_total").alias("breaks"))
     return (
         streaks.join(has_short, "driver_id", "left_semi")
-        .join(totals, ["driver_id", "start"], "left")
+        .join(by_start, ["driver_id", "start"], "left")
         .select(
             F.col("driver_id").alias("driver"),
             day_label(F.col("start")).alias("start"),
             "driving",
-            "breaks",
+            *[F.col(c) if c.startswith("total") else F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in columns],
         )
     )
 

@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelens.operators.joins import materialize
+from ridelens.sources import storage
 from ridelens.sources.schemas import KEYS, STAGES, TABLE_NAMES
 from ridelens.sources.tables import RideTables, load_tables
 
@@ -103,34 +105,38 @@ def _quarantine_flags(t: RideTables) -> dict[str, DataFrame]:
     return out
 
 
-def ride_quarantine(spark: SparkSession, tables: str | RideTables) -> DataFrame:
-    """Stage rows that cannot be attached to a known request or driver, or carry an impossible rating.
+def write_quarantine(spark: SparkSession, tables: str | RideTables, out_dir: str) -> dict[str, DataFrame]:
+    """Write each stage table's quarantined rows (with reasons) and its clean rows; return the former.
 
-    One row per (table_name, request_id, reason) with the number of distinct
-    rows; reasons are 'orphan', 'unknown_driver' and 'bad_rating'.
+    Layout: ``<out_dir>/quarantine/<table>`` and ``<out_dir>/clean/<table>``.
+    Tables that are complete stay as they are, so a stopped run resumes with
+    the same folder; give a new one for new input.
     """
-    t = load_tables(spark, tables)
+    bad = F.size("reasons") > 0
+    quarantined = {}
+    for name, flagged in _quarantine_flags(load_tables(spark, tables)).items():
+        if not storage.exists(spark, f"{out_dir}/clean/{name}"):
+            flagged = materialize(flagged)  # both tables come from one pass over the joins
+        quarantined[name] = storage.write_once(flagged.where(bad), out_dir, f"quarantine/{name}")
+        storage.write_once(flagged.where(~bad).drop("reasons"), out_dir, f"clean/{name}")
+    return quarantined
+
+
+def ride_quarantine(spark: SparkSession, tables: str | RideTables, out_dir: str | None = None) -> DataFrame:
+    """Set aside stage rows without a known request or driver, or with an impossible rating.
+
+    Writes the tables of ``write_quarantine`` to ``out_dir`` (by default a new
+    folder below ``spark.checkpoint.dir``). Returns one row per (table_name,
+    request_id, reason) with the number of distinct rows; reasons are 'orphan',
+    'unknown_driver' and 'bad_rating'.
+    """
+    written = write_quarantine(spark, tables, out_dir or storage.job_dir(spark, "ride_quarantine"))
     parts = [
-        flagged.select(
-            F.lit(name).alias("table_name"), "request_id", F.explode("reasons").alias("reason")
-        )
-        for name, flagged in _quarantine_flags(t).items()
+        rows.select(F.lit(name).alias("table_name"), "request_id", F.explode("reasons").alias("reason"))
+        for name, rows in written.items()
     ]
     return (
         reduce(DataFrame.unionByName, parts)
         .groupBy("table_name", "request_id", "reason")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-
-
-def write_quarantine(spark: SparkSession, tables: str | RideTables, out_dir: str) -> None:
-    """Write each stage table's quarantined rows (with reasons) and its clean rows.
-
-    Layout: ``<out_dir>/quarantine/<table>`` and ``<out_dir>/clean/<table>``;
-    existing output is never replaced, so give a new folder per run.
-    """
-    t = load_tables(spark, tables)
-    for name, flagged in _quarantine_flags(t).items():
-        bad = F.size("reasons") > 0
-        flagged.where(bad).write.parquet(f"{out_dir}/quarantine/{name}")
-        flagged.where(~bad).drop("reasons").write.parquet(f"{out_dir}/clean/{name}")

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.functions.geo import great_circle_miles
@@ -21,6 +23,7 @@ from ridelens.operators.ranking import top_k_with_ties
 from ridelens.operators.relational import period_metrics
 from ridelens.operators.joins import broadcast_if_small
 from ridelens.plans.facts import PLACE_BROADCAST_ROWS, completed_requests, places, with_endpoints
+from ridelens.sources import storage
 from ridelens.sources.tables import RideTables, load_tables
 
 
@@ -63,7 +66,8 @@ def request_distance(spark: SparkSession, tables: str | RideTables) -> DataFrame
 def _route_rides(t: RideTables, years: tuple[int, ...] | None = None) -> DataFrame:
     cols = ("datetime", "source", "destination")
     if years:
-        rides = t.requests_in_years(min(years), max(years), *cols)
+        asked = reduce(Column.__or__, [in_year(F.col("datetime"), year) for year in years])
+        rides = t.requests_in_years(min(years), max(years), *cols).where(asked)
     else:
         rides = t.select("request", *cols)
     rides = (
@@ -107,15 +111,26 @@ def driver_monthly_mileage(
 def driver_year_over_year(
     spark: SparkSession, tables: str | RideTables, year: int = 2014
 ) -> DataFrame:
-    """Monthly mileage and billings per driver for ``year`` and ``year + 1`` with the increases.
+    """``driver_two_years`` for ``year`` and the one after, with columns named for them, e.g. ``mileage_2014``."""
+    names = {
+        f"{name}_{nth}": f"{name}_{y}"
+        for nth, y in (("first", year), ("second", year + 1))
+        for name in ("mileage", "billings")
+    }
+    return driver_two_years(spark, tables, year, year + 1).withColumnsRenamed(names)
+
+
+def driver_two_years(
+    spark: SparkSession, tables: str | RideTables, first_year: int = 2014, second_year: int = 2015
+) -> DataFrame:
+    """Monthly mileage and billings per driver for any two years with the increases, second minus first.
 
     Every driver row gets twelve rows, months '01' to '12', with empty sums as
     0. Both years come from one scan and one conditional aggregate; the
-    12-month series is generated, not read. Columns are named for the years,
-    e.g. ``mileage_2014``. Ordered by driver_id and month.
+    12-month series is generated, not read. Ordered by driver_id and month.
     """
     t = load_tables(spark, tables)
-    y0, y1 = year, year + 1
+    y0, y1 = first_year, second_year
     when = F.col("datetime")
     facts = period_metrics(
         _route_rides(t, (y0, y1)).withColumn("month", two_digit_month(when)),
@@ -140,10 +155,10 @@ def driver_year_over_year(
         .select(
             "driver_id",
             "month",
-            m0.alias(f"mileage_{y0}"),
-            b0.alias(f"billings_{y0}"),
-            m1.alias(f"mileage_{y1}"),
-            b1.alias(f"billings_{y1}"),
+            m0.alias("mileage_first"),
+            b0.alias("billings_first"),
+            m1.alias("mileage_second"),
+            b1.alias("billings_second"),
             (b1 - b0).alias("billings_increase"),
             (m1 - m0).alias("mileage_increase"),
         )
@@ -156,6 +171,48 @@ def driver_year_over_year_2015(spark: SparkSession, tables: str | RideTables) ->
     return driver_year_over_year(spark, tables, year=2015)
 
 
+def repaired_requests(t: RideTables) -> DataFrame:
+    """Requests whose place texts differ from one place name only by letter case or outer white space, put right.
+
+    A text that equals a name stays; one that fits several names, or none, stays
+    too. ``source_state`` and ``destination_state`` are 'exact', 'repaired',
+    'unknown' or 'missing' (NULL text).
+    """
+    def plain(text: Column) -> Column:
+        return F.lower(F.btrim(text, F.lit(" \t\n\x0b\f\r")))
+
+    names = t.select("place", "name").where("name IS NOT NULL").distinct()
+    exact = broadcast_if_small(names.select("name", F.lit(True).alias("_exact")), PLACE_BROADCAST_ROWS)
+    fits = names.groupBy(plain(F.col("name")).alias("_plain")).agg(F.min("name").alias("_fit"), F.count("*").alias("_n"))
+    fits = broadcast_if_small(fits.where("_n = 1").drop("_n"), PLACE_BROADCAST_ROWS)
+    rides = t.select("request", "request_id", "client_id", "datetime", "source", "destination")
+    for end in ("source", "destination"):
+        state = (
+            F.when(F.col(end).isNull(), "missing").when(F.col("_exact"), "exact")
+            .when(F.col("_fit").isNotNull(), "repaired").otherwise("unknown")
+        )
+        rides = (
+            rides.join(exact.withColumnRenamed("name", end), end, "left")
+            .withColumn("_plain", plain(F.col(end)))
+            .join(fits, "_plain", "left")
+            .withColumn(f"{end}_state", state)
+            .withColumn(end, F.when(F.col(f"{end}_state") == "repaired", F.col("_fit")).otherwise(F.col(end)))
+            .drop("_exact", "_fit", "_plain")
+        )
+    return rides.select(
+        "request_id", "client_id", "datetime", "source", "destination", "source_state", "destination_state"
+    )
+
+
+def request_place_repair(spark: SparkSession, tables: str | RideTables, out_dir: str | None = None) -> DataFrame:
+    """Write ``repaired_requests`` as a table to ``out_dir/request`` and return it.
+
+    ``out_dir`` defaults to a new folder below ``spark.checkpoint.dir``.
+    """
+    out = out_dir or storage.job_dir(spark, "request_place_repair")
+    return storage.write_once(repaired_requests(load_tables(spark, tables)), out, "request")
+
+
 def _completed_pairs(t: RideTables) -> DataFrame:
     return (
         completed_requests(t, "source", "destination")

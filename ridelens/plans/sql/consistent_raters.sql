@@ -1,7 +1,7 @@
 -- Clients whose every assigned-driver group (undispatched requests form one group) has a rating row.
 WITH req AS (SELECT DISTINCT * FROM request),
      groups AS (
-       SELECT r.client_id, d.driver_id, count(dr.request_id) AS w
+       SELECT r.client_id, d.driver_id, count(CASE WHEN d.driver_id IS NOT NULL THEN dr.request_id END) AS w
        FROM req r LEFT JOIN dispatch d ON d.request_id = r.request_id
        LEFT JOIN driverrating dr ON dr.request_id = r.request_id
        GROUP BY r.client_id, d.driver_id

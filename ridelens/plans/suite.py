@@ -43,13 +43,9 @@ def run_suite(
     t = load_tables(spark, tables)
     written = []
     for name, fn in analyses.items():
-        final = f"{out_dir}/{name}"
-        if storage.exists(spark, final):
+        if storage.exists(spark, f"{out_dir}/{name}"):
             continue
-        staging = f"{out_dir}/_staging/{name}-{storage.new_id()}"
-        fn(spark, t).write.parquet(staging)
-        if not storage.rename(spark, staging, final):
-            raise RuntimeError(f"could not commit {staging} as {final}")
+        storage.write_once(fn(spark, t), out_dir, name)
         written.append(name)
     return written
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.session import checkpoint_dir
 
@@ -78,6 +78,21 @@ def new_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
+def write_once(df: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """Write ``df`` as ``out_dir/name`` unless that table is complete already, and read it from there.
+
+    The table appears by a rename after the whole write, so a stopped run
+    leaves none or all of it.
+    """
+    spark, final = df.sparkSession, f"{out_dir}/{name}"
+    if not exists(spark, final):
+        staging = f"{out_dir}/_staging/{name.replace('/', '-')}-{new_id()}"
+        df.write.parquet(staging)
+        if not rename(spark, staging, final):
+            raise RuntimeError(f"could not commit {staging} as {final}")
+    return spark.read.schema(df.schema).parquet(final)
+
+
 def job_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` below the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/ridelens/{job}/{new_id()}"

@@ -149,9 +149,6 @@ class RideTables:
         rows = stored.where(cond).select(*(["request_id", *cols] if cols else SCHEMAS["request"].fieldNames()))
         return self._dedup("request", rows)
 
-    def all_raw(self) -> dict[str, DataFrame]:
-        return {name: self.raw(name) for name in TABLE_NAMES}
-
     @cached_property
     def place(self) -> DataFrame:
         return self.table("place")

@@ -10,7 +10,7 @@ import datetime as dt
 
 import pytest
 
-from ridelens.plans import clients, drivers, quality, ratings, routes
+from ridelens.plans import clients, drivers, monthly, quality, ratings, routes
 from tests.tables import combine, money, ride, ts, write_tables
 
 MIN = dt.timedelta(minutes=1)
@@ -219,6 +219,8 @@ def test_consistent_raters_and_undispatched_requests(spark, ignore):
     with_open = combine(base, ride(3, 1, "2014-01-03 10:00:00"))
     expected = [(1, "c1@example.test")] if ignore else []
     assert rows(fn(spark, write_tables(spark, with_open))) == expected
+    rated_open = combine(with_open, {"driverrating": [(3, 5)]})  # rates nobody
+    assert rows(fn(spark, write_tables(spark, rated_open))) == expected
 
 
 def test_year_over_year_one_degree_and_idle_driver(spark):
@@ -242,6 +244,52 @@ def test_year_over_year_one_degree_and_idle_driver(spark):
     assert all(r[2:] == (0.0, money(0), 0.0, money(0), money(0), 0.0) for r in out if r[0] == 2)
 
 
+def test_two_years_apart_in_either_order(spark):
+    t = combine(
+        {"driver": [(1, True)], "place": [("North", (-79.0, 44.0)), ("South", (-79.0, 43.0))]},
+        *[
+            ride(y, 1, f"{y}-03-10 10:00:00", 1, dropoff=f"{y}-03-10 11:00:00", amount=y - 2000,
+                 source="North", destination="South")
+            for y in (2013, 2014, 2016)
+        ],
+    )
+    folder = write_tables(spark, t)
+    ahead = rows(routes.driver_two_years(spark, folder, 2013, 2016))[2]
+    assert (ahead[1], ahead[3], ahead[5], ahead[6]) == ("03", money(13), money(16), money(3))
+    back = rows(routes.driver_two_years(spark, folder, 2016, 2013))[2]
+    assert back[2:6] == (ahead[4], ahead[5], ahead[2], ahead[3]) and back[6] == money(-3)
+
+
+def test_fatigue_breaks_side_by_side(spark):
+    parts = _day_rides(7, "2014-03-01", 100, [("05:00", "18:10"), ("18:20", "18:30"), ("19:00", "19:05")])
+    parts += _day_rides(7, "2014-03-02", 110, [("05:00", "18:10")])
+    parts += _day_rides(7, "2014-03-03", 120, [("05:00", "18:10"), ("18:20", "18:30")])
+    out = rows(drivers.fatigue_breaks_by_day(spark, write_tables(spark, combine(*parts))))
+    assert [r[3:] for r in out] == [(2, 40 * MIN, 1, 0, None, 0, 1, 10 * MIN, 1)]
+
+
+def test_place_texts_are_repaired_only_when_one_name_fits(spark):
+    texts = ["Park", " pArk\t", "OLD mill", "Old  Mill", "dock", "Dock", None, ""]
+    t = combine(
+        {"place": [(n, None) for n in ("Park", "Old Mill", "Dock", "DOCK")]},
+        *[ride(i, 1, "2014-03-10 10:00:00", source=x, destination="Park") for i, x in enumerate(texts)],
+    )
+    out = sorted(rows(routes.request_place_repair(spark, write_tables(spark, t))))
+    assert [(r[3], r[5]) for r in out] == [
+        ("Park", "exact"), ("Park", "repaired"), ("Old Mill", "repaired"), ("Old  Mill", "unknown"),
+        ("dock", "unknown"), ("Dock", "exact"), (None, "missing"), ("", "unknown"),
+    ]
+
+
+def test_heavy_routes_hold_one_percent_of_rides(spark):
+    ends = ["B"] * 3 + [f"other {i}" for i in range(250)]
+    t = combine(*[
+        ride(i, 1, "2014-03-10 10:00:00", dropoff="2014-03-10 11:00:00", destination=x) for i, x in enumerate(ends)
+    ])
+    out = monthly.route_heavy_hitters(spark, write_tables(spark, t)).collect()
+    assert [(r.source, r.destination) for r in out] == [("A", "B")]
+
+
 def test_hot_copies_and_hot_client(spark):
     """One request row copied thousands of times and one client holding most
     requests give the same answers as their de-duplicated tables."""

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelens.operators.sequences import (
+    BUCKET_WIDTHS,
     consecutive_runs_of,
     date_islands,
     next_start_gap,
@@ -63,14 +64,17 @@ def test_next_start_gap_matches_brute_force(spark):
     assert got == want
 
 
-@pytest.mark.parametrize("long_after", [dt.timedelta(hours=24), dt.timedelta(minutes=40)])
-def test_overlapping_pairs_match_brute_force(spark, long_after):
+@pytest.mark.parametrize("widths", [BUCKET_WIDTHS, (dt.timedelta(minutes=10), dt.timedelta(minutes=40))])
+def test_overlapping_pairs_match_brute_force(spark, widths):
     rides = _random_rides(11)
+    # Clock errors of days and years, also beside each other.
+    for i, days in enumerate([2, 29, 31, 400, 4000]):
+        rides.append((90_000 + i, 10, BASE - dt.timedelta(days=days / 2), BASE + dt.timedelta(days=days / 2)))
     got = sorted(
         (r.driver_id, r.request_id_a, r.request_id_b, r.overlap)
         for r in overlapping_pairs(
             _frame(spark, rides), "driver_id", "request_id", "pickup_at", "dropoff_at",
-            long_after=long_after,
+            widths=widths,
         ).collect()
     )
     want = []

@@ -14,13 +14,14 @@ task has to replay the windows before.
 from __future__ import annotations
 
 import os
-import re
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,62 +30,65 @@ from ridelens.llm.text import read_table, stored
 
 WINDOW = 4096
 END = 2
-CACHED_WORDS = 700_000
+SLICE_CHARS = 1 << 24  # text that a task encodes at a time
+PLAIN_LETTERS = "^[a-zß-öø-ÿ]+$"  # no vocabulary's folding changes them
 SMALLEST_SHARE = 2  # tokens a window must take from a queue for it to stand alone
 
 
-# The vocabulary parts letters from signs, so a word is the same with a full stop and without.
-SENTENCE_END = re.compile(rb"(?<=[a-z0-9])[.,](?=[ \t-\r]|\Z)")
+def picked(ids: np.ndarray, sizes: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The items ``picks`` of the list whose items lie in ``ids`` in turn, laid out the same way."""
+    starts, chosen = np.cumsum(sizes) - sizes, sizes[picks]
+    shift = starts[picks] - (np.cumsum(chosen) - chosen)
+    return ids[np.arange(chosen.sum()) + np.repeat(shift, chosen)], chosen
 
 
 class WordTokenizer:
     """Token ids of texts, as little-endian 32-bit numbers.
 
-    The vocabulary never joins text across white space, so words are encoded
-    once each and remembered. When ``CACHED_WORDS`` are, they become the older
-    half of the memory, from which words still in use are taken over.
+    For vocabularies that fold case, never join text across white space and
+    keep runs of letters apart from signs. Each distinct word is encoded once,
+    and a word with a full stop or comma is that word and the sign.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.marks = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
-        normalizer = self.tokenizer.normalizer
-        self.folds_case = normalizer is not None and normalizer.normalize_str("A") == "a"
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-
-    def encode(self, text: str | None) -> bytes:
-        raw = (text or "").encode()
-        if self.folds_case and b"<|" not in raw:  # a special token must stay as it is
-            raw = SENTENCE_END.sub(rb" \g<0>", raw.lower())
-        words = raw.split()
-        new = [w for w in set(words) if w not in self.known]
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, self.older, new = {}, self.known, list(set(words))
-        self.known.update((w, self.older[w]) for w in new if w in self.older)
-        self._learn([w for w in new if w not in self.known])
-        return b"".join(map(self.known.__getitem__, words))
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode many words in one call, with a special token between them."""
-        mark = next(iter(self.marks), None)
-        alone = [w for w in words if not mark or any(m.encode() in w for m in self.marks)]
-        for w in alone:
-            ids = self.tokenizer.encode(w.decode(), add_special_tokens=False).ids
-            self.known[w] = np.array(ids, "<u4").tobytes()
-        together = [w for w in words if w not in self.known]
-        if together:
-            text = mark.join(w.decode() for w in together)
-            found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-            ids = np.array(found, "<u4")
-            ends = [*np.flatnonzero(ids == self.marks[mark]).tolist(), len(ids)]
-            start, raw = 0, ids.tobytes()
-            for w, end in zip(together, ends, strict=True):
-                self.known[w] = raw[4 * start : 4 * end]
-                start = end + 1
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        self.any_word = Tokenizer.from_file(path)
+        self.letters = Tokenizer(self.any_word.model)
+        self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        texts = pa.array(texts, pa.large_string())
+        # A special token counts only in its own case.
+        texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        ids, sizes = picked(*self._encode_words(words.dictionary), words.indices.to_numpy())
+        bounds = np.concatenate([[0], np.cumsum(sizes)])[split.offsets.to_numpy()].tolist()
+        return [ids[a:b].tobytes() for a, b in pairwise(bounds)]
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in turn, and how many each word has."""
+        sign = pc.if_else(pc.ends_with(words, "."), ".", pc.if_else(pc.ends_with(words, ","), ",", ""))
+        sign = sign.cast(words.type)
+        stem = pc.if_else(pc.equal(sign, ""), words, pc.utf8_slice_codeunits(words, 0, -1))
+        apart = pc.match_substring_regex(stem, PLAIN_LETTERS)
+        parts = pa.concat_arrays([pc.if_else(apart, stem, words), pc.if_else(apart, sign, "").cast(words.type)])
+        parts = parts.dictionary_encode()
+        letters = pc.match_substring_regex(parts.dictionary, PLAIN_LETTERS).to_numpy(zero_copy_only=False)
+        ids, owner = [], []
+        for tokenizer, chosen in ((self.letters, letters), (self.any_word, ~letters)):
+            some = parts.dictionary.filter(pa.array(chosen)).to_pylist()
+            found = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(found.ids, "<u4"))
+            owner.append(np.flatnonzero(chosen)[np.array(found.word_ids, int)])
+        owner = np.concatenate(owner)
+        ids = np.concatenate(ids)[np.argsort(owner, kind="stable")]
+        sizes = np.bincount(owner, minlength=len(letters))
+        ids, sizes = picked(ids, sizes, parts.indices.to_numpy().reshape(2, -1).T.ravel())
+        return ids, sizes.reshape(-1, 2).sum(axis=1)
 
 
 def tokenized(docs: DataFrame, source: str, tokenizer_path: str, end: int) -> DataFrame:
@@ -94,17 +98,20 @@ def tokenized(docs: DataFrame, source: str, tokenizer_path: str, end: int) -> Da
         tokenizer, last = WordTokenizer(tokenizer_path), np.array([end], "<u4").tobytes()
         part, given = TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
-            ids = [tokenizer.encode(t) + last for t in batch["text"]]
-            before = []
-            for queue, x in zip(batch["source"], ids):
-                before.append(given[queue])
-                given[queue] += len(x) // 4
-            yield batch[["doc_id", "source"]].assign(
-                part=part, before=before, n=[len(x) // 4 for x in ids], ids=ids
-            )
+            for _, rows in batch.groupby(batch["text"].str.len().cumsum() // SLICE_CHARS):
+                ids = [x + last for x in tokenizer.encode(rows["text"].tolist())]
+                before = []
+                for queue, x in zip(rows["source"], ids):
+                    before.append(given[queue])
+                    given[queue] += len(x) // 4
+                yield rows[["doc_id", "source"]].assign(
+                    part=part, before=before, n=[len(x) // 4 for x in ids], ids=ids
+                )
 
     rows = docs.select(
-        F.col("doc_id").cast("long"), "text", F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source")
+        F.col("doc_id").cast("long"),
+        F.coalesce("text", F.lit("")).alias("text"),
+        F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source"),
     )
     return rows.mapInPandas(run, "doc_id long, source string, part int, before long, n long, ids binary")
 

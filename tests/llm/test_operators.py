@@ -16,7 +16,7 @@ from ridelens.llm.language_model import Lattice, score_documents, vocabulary
 from ridelens.llm.line_quality import judge_documents, keep_good_documents
 from ridelens.llm.main_text import LABELLED_PAGES, extract_main_text, main_text
 from ridelens.llm.near_duplicates import near_duplicates
-from ridelens.llm.packing import pack
+from ridelens.llm.packing import WordTokenizer, pack
 from ridelens.llm.personal_data import find_personal_data
 from ridelens.llm.repeated_lines import drop_repeated_lines
 from ridelens.llm.repeated_passages import drop_repeated_passages
@@ -137,6 +137,15 @@ def test_packing_round_trip(docs):
     assert [ends[i] for i in range(len(ends) - 1)] == [256] * (len(ends) - 1)
 
 
+def test_words_encoded_once_give_the_ids_of_whole_texts():
+    tokenizer = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    draw = random.Random(2)
+    signs = [*"aaBé'.,1 \n", "e\u0301", "İ", "ß", "Σ", "\u1100\u1161", "\u0958", "²", "\xa0", "<|endoftext|>"]
+    texts = ["", " \n", "it's A.. b., c."] + ["".join(draw.choices(signs, k=30)) for _ in range(3000)]
+    whole = tokenizer.any_word.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(x, "<u4").tolist() for x in tokenizer.encode(texts)] == [x.ids for x in whole]
+
+
 def test_reordered_benchmark_items_are_found(spark):
     item = " ".join(f"t{i}" for i in range(40))
     words = item.split()

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelens.functions.time import day_label, days_between, midnight, zero_interval
+from ridelens.functions.geo import great_circle_miles
+from ridelens.functions.time import day_label, days_between, midnight, month_label, zero_interval
 from ridelens.operators.joins import broadcast_if_small, materialize
 from ridelens.operators.relational import count_if, first_activity_cutoff
 from ridelens.operators.sequences import (
@@ -23,7 +24,7 @@ from ridelens.operators.sequences import (
     next_start_gap,
     overlapping_pairs,
 )
-from ridelens.plans.facts import driven_rides
+from ridelens.plans.facts import driven_rides, places, with_endpoints
 from ridelens.sources.tables import RideTables, load_tables
 
 LONG_DAY = dt.timedelta(hours=12)
@@ -468,3 +469,107 @@ def driver_rating_trend(spark: SparkSession, tables: str | RideTables) -> DataFr
         .where((F.col("n") >= 2) & (F.col("_first") < F.col("_last")))
         .select("driver_id", "n", "slope", "mean_rating")
     )
+
+
+def driver_empty_miles(spark: SparkSession, tables: str | RideTables) -> DataFrame:
+    """Per driver and request month, miles with a client and miles driven empty to the next ride.
+
+    The next ride is the driver's other ride picked up first at or after the
+    dropoff on its date. The gap to it gives its pickup time, so it is found
+    with an equality join on driver and pickup; of rides picked up at one
+    moment only the first two can be anyone's next ride.
+    """
+    t = load_tables(spark, tables)
+    requests = t.select("request", "request_id", "datetime", "source", "destination")
+    rides = driven_rides(t).join(requests, "request_id")
+    gaps = next_start_gap(rides, "driver_id", "request_id", "pickup_at", "dropoff_at")
+    same_moment = Window.partitionBy("driver_id", "pickup_at").orderBy("request_id")
+    starts = (
+        rides.withColumn("place_in_line", F.row_number().over(same_moment))
+        .where("place_in_line <= 2")
+        .withColumn("first_id", F.first("request_id").over(same_moment))
+        .select(
+            "driver_id",
+            F.col("pickup_at").alias("next_at"),
+            F.col("request_id").alias("next_id"),
+            F.col("source").alias("next_source"),
+            "place_in_line",
+            "first_id",
+        )
+    )
+    place = places(t)
+    legs = (
+        with_endpoints(rides, place, "left")
+        .join(gaps.select("request_id", "gap"), "request_id", "left")
+        .withColumn("next_at", F.col("dropoff_at") + F.col("gap"))
+        .alias("ride")
+        .join(
+            starts.alias("next"),
+            F.expr(
+                "ride.driver_id = next.driver_id AND ride.next_at = next.next_at AND next_id <> request_id"
+                " AND (place_in_line = 1 OR first_id = request_id)"
+            ),
+            "left",
+        )
+        .join(place.select(F.col("name").alias("next_source"), F.col("location").alias("next_location")), "next_source", "left")
+    )
+    paid = great_circle_miles(F.col("source_location"), F.col("destination_location"))
+    empty = great_circle_miles(F.col("destination_location"), F.col("next_location"))
+    return legs.groupBy("ride.driver_id", month_label(F.col("datetime")).alias("month")).agg(
+        F.count(F.lit(1)).alias("rides"),
+        F.coalesce(F.sum(paid), F.lit(0.0)).alias("paid_miles"),
+        F.count("next_id").alias("legs"),
+        F.coalesce(F.sum(empty), F.lit(0.0)).alias("empty_miles"),
+        count_if(F.col("next_id").isNotNull() & empty.isNull()).alias("unknown_legs"),
+    )
+
+
+def driver_peak_driving_24h(spark: SparkSession, tables: str | RideTables) -> DataFrame:
+    """Per driver, the most driving within any 24 hours, and the first moment that reaches it.
+
+    Driving in the last 24 hours rises and falls in straight lines that bend
+    only where a ride starts or ends, or did so 24 hours before. With a weight
+    w for each bend at e, it is the sum of w * (t - e) over bends up to t: two
+    running sums, taken over days first so that no window holds all rides of
+    a driver.
+    """
+    t = load_tables(spark, tables)
+    bend = lambda c, hours, w: F.struct((F.col(c) + F.lit(dt.timedelta(hours=hours))).alias("at"), F.lit(w).alias("w"))
+    bends = (
+        driven_rides(t)
+        .where("dropoff_at > pickup_at")
+        .select(
+            "driver_id",
+            F.inline(F.array(bend("pickup_at", 0, 1), bend("dropoff_at", 0, -1), bend("pickup_at", 24, -1), bend("dropoff_at", 24, 1))),
+        )
+        .groupBy("driver_id", "at")
+        .agg(F.sum("w").alias("w"))
+        .withColumn("day", F.to_date("at"))
+        .withColumn("us", F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)), F.col("at")).cast("decimal(20,0)"))
+        .withColumn("moment", F.col("w").cast("decimal(17,0)") * F.col("us"))
+    )
+    before = Window.partitionBy("driver_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = bends.groupBy("driver_id", "day").agg(F.sum("w").alias("w"), F.sum("moment").alias("moment"))
+    days = days.select(
+        "driver_id",
+        "day",
+        *[F.coalesce(F.sum(c).over(before), F.lit(0)).cast(kind).alias(f"{c}_before") for c, kind in (("w", "long"), ("moment", "decimal(38,0)"))],
+    )
+    today = Window.partitionBy("driver_id", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    running = bends.join(days, ["driver_id", "day"]).select(
+        "driver_id",
+        "at",
+        "us",
+        (
+            (F.col("w_before") + F.sum("w").over(today)).cast("decimal(17,0)") * F.col("us")
+            - F.col("moment_before")
+            - F.sum("moment").over(today)
+        ).cast("long").alias("driving"),
+    )
+    top = running.groupBy("driver_id").agg(F.max(F.struct("driving", -F.col("us"), "at")).alias("top"))
+    seconds = (F.col("top.driving").cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return top.select(
+        "driver_id",
+        F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds).alias("peak"),
+        F.col("top.at").alias("until"),
+    )

@@ -240,7 +240,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 def labelled_spans(text: str, labels: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """Runs of words with one label, without the punctuation around them."""
     words, i = [m.span() for m in WORD.finditer(text)], 0
-    for i in np.flatnonzero(labels & (np.concatenate(([0], labels[:-1])) != labels)).tolist():
+    for i in np.flatnonzero((labels > 0) & (np.concatenate(([0], labels[:-1])) != labels)).tolist():
         j = i
         while j + 1 < len(words) and labels[j + 1] == labels[i] and "\n" not in text[words[j][1] : words[j + 1][0]]:
             j += 1

@@ -191,6 +191,15 @@ def test_personal_data_patterns_and_added_spans(spark):
     assert (row[1].base, row[1].added) == ([], [])
 
 
+def test_accounts_and_contacts_are_added(spark):
+    # Made-up account, card and phone numbers; the card number has a wrong check digit.
+    text = "IBAN DE12500105170648489890 at the bank\nTel: 020 7946 0123\ncard 4556 7375 8689 9856 expires"
+    row = find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [(s.kind, text[s.start : s.end]) for s in row.added] == [
+        ("account", "DE12500105170648489890"), ("contact", "020 7946 0123"), ("account", "4556 7375 8689 9856"),
+    ]
+
+
 def test_main_text_of_pages(spark):
     for page in LABELLED_PAGES:
         assert "-" not in re.findall(r"(?:^| )([+-])(?=[A-Z])", main_text(page))

@@ -24,7 +24,8 @@ from ridelens.llm.text import read_table
 # Elements whose text is never shown, or is no text of the page.
 HIDDEN = "script|style|title|noscript|template|svg|textarea|select|iframe|object|math"
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>"  # closed in itself
+    rf"|<({HIDDEN})(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
     re.S | re.I,
 )

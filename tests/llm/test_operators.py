@@ -211,3 +211,15 @@ def test_main_text_of_pages(spark):
     rows = [(1, "u", page), (2, None, None), (3, "u", "<nav><a>Only a menu</a></nav>")]
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert [r.text for r in got] == ["Salt & bread were scarce that year. It rained.", "", ""]
+
+
+@pytest.mark.parametrize(
+    "tag",
+    [
+        '<svg-icon name="x"></svg-icon>', "<title-bar></title-bar>", "<select-menu>", '<svg class="a>b" />', "<math/>",
+        "<svg><path/></svg>", "<svg >hidden</svg>",
+    ],
+)
+def test_text_after_icons_and_custom_elements_stays(tag):
+    page = f"<article><p>The river rose in the night.</p>{tag}<p>By morning the lower road was gone.</p></article>"
+    assert main_text(page) == "The river rose in the night. By morning the lower road was gone."

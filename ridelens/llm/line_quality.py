@@ -3,11 +3,10 @@
 A line that stands in many different documents of one host is part of the
 site, not of the text. Such lines are removed, and a document that loses most
 of its words with them is rejected. Copies of one document must not make its
-own lines look common, so for every line the documents are also counted by
-their company: the smallest other line hash in the document. Copies share it,
-unrelated documents don't, and a line is common only if most of its documents
-differ in company. Documents that are mostly the same lines count as copies of
-each other and are left for de-duplication.
+own lines look common. So equal texts count once, and a text counts only if it
+has lines of its own: lines that neither begin nor end like a frequent line of
+the host, as a line with a changed word still does. Near copies have hardly any
+and are left for de-duplication; a page that is mostly menu still has its few.
 """
 
 from __future__ import annotations
@@ -21,6 +20,8 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MAX_LINE_DOCS = 20
 MIN_LEFT_PERCENT = 50
+MIN_OWN_PERCENT = 10  # words in lines of its own that make a text more than a copy
+END_WORDS = 5  # words that tell how a line begins or ends
 WINDOW = 3
 
 
@@ -93,29 +94,48 @@ def normalised(line: Column) -> Column:
 
 def common_lines(docs: DataFrame, host: str, max_docs: int) -> DataFrame:
     """``(doc_id, text_hash, line, n_words)`` for every line of a document that its host repeats too often."""
-    line = lambda x: F.struct(F.xxhash64(normalised(x)).alias("line"), F.size(words(x)).alias("n"))
+    ends = lambda w: F.struct(
+        F.size(w).alias("n"),
+        F.xxhash64(F.slice(w, 1, END_WORDS)).alias("head"),
+        F.xxhash64(F.slice(w, F.greatest(F.size(w) - END_WORDS + 1, F.lit(1)), END_WORDS)).alias("tail"),
+    )
+    line = lambda x: let(normalised(x), lambda t: F.struct(F.xxhash64(t).alias("line"), let(words(t), ends).alias("w")))
     hashed = docs.where("text IS NOT NULL").select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), F.col(host).alias("host"),
+        "doc_id", F.xxhash64("text").alias("text_hash"), F.xxhash64(host).alias("host"),
         F.transform(lines_with_words(F.col("text")), line).alias("lines"),
     )
-    first = F.array_min("lines.line")
+    total = F.aggregate("lines.w.n", F.lit(0), lambda a, n: a + n)
     rows = (
-        hashed.withColumn("first", first)
-        .withColumn("second", F.array_min(F.array_remove("lines.line", F.col("first"))))
-        .select("doc_id", "text_hash", "host", "first", "second", F.inline("lines"))
+        hashed.select("doc_id", "text_hash", "host", total.alias("text_words"), F.inline("lines"))
         .groupBy("doc_id", "text_hash", "host", "line")
         .agg(
-            F.sum("n").alias("n_words"),
-            F.min(F.when(F.col("line") == F.col("first"), F.col("second")).otherwise(F.col("first"))).alias("company"),
+            F.sum("w.n").alias("n_words"), F.min("text_words").alias("text_words"),
+            F.min("w.head").alias("head"), F.min("w.tail").alias("tail"),
         )
     )
     rows = stored(rows, "host_lines")
-    counts = rows.groupBy("host", "line").agg(
-        F.count("*").alias("docs"), F.count_distinct("company").alias("companies")
+    often = rows.groupBy("host", "line").agg(
+        F.count_distinct("text_hash").alias("texts"), F.min("head").alias("head"), F.min("tail").alias("tail")
+    )
+    often = stored(often.where(F.col("texts") > max_docs), "frequent_lines")
+    found = stored(
+        rows.join(often.select("host", "line"), ["host", "line"]).select("doc_id", "text_hash", "host", "line", "n_words"),
+        "frequent_line_places",
+    )
+    places = found.select("host", "text_hash", "line").distinct()
+    own = (
+        rows.drop("doc_id").dropDuplicates(["host", "text_hash", "line"])
+        .join(places.select("host", "text_hash"), ["host", "text_hash"], "left_semi")
+        .join(often.select("host", "head"), ["host", "head"], "left_anti")
+        .join(often.select("host", "tail"), ["host", "tail"], "left_anti")
+        .groupBy("host", "text_hash")
+        # Copies share their smallest own line, if they have one.
+        .agg(F.sum("n_words").alias("own"), F.min("text_words").alias("text_words"), F.min("head").alias("mark"))
+        .where(100 * F.col("own") >= MIN_OWN_PERCENT * F.col("text_words"))
     )
-    often = counts.where((F.col("companies") > max_docs) & (2 * F.col("companies") > F.col("docs")))
-    same = F.col("l.host").eqNullSafe(F.col("o.host")) & (F.col("l.line") == F.col("o.line"))
-    return rows.alias("l").join(often.alias("o"), same).select("l.doc_id", "l.text_hash", "l.line", "l.n_words")
+    common = places.join(own, ["host", "text_hash"]).groupBy("host", "line").agg(F.count_distinct("mark").alias("n"))
+    common = common.where(F.col("n") > max_docs).select("host", "line")
+    return found.join(common, ["host", "line"]).select("doc_id", "text_hash", "line", "n_words")
 
 
 def judge_documents(docs: DataFrame, host: str = "source", max_docs: int = MAX_LINE_DOCS) -> DataFrame:

@@ -109,6 +109,23 @@ def test_quality_rejects_site_text_but_not_copies(spark):
     assert judge_documents(df.limit(0)).count() == 0
 
 
+def test_site_lines_are_found_beside_copies_and_on_pages_of_mostly_menu(spark):
+    draw = random.Random(3)
+    text = lambda n: " ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(n))
+    menu, banner = "\n".join(text(10) for _ in range(30)), text(100)
+    rows = [(i, "\n".join([menu, *(text(10) for _ in range(5))]), "menu") for i in range(60)]
+    pages = ["\n".join([banner, *(text(10) for _ in range(5))]) for _ in range(60)]
+    rows += [(100 + i, page, "copies") for i, page in enumerate(pages + pages[:1] * 80)]
+    article = [text(20) for _ in range(8)]
+    for i in range(80):  # near copies with two changed words
+        changed = [line.split() for line in article]
+        for _ in range(2):
+            draw.choice(changed)[draw.randrange(20)] = text(1)
+        rows.append((300 + i, "\n".join(map(" ".join, changed)), "article"))
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.doc_id for r in judge_documents(df).where("kept").collect()} == set(range(300, 380))
+
+
 def test_shards_are_contiguous_even_and_gapless(docs):
     rows = sorted(contiguous_shards(docs, 4).collect(), key=lambda r: (r.shard, r.slot))
     assert [r.doc_id for r in rows] == [None, *texts()]

@@ -13,6 +13,9 @@ document against every shard of it is quadratic. So the reference is dealt out:
 3. Each shard becomes an automaton, which reads the shard's spans and names the
    first document of every window. A document drops the words of all windows
    that an earlier document has.
+
+A frequent phrase can be the anchor of more spans than an automaton may hold.
+Such spans are cut into their windows instead, which are compared by hash.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ from ridelens.operators.joins import broadcast_if_small
 
 WINDOW = 13
 SEED = 5
-SHARD_SPANS = 8_000  # spans in one automaton, about 50 MB
+SHARD_SPANS = 8_000  # spans in one automaton on average, and of one anchor at most; about 50 MB
 MAX_BROADCAST_IDS = 2_000_000
 
 
@@ -143,6 +146,25 @@ def _spans(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInPandas(run, "anchor long, span long, words binary, doc_id long, copy long, start int")
 
 
+def by_anchor_size(reference: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The spans whose anchor has few enough for one automaton, and the others."""
+    large = reference.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > SHARD_SPANS).select("anchor")
+    large = F.broadcast(stored(large, "frequent_anchors"))  # at most one per SHARD_SPANS spans
+    return reference.join(large, "anchor", "left_anti"), reference.join(large, "anchor", "left_semi")
+
+
+def first_documents_by_hash(spans: DataFrame, size: int) -> DataFrame:
+    """``(anchor, span, first)``: for each window of a span, in turn, the first document that has it."""
+    window = lambda i: F.xxhash64(F.substring("words", 4 * i + 1, F.lit(4 * size)))
+    last = (F.length("words") / 4 - size).cast("int")
+    windows = spans.select(
+        "anchor", "span", "doc_id", F.posexplode(F.transform(F.sequence(F.lit(0), last), window)).alias("i", "window")
+    )
+    first = windows.groupBy("anchor", "window").agg(F.min("doc_id").alias("first"))
+    found = windows.drop("doc_id").join(first, ["anchor", "window"]).groupBy("anchor", "span")
+    return found.agg(F.array_sort(F.collect_list(F.struct("i", "first")))["first"].alias("first"))
+
+
 def repeated_windows(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     """``(doc_id, copy, starts)``: the windows of ``docs`` that also start in a document with a smaller id.
 
@@ -159,6 +181,7 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW) -> DataFrame:
 
     reference = spans.groupBy("anchor", "span").agg(F.min("doc_id").alias("doc_id"), F.first("words").alias("words"))
     reference = stored(reference, "reference_spans")
+    few, many = by_anchor_size(reference)
     shards = reference.count() // SHARD_SPANS + 1
 
     def read(shard: pd.DataFrame) -> pd.DataFrame:
@@ -170,9 +193,10 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW) -> DataFrame:
         first = [automaton.first_documents(t, size) for t in texts]
         return shard[["anchor", "span"]].assign(first=first)
 
-    firsts = reference.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards))).applyInPandas(
+    firsts = few.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards))).applyInPandas(
         read, "anchor long, span long, first array<long>"
     )
+    firsts = firsts.unionByName(first_documents_by_hash(many, size))
     earlier = F.filter(
         F.transform("first", lambda d, i: F.when(d < F.col("doc_id"), F.col("start") + i)), lambda x: x.isNotNull()
     )

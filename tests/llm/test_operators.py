@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from ridelens.llm import repeated_passages
 from ridelens.llm.decontamination import benchmark_matches
 from ridelens.llm.language_model import Lattice, score_documents, vocabulary
 from ridelens.llm.line_quality import judge_documents, keep_good_documents
@@ -75,7 +76,9 @@ def test_near_duplicates_match_all_pairs(docs):
     assert got == {i: (len(sets[i]), root[i], root[i] == i) for i in sets}
 
 
-def test_passages_match_a_scan_in_id_order(docs):
+@pytest.mark.parametrize("spans", [repeated_passages.SHARD_SPANS, 2])
+def test_passages_match_a_scan_in_id_order(docs, monkeypatch, spans):
+    monkeypatch.setattr(repeated_passages, "SHARD_SPANS", spans)
     seen, want = {}, {}
     for i, t in texts().items():
         w = t.split()
@@ -86,6 +89,14 @@ def test_passages_match_a_scan_in_id_order(docs):
     assert got == want
 
 
+def test_no_automaton_gets_all_spans_of_a_frequent_anchor(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SHARD_SPANS", 10)
+    reference = spark.createDataFrame([(7, i) for i in range(11)] + [(8, i) for i in range(10)], "anchor long, span long")
+    few, many = repeated_passages.by_anchor_size(reference)
+    assert ({r.anchor for r in few.collect()}, {r.anchor for r in many.collect()}) == ({8}, {7})
+    assert few.count() + many.count() == 21
+
+
 def test_repeated_line_runs_keep_their_first_copy(spark):
     run = "\n".join(f"line {i} " + "word " * 20 for i in range(4))
     rows = [(1, f"start\n{run}\nend"), (2, f"other\n{run}"), (3, run), (4, "short line\nonce"), (5, "short line"), (6, None)]

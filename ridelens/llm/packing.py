@@ -9,6 +9,10 @@ The round-robin is a formula: after t windows of w tokens, the queues up to q
 have given floor(t * w * P / T) tokens, where P is their total and T that of
 all. So each document finds its own windows from its place in its queue, and no
 task has to replay the windows before.
+
+Sources too small for every window share a queue. There each source's documents
+are spread evenly from end to end, so that all come up in proportion over
+successive windows.
 """
 
 from __future__ import annotations
@@ -33,6 +37,7 @@ END = 2
 SLICE_CHARS = 1 << 24  # text that a task encodes at a time
 PLAIN_LETTERS = "^[a-zß-öø-ÿ]+$"  # no vocabulary's folding changes them
 SMALLEST_SHARE = 2  # tokens a window must take from a queue for it to stand alone
+BIN_TOKENS = 1 << 22  # tokens of the shared queue that one task puts in order
 
 
 def picked(ids: np.ndarray, sizes: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -146,6 +151,28 @@ class Schedule:
             t += 1
 
 
+def spread(documents: DataFrame, total: int) -> DataFrame:
+    """``(part, source, before, first)``: places in a queue of ``total`` tokens that many sources share.
+
+    ``documents (part, source, before, n, at, size)`` has each document's place
+    ``at`` among the ``size`` tokens of its source. Its share of the way through
+    the source is its share of the way through the queue, from a starting point
+    drawn for the source, so that sources of one document don't all come first.
+    """
+    start = F.pmod(F.xxhash64("source"), F.lit(1 << 30)) / (1 << 30)
+    turns = documents.withColumn("turn", F.pmod(F.col("at") / F.col("size") + start, F.lit(1.0)))
+    turns = stored(turns.withColumn("bin", F.floor(F.col("turn") * (total // BIN_TOKENS + 1))), "packing_turns")
+    past = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    bins = turns.groupBy("bin").agg(F.sum("n").alias("n"))
+    bins = bins.select("bin", F.coalesce(F.sum("n").over(past(Window.orderBy("bin"))), F.lit(0)).alias("first"))
+    inside = past(Window.partitionBy("bin").orderBy("turn", "source", "part", "before"))
+    return (
+        turns.withColumn("inside", F.coalesce(F.sum("n").over(inside), F.lit(0)))
+        .join(F.broadcast(bins), "bin")
+        .select("part", "source", "before", (F.col("first") + F.col("inside")).alias("first"))
+    )
+
+
 def pack(
     docs: DataFrame, tokenizer_path: str, window: int = WINDOW, source: str = "source", end: int = END
 ) -> DataFrame:
@@ -156,7 +183,7 @@ def pack(
     ``doc_tokens``, ``sequence_id`` and ``offset`` there. Every id lies in one
     piece. A NULL or empty text is the end id alone, a missing source is a
     source of its own, and repeated rows are packed each. Sources too small to
-    reach every window share one queue.
+    reach every window share one queue, in which each is spread evenly.
     """
     tokens = stored(tokenized(docs, source, tokenizer_path, end), "packing_tokens")
     parts = stored(tokens.groupBy("part", "source").agg(F.sum("n").alias("n")), "packing_parts")
@@ -175,10 +202,12 @@ def pack(
         sizes[-1:] = [sizes[-1] + rest] if sizes else []
     number = F.create_map(*[F.lit(x) for i, q in enumerate(names) if q is not None for x in (q, i)])
     queue = F.coalesce(F.try_element_at(number, "source"), F.lit(len(names) - 1)) if queues else F.lit(0)
-    earlier = Window.partitionBy("queue").orderBy("source", "part").rowsBetween(Window.unboundedPreceding, -1)
+    own = Window.partitionBy("source")
+    earlier = own.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stored(
-        parts.withColumn("queue", queue).select(
-            "part", "source", "queue", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")
+        parts.select(
+            "part", "source", queue.alias("queue"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"),
+            F.sum("n").over(own).alias("size"),
         ),
         "packing_offsets",
     )
@@ -193,9 +222,14 @@ def pack(
                     rows.append((doc, start, length, ids[4 * start : 4 * (start + length)], n, t, offset))
             yield pd.DataFrame(rows, columns=columns)
 
-    placed = tokens.join(offsets, ["part", "source"]).select(
-        "doc_id", "queue", (F.col("offset") + F.col("before")).alias("first"), "n", "ids"
-    )
+    at = F.col("offset") + F.col("before")
+    alone = offsets.where(F.col("queue") < len(names) - 1) if rest else offsets
+    placed = tokens.join(alone, ["part", "source"]).select("doc_id", "queue", at.alias("first"), "n", "ids")
+    if rest:  # the last queue has several sources
+        several = tokens.drop("ids").join(offsets.where(F.col("queue") == len(names) - 1), ["part", "source"])
+        places = spread(several.select("part", "source", "before", "n", at.alias("at"), "size"), sizes[-1])
+        shared = tokens.join(places, ["part", "source", "before"])
+        placed = placed.union(shared.select("doc_id", F.lit(len(names) - 1).alias("queue"), "first", "n", "ids"))
     return placed.mapInPandas(
         cut, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     )

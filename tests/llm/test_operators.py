@@ -11,7 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ridelens.llm import repeated_passages
+from ridelens.llm import packing, repeated_passages
 from ridelens.llm.decontamination import benchmark_matches
 from ridelens.llm.language_model import Lattice, score_documents, vocabulary
 from ridelens.llm.line_quality import judge_documents, keep_good_documents
@@ -165,6 +165,26 @@ def test_packing_round_trip(docs):
     assert [ends[i] for i in range(len(ends) - 1)] == [256] * (len(ends) - 1)
 
 
+@pytest.mark.parametrize("large", [0, 1, 400])
+def test_small_sources_come_up_in_proportion(spark, monkeypatch, large):
+    monkeypatch.setattr(packing, "BIN_TOKENS", 1000)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    small = 2 if large == 400 else 60  # two small sources are too little for a queue
+    rows = [(i, "a b c d e f g h i", f"s{i % small}") for i in range(10 * small)]
+    rows += [(1000 + i, "a b c d e f g h i " * 10, "large") for i in range(large)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    pieces = sorted(pack(df, path, window=64 if small == 60 else 32).collect(), key=lambda p: (p.sequence_id, p.offset))
+    ends, whole, half = Counter(), Counter(), Counter()
+    for p in pieces:
+        assert p.offset == ends[p.sequence_id]
+        ends[p.sequence_id] += p.length
+        whole[p.doc_id] += p.length
+        half[p.doc_id % small if p.doc_id < 1000 else "large"] += p.length * (2 * p.sequence_id < pieces[-1].sequence_id)
+    assert whole == {p.doc_id: p.doc_tokens for p in pieces} and len(whole) == len(rows)
+    tokens = 10 * whole[0]
+    assert all(0.3 * tokens <= half[i] <= 0.7 * tokens for i in range(small))
+
+
 def test_words_encoded_once_give_the_ids_of_whole_texts():
     tokenizer = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     draw = random.Random(2)

@@ -12,13 +12,15 @@ from __future__ import annotations
 import heapq
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm.text import read_table, shingle_hashes, words_of
+from ridelens.llm.text import read_table, shingle_hashes, stored, words_of
 
 MIN_MATCH = 5
 MIN_PERCENT = 50
@@ -105,28 +107,41 @@ def benchmark_matches(
     array of ``item_id``, ``covered`` and ``words``, empty if clean) and
     ``contaminated``. Words are compared with A-Z lower-cased. NULL texts and
     items under ``min_match`` words match nothing. Items go to the executors
-    in blocks of bounded size, so a large benchmark takes more passes over the
-    documents, not more memory.
+    in blocks of bounded size, one after another, so a large benchmark takes more
+    passes over the documents, not more memory.
     """
-    schema = "doc_id long, items array<struct<item_id: long, covered: long, words: long>>"
+    schema = "{} long, items array<struct<item_id: long, covered: long, words: long>>"
 
-    def search(items: TestItems):
+    def search(rows: DataFrame, key: str, shared: Broadcast) -> DataFrame:
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 found = [
                     [x for x in shared.value.covered(t) if 100 * x[1] >= min_percent * x[2]] for t in batch["text"]
                 ]
-                yield pd.DataFrame({"doc_id": batch["doc_id"], "items": found})
-
-        shared = docs.sparkSession.sparkContext.broadcast(items)
-        return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, schema)
-
-    passes = [search(items) for items in _blocks(benchmark, min_match, block_words)]
-    found = passes[0]
-    if len(passes) > 1:
-        for more in passes[1:]:
-            found = found.union(more)
-        found = found.groupBy("doc_id").agg(F.flatten(F.collect_list("items")).alias("items"))
+                yield pd.DataFrame({key: batch[key], "items": found})
+
+        return rows.select(key, "text").mapInPandas(run, schema.format(key))
+
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    share = docs.sparkSession.sparkContext.broadcast
+    blocks = _blocks(benchmark, min_match, block_words)
+    block, following = next(blocks), next(blocks, None)
+    if following is None:
+        found = search(docs, "doc_id", share(block))
+    else:
+        # Documents may share an id or have none, so each row gets a number that all passes see.
+        docs = stored(docs.withColumn("row", F.monotonically_increasing_id()), "benchmark_documents")
+        passes = []
+        while block is not None:
+            shared = share(block)
+            matches = search(docs, "row", shared).where(F.size("items") > 0)
+            passes.append(stored(matches.withColumn("pass", F.lit(len(passes))), "benchmark_pass"))
+            shared.destroy()
+            block, following = following, next(blocks, None)
+        in_turn = F.array_sort(F.collect_list(F.struct("pass", "items")))["items"]
+        matches = reduce(DataFrame.union, passes).groupBy("row").agg(F.flatten(in_turn).alias("items"))
+        found = docs.select("row", "doc_id").join(matches, "row", "left")
+        found = found.select("doc_id", F.coalesce("items", F.array().cast(matches.schema["items"].dataType)).alias("items"))
     return found.withColumn("contaminated", F.size("items") > 0)
 
 

@@ -205,6 +205,18 @@ def test_reordered_benchmark_items_are_found(spark):
     assert {r.doc_id for r in found.where("contaminated").collect()} == {1, 2}
 
 
+def test_a_large_benchmark_gives_one_row_per_document_row(spark):
+    items = [" ".join(f"{k}{i}" for i in range(20)) for k in "abc"]
+    rows = [(1, items[0]), (1, "clean"), (None, items[1]), (None, "clean"), (2, " ".join(items)), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = lambda words: sorted(
+        (str(r.doc_id), [x.item_id for x in r["items"]], r.contaminated)
+        for r in benchmark_matches(docs, benchmark, block_words=words).collect()
+    )
+    assert found(25) == found(1000) and len(found(25)) == len(rows)
+
+
 def test_lattice_sums_all_cuts(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     pieces, logs = vocabulary(path)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ridelens.llm.near_duplicates import connected_components
 from ridelens.llm.text import mix, read_table, shingle_set, stored
-from ridelens.operators.joins import materialize
+from ridelens.operators.joins import broadcast_if_small, materialize
 
 SHINGLE_WORDS = 4
 MIN_PERCENT = 85
@@ -35,6 +35,7 @@ ORDERS = 3
 CELLS = 1 << 16  # frequencies are counted by hash cell, so that their table has a fixed size
 SKETCH = 16  # 64-bit words in a set's sketch
 BLOCK_ROWS = 1000  # documents of one shingle that meet in a block
+BROADCAST_KEYS = 1_000_000  # keys sent to every executor to pick rows; more are joined by a shuffle
 DIRECT_PAIRS = 1000  # pairs per document that are worth comparing without another round
 
 
@@ -67,7 +68,7 @@ def prefixes(shingles: np.ndarray, frequencies: np.ndarray, min_percent: int, or
     for order in range(1, orders):
         # Mixing is one to one, so the smallest mixed values name the first shingles.
         mixed = mix(shingles + np.uint64(order))
-        found.append(np.sort(np.partition(mixed, length - 1)[:length]))
+        found.append(np.partition(mixed, length - 1)[:length])
     return found
 
 
@@ -91,14 +92,14 @@ def _described(docs: DataFrame, size: int, min_percent: int, orders: int) -> Dat
                 shingles = shingle_set(text, size)
                 if len(shingles):
                     first, *others = prefixes(shingles, frequencies, min_percent, orders)
-                    others = [x.view(np.int64) for x in others]
+                    others = [(x >> np.uint64(32)).astype(np.uint32).view(np.int32) for x in others]
                     key = xxhash.xxh3_128_digest(shingles.tobytes())
                     rows.append((doc_id, len(shingles), key, first.view(np.int64), others, sketch(shingles)))
                 else:
                     rows.append((doc_id, 0, None, None, None, None))
             yield pd.DataFrame(rows, columns=["doc_id", "size", "key", "prefix", "others", "sketch"])
 
-    schema = "doc_id long, size long, key binary, prefix array<long>, others array<array<long>>, sketch array<long>"
+    schema = "doc_id long, size long, key binary, prefix array<long>, others array<array<int>>, sketch array<long>"
     return stored(docs.mapInPandas(run, schema), "similar_sets_described")
 
 
@@ -119,15 +120,21 @@ def _paired(pairs: DataFrame, facts: DataFrame, *names: str) -> DataFrame:
     return pairs
 
 
+def _picked(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` whose value in the column of ``keys`` is among these."""
+    return rows.join(broadcast_if_small(keys.distinct(), BROADCAST_KEYS), keys.columns, "left_semi")
+
+
 def _links(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, min_percent: int, orders: int) -> DataFrame:
     """Those of ``pairs (a, b)`` that pass every filter and whose full sets are similar enough."""
     share = F.lit(True)
     for order in range(orders - 1):
         share &= F.arrays_overlap(F.col("others")[order], F.col("others2")[order])
-    passed = _paired(pairs.distinct(), classes, "size", "sketch", "others").where(_close(min_percent) & share)
-    passed = materialize(passed.select("a", "b"))
-    wanted = passed.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    rows = docs.join(classes.join(wanted, "key").select("doc_id").distinct(), "doc_id", "left_semi")
+    pairs = materialize(pairs.distinct())
+    facts = materialize(_picked(classes.drop("prefix"), pairs.select(F.explode(F.array("a", "b")).alias("key"))))
+    passed = _paired(pairs, facts, "doc_id", "size", "sketch", "others").where(_close(min_percent) & share)
+    passed = materialize(passed.select("a", "b", "doc_id", "doc_id2"))
+    rows = _picked(docs, passed.select(F.explode(F.array("doc_id", "doc_id2")).alias("doc_id")))
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -139,7 +146,8 @@ def _links(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, min
     full = stored(full.dropDuplicates(["key"]), "similar_sets_full")
     common = F.size(F.array_intersect("shingles", "shingles2"))
     union = F.size("shingles") + F.size("shingles2") - common
-    return materialize(_paired(passed, full, "shingles").where(100 * common >= min_percent * union).select("a", "b"))
+    pairs = passed.select("a", "b")
+    return materialize(_paired(pairs, full, "shingles").where(100 * common >= min_percent * union).select("a", "b"))
 
 
 def _pairs_apart(entries: DataFrame, classes: DataFrame, min_percent: int) -> DataFrame:

@@ -15,6 +15,7 @@ blocks, and most of these are told apart by small sketches of their sets.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.llm.near_duplicates import connected_components
-from ridelens.llm.text import mix, read_table, shingle_set, stored
+from ridelens.llm.text import mix, read_table, shingle_hashes, shingle_set, stored, word_hashes, words_of
 from ridelens.operators.joins import broadcast_if_small, materialize
 
 SHINGLE_WORDS = 4
@@ -49,7 +50,7 @@ def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(CELLS, np.int64)
         for batch in batches:
-            found = [_cell(shingle_set(text.as_py(), size)) for text in batch.column("text")]
+            found = [_cell(shingle_hashes(word_hashes(words_of(t.as_py())), size)) for t in batch.column("text")]
             counts += np.bincount(np.concatenate([*found, np.empty(0, np.int64)]), minlength=CELLS)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_pydict({"cell": used, "n": counts[used]})
@@ -72,6 +73,11 @@ def prefixes(shingles: np.ndarray, frequencies: np.ndarray, min_percent: int, or
     return found
 
 
+def set_key(shingles: np.ndarray) -> int:
+    """A signed 64-bit hash that stands for the whole set."""
+    return int(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).view(np.int64))
+
+
 def sketch(shingles: np.ndarray) -> np.ndarray:
     """One bit per hash cell, telling whether the set has an odd number of shingles there.
 
@@ -90,33 +96,36 @@ def _described(docs: DataFrame, size: int, min_percent: int, orders: int) -> Dat
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 shingles = shingle_set(text, size)
+                marks = (None, None, None)
                 if len(shingles):
                     first, *others = prefixes(shingles, frequencies, min_percent, orders)
                     others = [(x >> np.uint64(32)).astype(np.uint32).view(np.int32) for x in others]
-                    key = xxhash.xxh3_128_digest(shingles.tobytes())
-                    rows.append((doc_id, len(shingles), key, first.view(np.int64), others, sketch(shingles)))
-                else:
-                    rows.append((doc_id, 0, None, None, None, None))
+                    marks = (first.view(np.int64), others, sketch(shingles))
+                rows.append((doc_id, len(shingles), set_key(shingles), *marks))
             yield pd.DataFrame(rows, columns=["doc_id", "size", "key", "prefix", "others", "sketch"])
 
-    schema = "doc_id long, size long, key binary, prefix array<long>, others array<array<int>>, sketch array<long>"
+    schema = "doc_id long, size long, key long, prefix array<long>, others array<array<int>>, sketch array<long>"
     return stored(docs.mapInPandas(run, schema), "similar_sets_described")
 
 
+def _sizes_fit(size: Column, size2: Column, min_percent: int) -> Column:
+    """Whether sets of these sizes can be similar."""
+    return 100 * F.least(size, size2) >= min_percent * F.greatest(size, size2)
+
+
 def _close(min_percent: int) -> Column:
-    """Whether sets of sizes ``size`` and ``size2`` can be similar, judged by sizes and sketches."""
-    smaller, larger = F.least("size", "size2"), F.greatest("size", "size2")
+    """Whether two sets can be similar, judged by their sizes and sketches."""
     apart = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch2")[i])) for i in range(SKETCH)), F.lit(0))
-    return (100 * smaller >= min_percent * larger) & (
+    return _sizes_fit(F.col("size"), F.col("size2"), min_percent) & (
         (100 + min_percent) * apart <= (100 - min_percent) * (F.col("size") + F.col("size2"))
     )
 
 
-def _paired(pairs: DataFrame, facts: DataFrame, *names: str) -> DataFrame:
-    """``pairs (a, b)`` with the named facts of both sides, those of ``b`` marked by a 2."""
-    for key, mark in (("a", ""), ("b", "2")):
-        side = facts.select(F.col("key").alias(key), *[F.col(name).alias(name + mark) for name in names])
-        pairs = pairs.join(side, key)
+def _paired(pairs: DataFrame, facts: DataFrame, key: str, *names: str) -> DataFrame:
+    """``pairs`` with the named facts of both sides: ``key`` finds the first side's, ``key`` and 2 the second's."""
+    for mark in ("2", ""):
+        side = facts.select(F.col(key).alias(key + mark), *[F.col(name).alias(name + mark) for name in names])
+        pairs = pairs.join(side, key + mark)
     return pairs
 
 
@@ -130,24 +139,31 @@ def _links(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, min
     share = F.lit(True)
     for order in range(orders - 1):
         share &= F.arrays_overlap(F.col("others")[order], F.col("others2")[order])
-    pairs = materialize(pairs.distinct())
-    facts = materialize(_picked(classes.drop("prefix"), pairs.select(F.explode(F.array("a", "b")).alias("key"))))
-    passed = _paired(pairs, facts, "doc_id", "size", "sketch", "others").where(_close(min_percent) & share)
-    passed = materialize(passed.select("a", "b", "doc_id", "doc_id2"))
-    rows = _picked(docs, passed.select(F.explode(F.array("doc_id", "doc_id2")).alias("doc_id")))
+    pairs = materialize(pairs.select(F.col("a").alias("key"), F.col("b").alias("key2")).distinct())
+    facts = materialize(_picked(classes.drop("prefix"), pairs.select(F.explode(F.array("key", "key2")).alias("key"))))
+    passed = _paired(pairs, facts, "key", "doc_id", "size", "sketch", "others").where(_close(min_percent) & share)
+    passed = materialize(passed.select("key", "key2", "doc_id", "doc_id2"))
+    texts = _picked(docs, passed.select(F.explode(F.array("doc_id", "doc_id2")).alias("doc_id")))
+    texts = stored(texts.distinct(), "similar_sets_texts")
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        @functools.lru_cache(maxsize=4)  # the pairs of one document come together
+        def shingles(text: str) -> tuple[int, np.ndarray]:
+            found = shingle_set(text, size)
+            return set_key(found), found
 
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [shingle_set(text, size) for text in batch["text"]]
-            keys = [xxhash.xxh3_128_digest(x.tobytes()) for x in found]
-            yield pd.DataFrame({"key": keys, "shingles": [x.view(np.int64) for x in found]})
+            similar = []
+            for a, b, text, text2 in zip(batch["key"], batch["key2"], batch["text"], batch["text2"]):
+                (key, first), (key2, second) = shingles(text), shingles(text2)
+                common = len(np.intersect1d(first, second, assume_unique=True))
+                union = len(first) + len(second) - common
+                # Another text of the same doc_id doesn't count.
+                similar.append((a, b) == (key, key2) and 100 * common >= min_percent * union)
+            yield pd.DataFrame({"a": batch["key"], "b": batch["key2"]})[similar]
 
-    full = rows.select("text").distinct().mapInPandas(sets, "key binary, shingles array<long>")
-    full = stored(full.dropDuplicates(["key"]), "similar_sets_full")
-    common = F.size(F.array_intersect("shingles", "shingles2"))
-    union = F.size("shingles") + F.size("shingles2") - common
-    pairs = passed.select("a", "b")
-    return materialize(_paired(pairs, full, "shingles").where(100 * common >= min_percent * union).select("a", "b"))
+    texts = _paired(passed, texts, "doc_id", "text").select("key", "key2", "text", "text2")
+    return materialize(texts.mapInPandas(compare, "a long, b long"))
 
 
 def _pairs_apart(entries: DataFrame, classes: DataFrame, min_percent: int) -> DataFrame:
@@ -158,7 +174,7 @@ def _pairs_apart(entries: DataFrame, classes: DataFrame, min_percent: int) -> Da
     """
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
     dealt = (
-        entries.join(classes.select("key", "size", "sketch"), "key")
+        entries.join(classes.select("key", "sketch"), "key")
         .withColumn("own", F.pmod(F.xxhash64("key"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     )
@@ -194,7 +210,7 @@ def similar_documents(
         ),
         "similar_sets_classes",
     )
-    entries = classes.select("key", F.explode("prefix").alias("token"))
+    entries = classes.select("key", "size", F.explode("prefix").alias("token"))
     shared = entries.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
     entries = stored(entries.join(shared, "token"), "similar_sets_entries")
     company = entries.groupBy("key").agg(F.sum("n").alias("company"))
@@ -202,16 +218,18 @@ def similar_documents(
     components = materialize(classes.select("key", F.col("key").alias("component")))
     documents, links, growing = classes.count(), None, True
     while True:
-        placed = entries.select("token", "key", "company").join(components, "key")
+        placed = entries.select("token", "key", "size", "company").join(components, "key")
         apart = placed.groupBy("token").agg(
-            F.max_by(F.struct("key", "component"), F.struct("company", "key")).alias("centre"),
+            F.max_by(F.struct("key", "size", "component"), F.struct("company", "key")).alias("centre"),
             F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
         )
         entries = materialize(placed.join(apart.where("low < high").drop("low", "high"), "token"))
         pairs = (entries.agg(F.sum("n")).first()[0] or 0) / 2
         if links is not None and (not growing or pairs <= DIRECT_PAIRS * documents):
             break
-        met = entries.where("component <> centre.component").select(F.col("centre.key").alias("a"), F.col("key").alias("b"))
+        fit = _sizes_fit(F.col("size"), F.col("centre.size"), min_percent)
+        met = entries.where(fit & (F.col("component") != F.col("centre.component")))
+        met = met.select(F.col("centre.key").alias("a"), F.col("key").alias("b"))
         found = _links(docs, classes, met, shingle_words, min_percent, orders)
         entries, growing = entries.where("key <> centre.key"), not found.isEmpty()
         links = found if links is None else links.union(found)

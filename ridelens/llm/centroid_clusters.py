@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.llm.text import read_table, stored
-from ridelens.llm.vectors import cell_sums, digest_text, matrix, means, whole_vectors
+from ridelens.llm.vectors import cell_sums, digest_text, matrix, means, no_vectors, whole_vectors
 
 DIMENSIONS = 64
 SCALE = 256
@@ -68,11 +68,11 @@ def cluster_vectors(
     vectors = whole_vectors(df.select("vec_id", column), column, dimensions, scale)
     order = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
     first = vectors.orderBy(order.asc_nulls_last(), "vector").limit(clusters).select("vector").collect()
-    centroids = np.array([r.vector for r in first], np.int64).reshape(-1, dimensions)
-    if not len(centroids):
-        none = "cluster int, distance long, cluster_inertia long, inertia long, centroid_sha256 string"
-        empty = df.sparkSession.createDataFrame([], none)
-        return vectors.select("vec_id").join(empty, F.lit(False))
+    if not first:
+        return no_vectors(
+            vectors, cluster="int", distance="long", cluster_inertia="long", inertia="long", centroid_sha256="string"
+        )
+    centroids = np.array([r.vector for r in first], np.int64)
     for _ in range(rounds):
         now = centroids
         counts, sums = cell_sums(

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.llm.text import read_table, stored
-from ridelens.llm.vectors import cell_sums, digest_text, matrix, means, whole_vectors
+from ridelens.llm.vectors import cell_sums, digest_text, matrix, means, no_vectors, whole_vectors
 from ridelens.operators.joins import broadcast_if_small
 
 DIMENSIONS = 64
@@ -131,10 +131,12 @@ def compress_vectors(
         raise ValueError("codebooks have 256 entries at most and parts of equal length")
     vectors = whole_vectors(df.select("vec_id", "label", column), column, dimensions, scale)
     first = vectors.orderBy(F.asc_nulls_last("vec_id"), "vector").limit(entries).select("vector").collect()
+    if not first:
+        return no_vectors(vectors, code="string", error="long", label_error="long", codebooks_sha256="string")
     start = np.array([r.vector for r in first], np.int64).reshape(len(first), parts, dimensions // parts)
     books = Codebooks(start.transpose(1, 0, 2))
     size = len(first)
-    for _ in range(rounds if size else 0):
+    for _ in range(rounds):
         now = books
 
         def cells(block: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -36,6 +36,11 @@ def whole_vectors(df: DataFrame, column: str, dimensions: int, scale: int) -> Da
     return stored(kept.select(*rest, F.transform(column, whole).alias("vector")), "whole_vectors")
 
 
+def no_vectors(vectors: DataFrame, **columns: str) -> DataFrame:
+    """The result for a table without usable vectors: ``vec_id`` and the other columns, no rows."""
+    return vectors.select("vec_id", *[F.lit(None).cast(kind).alias(name) for name, kind in columns.items()])
+
+
 def matrix(batch: pa.RecordBatch) -> np.ndarray:
     """The vectors of a batch, one per row."""
     flat = batch.column("vector").flatten().to_numpy()

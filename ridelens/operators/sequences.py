@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 BUCKET_WIDTHS = (dt.timedelta(hours=1), dt.timedelta(days=1), dt.timedelta(days=30))
 
@@ -26,135 +25,44 @@ def next_start_gap(
     interval's own start is excluded. Returns ``(id, key, day, gap)`` for
     intervals with at least one candidate; ``day`` is the date of the end.
 
-    Two levels keep every window small, even for a key with a huge number of
-    intervals on one date:
-
-    1. Within each (key, date, hour) bucket, ends and starts are sorted
-       backwards by time (starts before ends at equal times) and the most
-       recent start is carried with ``last(ignorenulls)``: for an end this is
-       the earliest start at or after it in the same hour. If it is the
-       interval's own start, the next start of the bucket is used instead.
-    2. Ends without an answer in their hour look at later hours of the date:
-       each hour keeps only its two earliest starts, and a window over the at
-       most 24 hourly rows of a (key, date) gathers the two earliest starts of
-       all later hours; the first that is not the interval's own is the answer.
+    Every interval becomes a start and an end event, dealt out by key, date and
+    hour, so that a busy key's date is shared by many tasks. Going back in time
+    through an hour, each start learns the start after it, and each end the
+    nearest start. Hours pass on their two earliest starts to the hours before
+    them, for the ends that have none left in their own.
     """
-    hour = F.hour
-    base = intervals.select(
-        key, F.col(id_col).alias("_id"), F.col(start).alias("_s"), F.col(end).alias("_e")
-    )
-    by_bucket = Window.partitionBy(key, "_day", "_h").orderBy("_t", "_id")
-    starts = base.select(
-        key,
-        "_id",
-        F.col("_s").alias("_t"),
-        F.to_date("_s").alias("_day"),
-        hour("_s").alias("_h"),
-    ).select(
-        "*",
-        F.lead("_t").over(by_bucket).alias("_next_t"),
-        F.row_number().over(by_bucket).alias("_rank"),
-    )
-    cand_type = T.StructType(
-        [
-            T.StructField("t", T.TimestampNTZType()),
-            T.StructField("id", intervals.schema[id_col].dataType),
-            T.StructField("nt", T.TimestampNTZType()),
-        ]
-    )
-    start_events = starts.select(
-        key,
-        "_day",
-        "_h",
-        "_t",
-        F.lit(1).alias("_kind"),
-        F.lit(None).cast(intervals.schema[id_col].dataType).alias("_self"),
-        F.struct(F.col("_t").alias("t"), F.col("_id").alias("id"), F.col("_next_t").alias("nt"))
-        .cast(cand_type)
-        .alias("_cand"),
-    )
-    end_events = base.select(
-        key,
-        F.to_date("_e").alias("_day"),
-        hour("_e").alias("_h"),
-        F.col("_e").alias("_t"),
-        F.lit(0).alias("_kind"),
-        F.col("_id").alias("_self"),
-        F.lit(None).cast(cand_type).alias("_cand"),
-    )
-    backwards = (
-        Window.partitionBy(key, "_day", "_h")
-        .orderBy(F.col("_t").desc(), F.col("_kind").desc(), F.col("_cand.id").desc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    ends = (
-        start_events.unionByName(end_events)
-        .withColumn("_c", F.last("_cand", ignorenulls=True).over(backwards))
-        .where(F.col("_kind") == 0)
-        .select(
-            key,
-            "_day",
-            "_h",
-            "_self",
-            F.col("_t").alias("_e"),
-            F.when(F.col("_c.id") != F.col("_self"), F.col("_c.t"))
-            .otherwise(F.col("_c.nt"))
-            .alias("_near"),
-        )
-    )
-
-    # Level 2: the two earliest starts of every hour, then of all later hours.
-    pair_type = T.ArrayType(
-        T.StructType(
-            [
-                T.StructField("t", T.TimestampNTZType()),
-                T.StructField("id", intervals.schema[id_col].dataType),
-            ]
-        )
-    )
-    first_two = F.array(F.struct(F.col("_t").alias("t"), F.col("_id").alias("id")))
-    firsts = starts.where(F.col("_rank") <= 2).select(
-        key, "_day", "_h", first_two.cast(pair_type).alias("_p")
-    )
-    open_hours = ends.where(F.col("_near").isNull()).select(
-        key, "_day", "_h", F.array().cast(pair_type).alias("_p")
-    )
-    hours = firsts.unionByName(open_hours).groupBy(key, "_day", "_h").agg(
-        F.flatten(F.collect_list("_p")).alias("_p")
-    )
-    later = Window.partitionBy(key, "_day").orderBy("_h").rowsBetween(1, Window.unboundedFollowing)
-    hours = hours.select(
-        key,
-        "_day",
-        "_h",
-        F.slice(F.array_sort(F.flatten(F.collect_list("_p").over(later))), 1, 2).alias("_after"),
-    )
-    far = (
-        ends.where(F.col("_near").isNull())
-        .join(hours, [key, "_day", "_h"])
-        .select(
-            key,
-            "_day",
-            "_self",
-            "_e",
-            F.when(
-                F.get("_after", 0)["id"] != F.col("_self"), F.get("_after", 0)["t"]
-            )
-            .otherwise(F.get("_after", 1)["t"])
-            .alias("_near"),
-        )
-    )
-    near = ends.where(F.col("_near").isNotNull()).select(key, "_day", "_self", "_e", "_near")
-    return (
-        near.unionByName(far)
-        .select(
-            F.col("_self").alias(id_col),
-            key,
-            F.col("_day").alias("day"),
-            (F.col("_near") - F.col("_e")).alias("gap"),
-        )
-        .where(F.col("gap").isNotNull())
-    )
+    def event(at: str, is_start: bool) -> Column:
+        return F.struct(F.col(at).alias("_t"), F.lit(is_start).alias("_start"))
+
+    events = intervals.select(
+        key, F.col(id_col).alias("_id"), F.inline(F.array(event(start, True), event(end, False)))
+    ).withColumns({"_day": F.to_date("_t"), "_hour": F.hour("_t")})
+    # Stated here, as the join below would add it to one side only, and both sides should share one shuffle.
+    events = events.where("_day IS NOT NULL AND _hour IS NOT NULL")
+    # At equal times starts come first: a start right at the end counts. The smallest id comes last,
+    # so that the earliest start of an hour (min below) has learned of others at the same time.
+    back = Window.partitionBy(key, "_day", "_hour").orderBy(F.desc("_t"), F.desc("_start"), F.desc("_id"))
+    earlier_rows, rows_so_far = (back.rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
+    after = F.last(F.when(F.col("_start"), F.col("_t")), ignorenulls=True).over(earlier_rows)
+    linked = F.when(F.col("_start"), F.struct("_t", "_id", "_after"))
+    events = events.withColumn("_after", after).withColumn("_near", F.last(linked, ignorenulls=True).over(rows_so_far))
+
+    later_hours = Window.partitionBy(key, "_day").orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
+    first = F.struct("_first._t", "_first._id", F.coalesce("_first._after", "_next._t").alias("_after"))
+    hours = (
+        events.groupBy(key, "_day", "_hour").agg(F.min(linked).alias("_first"))
+        .withColumn("_next", F.last("_first", ignorenulls=True).over(later_hours))
+        .withColumn("_first", F.when(F.col("_first").isNotNull(), first))
+        .withColumn("_later", F.last("_first", ignorenulls=True).over(later_hours))
+        .select(key, "_day", "_hour", "_later")
+    )
+
+    def other(found: str) -> Column:
+        return F.when(F.col(f"{found}._id") != F.col("_id"), F.col(f"{found}._t")).otherwise(F.col(f"{found}._after"))
+
+    gap = F.coalesce(other("_near"), other("_later")) - F.col("_t")
+    ends = events.where(~F.col("_start")).join(hours, [key, "_day", "_hour"])
+    return ends.select(F.col("_id").alias(id_col), key, F.col("_day").alias("day"), gap.alias("gap")).where("gap IS NOT NULL")
 
 
 def consecutive_runs_of(days: DataFrame, key: str, day: str, value: str, n: int) -> DataFrame:

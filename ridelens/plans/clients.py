@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.functions.time import before_year, in_year, month_label, month_label_unpadded
+from ridelens.operators.components import connected_components
 from ridelens.operators.grids import densify
 from ridelens.operators.ranking import extreme_values, nth_distinct_values
 from ridelens.operators.relational import (
@@ -417,3 +418,32 @@ def client_rating_coverage(spark: SparkSession, tables: str | RideTables) -> Dat
             & (F.col("undispatched") == 0)
         ).alias("all_rated"),
     )
+
+
+def duplicate_clients(spark: SparkSession, tables: str | RideTables) -> DataFrame:
+    """Client accounts that share an email or a full name, directly or through other accounts.
+
+    Emails and names are compared in lower case and without outer white space;
+    missing ones match nothing. Returns ``(client_id, group_id, accounts)`` for
+    accounts in groups of two or more, named by their smallest client_id.
+
+    Each shared email or name ties its accounts to the smallest of them, so a
+    value that very many accounts share costs one link per account.
+    """
+    def plain(name: str) -> Column:
+        value = F.trim(F.lower(name), F.lit(" \t\r\n"))
+        return F.when(value != "", value)
+
+    email, first, last = plain("email"), plain("firstname"), plain("surname")
+    full_name = F.when(first.isNotNull() & last.isNotNull(), F.struct(first.alias("first"), last.alias("last")))
+    same_email = F.when(email.isNotNull(), F.struct(email.alias("first"), F.lit(None).cast("string").alias("last")))
+    t = load_tables(spark, tables)
+    marks = t.select("client", "client_id", "email", "firstname", "surname").select(
+        "client_id", F.explode(F.array(same_email, full_name)).alias("mark")
+    ).where("mark IS NOT NULL")
+    oldest = marks.groupBy("mark").agg(F.min("client_id").alias("a"))
+    groups = connected_components(marks.join(oldest, "mark").select("a", F.col("client_id").alias("b")))
+    sizes = groups.groupBy("component").agg(F.count("*").alias("accounts"))
+    return groups.join(sizes, "component").select(
+        F.col("id").alias("client_id"), F.col("component").alias("group_id"), "accounts"
+    )

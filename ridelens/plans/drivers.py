@@ -29,6 +29,8 @@ from ridelens.sources.tables import RideTables, load_tables
 
 LONG_DAY = dt.timedelta(hours=12)
 SHORT_BREAK = dt.timedelta(minutes=15)
+SHIFT_REST = dt.timedelta(hours=8)
+MICROSECOND = dt.timedelta(microseconds=1)
 
 
 def ride_timeline(spark: SparkSession, tables: str | RideTables) -> DataFrame:
@@ -573,3 +575,35 @@ def driver_peak_driving_24h(spark: SparkSession, tables: str | RideTables) -> Da
         F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds).alias("peak"),
         F.col("top.at").alias("until"),
     )
+
+
+def driver_shifts(spark: SparkSession, tables: str | RideTables, rest: dt.timedelta = SHIFT_REST) -> DataFrame:
+    """Each driver's working shifts, parted by rests of at least ``rest``, whatever dates they touch.
+
+    A driver rests while no ride is under way. Rides dropped off at or before
+    their pickup are ignored. Columns ``(driver_id, started, ended, rides,
+    driving, rested)``: first pickup, last dropoff, number and summed length of
+    the rides, and the rest since the shift before (NULL for the first).
+
+    A shift is a session that each ride keeps open until ``rest`` after its
+    dropoff. Sessions are first built per driver and pickup hour, then joined
+    up per driver, so a busy driver's rides are shared by many tasks.
+    """
+    def sessions(rows: DataFrame, *keys: str) -> DataFrame:
+        # Sessions that touch are merged, so a rest of exactly the limit must leave a gap.
+        open_for = F.timestamp_diff("MICROSECOND", F.col("started"), F.col("ended")) + F.lit(rest // MICROSECOND - 1)
+        length = F.make_interval(secs=(open_for / F.lit(1_000_000)).cast("decimal(18,6)"))
+        return rows.groupBy(*keys, F.session_window("started", length)).agg(
+            F.min("started").alias("started"), F.max("ended").alias("ended"),
+            F.sum("rides").alias("rides"), F.sum("driving").alias("driving"),
+        ).drop("session_window")
+
+    rides = driven_rides(load_tables(spark, tables)).where("dropoff_at > pickup_at").select(
+        "driver_id", F.date_trunc("hour", "pickup_at").alias("hour"), F.col("pickup_at").alias("started"),
+        F.col("dropoff_at").alias("ended"), F.lit(1).cast("bigint").alias("rides"), F.col("duration").alias("driving"),
+    )
+    shifts = sessions(sessions(rides, "driver_id", "hour"), "driver_id")
+    before = F.lag("ended").over(Window.partitionBy("driver_id").orderBy("started"))
+    return shifts.select(
+        "driver_id", "started", "ended", "rides", "driving", (F.col("started") - before).alias("rested")
+    )

@@ -8,24 +8,21 @@ value. Merging a batch twice therefore changes nothing, and any split of the
 rows into batches gives the same ledger.
 
 Stage rows may arrive before their request; the state keeps them, and the
-ledger shows a request once its ``request`` row is there. The state is
-stored as numbered versions; a version is committed by creating a small
-marker file that names the batch applied, so an interrupted merge leaves no
-half-visible state and a repeated batch is recognised and skipped.
+ledger shows a request once its ``request`` row is there. Each batch is kept
+as one partition of the state table and upserted by request when the ledger is
+read, so a batch costs its own size and a repeated one replaces itself.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
-from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelens.sources import storage
+from ridelens.sources.batches import BatchTable
 from ridelens.sources.tables import RideTables, load_tables
 
 MONEY = T.DecimalType(12, 2)
@@ -138,145 +135,21 @@ def ride_ledger(spark: SparkSession, tables: str | RideTables) -> DataFrame:
     return ledger_view(fold(all_events(load_tables(spark, tables))))
 
 
-# Names of merged batches that a store remembers to recognise a replay.
-REPLAYS = 1000
-
-
-class VersionedStore:
-    """A table kept as numbered versions below ``root``, merged batch by batch.
-
-    Layout: data folders ``v<NNNNNNNN>-<id>/`` and commit markers
-    ``_commits/<NNNNNNNN>`` holding the folders that make up that version and
-    the digests of the last ``REPLAYS`` batches. ``fold`` merges stored rows
-    with a batch; it must be idempotent and order-free. A version becomes
-    visible only when its marker is created, so a stop mid-merge leaves nothing
-    half-visible. Only one writer can create a version's marker: the other one
-    fails and loses nothing of the first. A named batch that is still listed is
-    skipped, which makes a stream's replay of its last batch harmless.
-    Writing a version cuts the lineage, so a long run of batches never builds
-    an ever-growing plan, and a lost executor recomputes at most one batch.
-
-    With ``bucket`` (a function of the rows giving a bucket number), the table
-    is stored in buckets and a merge reads and rewrites only the buckets its
-    batch touches; the marker's manifest maps every bucket to its latest
-    folder. For ride state bucketed by request-id range, where ids rise with
-    time, a micro-batch mostly touches the newest buckets.
-
-    Without ``fold_fn`` the store is append-only: each batch becomes one more
-    folder of the table and nothing is rewritten (for rows that a stream has
-    already de-duplicated).
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schema: T.StructType,
-        fold_fn=None,
-        bucket: Callable[[], Column] | None = None,
-    ):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.fold = fold_fn
-        self.bucket = bucket
-
-    @staticmethod
-    def _digest(batch: str) -> str:
-        return hashlib.sha1(batch.encode("utf-8")).hexdigest()[:16]
-
-    def _markers(self) -> list[str]:
-        names = storage.list_names(self.spark, f"{self.root}/_commits")
-        return [n for n in names if n.isdigit()]
-
-    def applied(self, batch: str) -> bool:
-        latest = self._latest()
-        return bool(latest) and self._digest(batch) in latest["batches"]
-
-    def _latest(self) -> dict | None:
-        markers = self._markers()
-        if not markers:
-            return None
-        return json.loads(storage.read_text(self.spark, f"{self.root}/_commits/{markers[-1]}"))
-
-    def _read(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def state(self) -> DataFrame:
-        latest = self._latest()
-        return self._read(sorted(latest["parts"].values()) if latest else [])
-
-    def merge(self, events: DataFrame, batch: str | None = None) -> bool:
-        """Upsert a batch of events; returns False when a batch of this name was already applied.
-
-        Without a name the batch is always merged.
-        """
-        latest = self._latest()
-        batches = latest["batches"] if latest else []
-        if batch is not None and self._digest(batch) in batches:
-            return False
-        parts = dict(latest["parts"]) if latest else {}
-        version = latest["version"] + 1 if latest else 1
-        path = f"{self.root}/v{version:08d}-{storage.new_id()}"
-        if self.fold is None:
-            events.write.parquet(path)
-            parts[f"v{version:08d}"] = path
-        elif self.bucket is None:
-            self.fold(self._read(sorted(parts.values())).unionByName(events)).write.parquet(path)
-            parts = {"all": path}
-        else:
-            # The touched bucket numbers are few (bounded by the key range of
-            # one batch), so they are listed on the driver to pick the folders.
-            touched = [
-                r[0] for r in events.select(self.bucket().alias("_b")).distinct().collect()
-            ]
-            old = self._read([parts[str(b)] for b in touched if str(b) in parts])
-            merged = self.fold(old.unionByName(events)).withColumn("_bucket", self.bucket())
-            # Buckets are id ranges, so range partitions hold few buckets each and files stay few.
-            merged.repartitionByRange("request_id").write.partitionBy("_bucket").parquet(path)
-            for b in touched:
-                parts[str(b)] = f"{path}/_bucket={b}"
-        if batch is not None:
-            batches = [*batches, self._digest(batch)][-REPLAYS:]
-        storage.write_text(
-            self.spark,
-            f"{self.root}/_commits/{version:08d}",
-            json.dumps({"version": version, "batches": batches, "parts": parts}),
-        )
-        return True
-
-
-# Width of a request-id range bucket of the ledger state.
-LEDGER_BUCKET_WIDTH = 1 << 24
+def ledger_table(spark: SparkSession, path: str) -> BatchTable:
+    """The stored per-request state of a ledger."""
+    return BatchTable(spark, path, STATE_SCHEMA, fold)
 
 
 def ride_ledger_merge(
-    spark: SparkSession, tables: str | RideTables, ledger_dir: str | None = None
+    spark: SparkSession, tables: str | RideTables, ledger_dir: str | None = None, batch: str = "all"
 ) -> DataFrame:
     """Upsert all stage rows that a folder holds now into the ledger.
 
-    The store (``ledger_dir``, default a new folder below
-    ``spark.checkpoint.dir``) may already hold earlier batches; they are merged
-    with this one. Merging rows again changes nothing, so the job can run
-    whenever files were added to the folder, and again after a stop. Returns
-    the committed ledger.
+    ``ledger_dir`` (default: a new folder below ``spark.checkpoint.dir``) may
+    already hold other batches, which stay. A batch of the same name is
+    replaced: run the job again after a stop, or whenever the folder has grown.
+    Returns the ledger.
     """
-    t = load_tables(spark, tables)
-    store = ledger_store(spark, ledger_dir or storage.job_dir(spark, "ride_ledger"))
-    store.merge(all_events(t))
-    return ledger_view(store.state())
-
-
-def ledger_store(
-    spark: SparkSession, root: str, bucket_width: int = LEDGER_BUCKET_WIDTH
-) -> VersionedStore:
-    """The ledger state store, bucketed by ranges of ``bucket_width`` request ids."""
-    return VersionedStore(
-        spark,
-        root,
-        STATE_SCHEMA,
-        fold,
-        bucket=lambda: F.floor(F.col("request_id") / F.lit(bucket_width)).cast("bigint"),
-    )
+    table = ledger_table(spark, ledger_dir or storage.job_dir(spark, "ride_ledger"))
+    table.write(all_events(load_tables(spark, tables)), batch)
+    return ledger_view(table.rows())

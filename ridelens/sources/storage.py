@@ -1,8 +1,7 @@
 """Folder bookkeeping on the cluster file system (HDFS, object stores, local).
 
 Jobs that must survive a stop write each result to a fresh attempt folder and
-then *commit* it: a rename into place, or a small marker file naming the
-attempt. Readers only trust committed output, so a half-written attempt is
+then *commit* it by a rename into place. Readers only trust committed output, so a half-written attempt is
 never read and nothing needs deleting. All calls go through Hadoop's
 FileSystem API on the Spark driver and touch metadata only.
 """
@@ -40,32 +39,6 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file holding ``text``; fails if it already exists."""
-    fs, p = _fs(spark, path)
-    out = fs.create(p, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, p = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below ``path`` (empty when it does not exist)."""
     fs, p = _fs(spark, path)

@@ -14,10 +14,9 @@ Stage rows arrive as one stream of events ``(request_id, stage, ...)``:
 Both operators keep their state in the streaming state store (RocksDB by the
 session defaults) with incremental checkpoints. No watermark is set, so no
 late row is ever dropped. Contributions are additive deltas, folded by
-``foreachBatch`` into small result tables (per driver and day, per client and
-month) kept as versioned folders with commit markers; a replayed micro-batch
-is recognised by its id and skipped. The work per micro-batch follows the
-batch and the size of those result tables, not the history of all rides.
+``foreachBatch`` into result tables (per driver and day, per client and month).
+A micro-batch writes its own deltas as one partition, which a replay replaces,
+and reading a table sums them, so a micro-batch costs about its own size.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelens.functions.time import month_label
-from ridelens.plans.ledger import VersionedStore
+from ridelens.sources.batches import BatchTable
 
 EVENT_FIELDS = {
     "client_id": T.LongType(),
@@ -153,22 +152,27 @@ def _totals_fold(keys: list[str]):
             F.sum("dur_us").alias("dur_us"),
             F.sum("amount").cast("decimal(22,2)").alias("amount"),
             F.sum("n").alias("n"),
-        ).where(F.col("n") != 0)
+        )
         return _shape(out, **{c: F.col(c) for c in out.columns})
 
     return fold
 
 
-def view_stores(
+def view_tables(
     spark: SparkSession, work_dir: str, views: list[str] | None = None
-) -> dict[str, VersionedStore]:
+) -> dict[str, BatchTable]:
     return {
-        view: VersionedStore(spark, f"{work_dir}/views/{view}", TOTALS_SCHEMA, _totals_fold(keys))
+        view: BatchTable(spark, f"{work_dir}/views/{view}", TOTALS_SCHEMA, _totals_fold(keys))
         for view, keys in VIEW_KEYS.items()
         if views is None or view in views
     }
 
 
+def current(table: BatchTable) -> DataFrame:
+    """The totals of a view; what was added and taken back again is gone."""
+    return table.rows().where("n <> 0")
+
+
 def interval_of_micros(c: Column) -> Column:
     """A day-time interval from a count of microseconds."""
     secs = (c.cast("decimal(38,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
@@ -185,49 +189,49 @@ def run_incremental(
     source_dir: str,
     work_dir: str,
     tables: list[str],
-    after_batch: Callable[[dict[str, VersionedStore], str], None] | None = None,
+    after_batch: Callable[[dict[str, BatchTable], str], None] | None = None,
     max_files_per_trigger: int | None = None,
     read_stream: Callable[[SparkSession, str, str, int | None], DataFrame] | None = None,
     views: list[str] | None = None,
-) -> dict[str, VersionedStore]:
-    """Run the progress stream over ``tables`` until no new file is left; return the view stores.
+) -> dict[str, BatchTable]:
+    """Run the progress stream over ``tables`` until no new file is left; return the view tables.
 
     ``views`` names the maintained views (default all). Client rows, when
     ``client`` is among the tables, are de-duplicated by their own stream and
-    appended to a ``client`` store of (client_id, email).
+    appended to a ``client`` table of (client_id, email).
     """
     work = work_dir.rstrip("/")
     events = None
     for name in [n for n in tables if n != "client"]:
         part = stage_events(name, read_stream(spark, source_dir, name, max_files_per_trigger))
         events = part if events is None else events.unionByName(part)
-    stores = view_stores(spark, work, views)
+    results = view_tables(spark, work, views)
     queries = []
 
     def apply(progress: DataFrame, batch_id: int) -> None:
         tag = str(batch_id)
         progress = progress.persist()
-        for view, store in list(stores.items()):
+        for view, table in list(results.items()):
             if view in VIEW_KEYS:
-                store.merge(view_deltas(progress, view), tag)
+                table.write(view_deltas(progress, view), tag)
         if after_batch is not None:
-            after_batch(stores, tag)
+            after_batch(results, tag)
         progress.unpersist()
 
     if "client" in tables:
-        # The stream lets each client_id through once, so the store only appends.
-        client_store = VersionedStore(spark, f"{work}/client", CLIENT_SCHEMA)
+        # The stream lets each client_id through once, so batches only add up.
+        client_table = BatchTable(spark, f"{work}/client", CLIENT_SCHEMA)
         clients = read_stream(spark, source_dir, "client", max_files_per_trigger).select(
             "client_id", "email"
         )
         queries.append(
             clients.dropDuplicates(["client_id"])
-            .writeStream.foreachBatch(lambda df, i: client_store.merge(df, str(i)))
+            .writeStream.foreachBatch(lambda df, i: client_table.write(df, str(i)))
             .option("checkpointLocation", f"{work}/client_checkpoint")
             .trigger(availableNow=True)
             .start()
         )
-        stores["client"] = client_store
+        results["client"] = client_table
     queries.append(
         request_progress(events)
         .writeStream.outputMode("update")
@@ -238,4 +242,4 @@ def run_incremental(
     )
     for query in queries:
         query.awaitTermination()
-    return stores
+    return results

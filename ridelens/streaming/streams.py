@@ -8,8 +8,8 @@ No watermark is used, because no late row may be dropped.
   ``ridelens.streaming.incremental``: per-request progress lives in Spark's
   state store, each completed contribution is added once to a small result
   table, and each micro-batch costs about its own size.
-* The ride ledger is per-request state itself; each micro-batch is merged
-  into the versioned ledger (see ``ridelens.plans.ledger``).
+* The ride ledger is per-request state itself; each micro-batch is one more
+  partition of it (see ``ridelens.plans.ledger``).
 
 Every stream keeps its progress in a checkpoint below its work folder; call
 again with the same folder to resume after a stop without loss or double
@@ -24,16 +24,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelens.operators.joins import materialize
 from ridelens.operators.sequences import consecutive_runs_of
 from ridelens.plans import drivers
 from ridelens.plans.ledger import (
     LEDGER_TABLES,
-    VersionedStore,
     events_of,
-    ledger_store,
+    ledger_table,
     ledger_view,
 )
 from ridelens.sources import storage
+from ridelens.sources.batches import BatchTable
 from ridelens.sources.schemas import SCHEMAS
 from ridelens.sources.tables import table_path
 from ridelens.streaming import incremental
@@ -64,8 +65,8 @@ def _run(spark, source_dir, work, tables, views, max_files, after_batch=None):
     )
 
 
-def _daily_view(stores) -> DataFrame:
-    return stores["daily"].state().select(
+def _daily_view(views) -> DataFrame:
+    return incremental.current(views["daily"]).select(
         F.col("k1").alias("driver_id"),
         "day",
         incremental.interval_of_micros(F.col("dur_us")).alias("driving"),
@@ -87,16 +88,16 @@ def active_months_stream(
     make up the single NULL-client row while any exist.
     """
     work = work_dir or storage.job_dir(spark, "active_months_stream")
-    stores = _run(
+    views = _run(
         spark, source_dir, work, ["client", "request", "dropoff"], ["months", "orphan_dropoff"],
         max_files_per_trigger,
     )
-    per_client = stores["months"].state().groupBy("k1").agg(F.count(F.lit(1)).alias("months"))
-    client = stores["client"].state().select(F.col("client_id").alias("cid"), "email")
+    per_client = incremental.current(views["months"]).groupBy("k1").agg(F.count(F.lit(1)).alias("months"))
+    client = views["client"].rows().select(F.col("client_id").alias("cid"), "email")
     joined = per_client.join(client, per_client.k1 == client.cid, "left").select(
         "cid", "email", F.when(F.col("cid").isNotNull(), F.col("months")).otherwise(0).alias("months")
     )
-    orphans = stores["orphan_dropoff"].state().select(
+    orphans = incremental.current(views["orphan_dropoff"]).select(
         F.lit(None).cast("bigint").alias("cid"),
         F.lit(None).cast("string").alias("email"),
         F.lit(0).cast("bigint").alias("months"),
@@ -117,10 +118,10 @@ def driver_daily_driving_stream(
 ) -> DataFrame:
     """Driving time per driver and dropoff date, kept current as stage rows arrive."""
     work = work_dir or storage.job_dir(spark, "driver_daily_driving_stream")
-    stores = _run(
+    views = _run(
         spark, source_dir, work, ["dispatch", "pickup", "dropoff"], ["daily"], max_files_per_trigger
     )
-    return _daily_view(stores)
+    return _daily_view(views)
 
 
 def monthly_spend_stream(
@@ -131,10 +132,10 @@ def monthly_spend_stream(
 ) -> DataFrame:
     """Billed total and billed ride count per client and 'YYYY-MM' month over completed rides."""
     work = work_dir or storage.job_dir(spark, "monthly_spend_stream")
-    stores = _run(
+    views = _run(
         spark, source_dir, work, ["request", "dropoff", "billed"], ["spend"], max_files_per_trigger
     )
-    return stores["spend"].state().select(
+    return incremental.current(views["spend"]).select(
         F.col("k1").alias("client_id"),
         F.col("k2").alias("month"),
         F.col("amount").alias("total"),
@@ -150,28 +151,28 @@ def ride_ledger_stream(
 ) -> DataFrame:
     """The one-row-per-request ride ledger, upserted from streams of all stage tables.
 
-    Each micro-batch is merged into the versioned per-request ledger state
-    (idempotent, order-free merge; a replayed micro-batch is skipped by id).
+    Each micro-batch is one partition of the per-request ledger state, which a
+    replay replaces; requests are put together when the ledger is read.
     Stage rows that arrive before their request wait in the state and show in
     the ledger once the request row arrives.
     """
     work = (work_dir or storage.job_dir(spark, "ride_ledger_stream")).rstrip("/")
-    store = ledger_store(spark, f"{work}/state")
+    ledger = ledger_table(spark, f"{work}/state")
     events = reduce(
         DataFrame.unionByName,
         [events_of(n, _stream_rows(spark, source_dir, n, max_files_per_trigger)) for n in LEDGER_TABLES],
     )
     query = (
-        events.writeStream.foreachBatch(lambda df, i: store.merge(df, str(i)))
+        events.writeStream.foreachBatch(lambda df, i: ledger.write(df, str(i)))
         .option("checkpointLocation", f"{work}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return ledger_view(store.state())
+    return ledger_view(ledger.rows())
 
 
-ALERT_SCHEMA = "driver_id bigint, start date, batch string"
+ALERT_SCHEMA = "driver_id bigint, start date"
 
 
 def _streaks(daily: DataFrame, long_day: dt.timedelta = drivers.LONG_DAY) -> DataFrame:
@@ -193,28 +194,26 @@ def fatigue_alert_stream(
 ) -> DataFrame:
     """One alert per three-day run of over-twelve-hour driving days, emitted once.
 
-    After each micro-batch the maintained per-driver daily driving is scanned
-    for runs; runs not yet alerted are appended to an alert log with the
-    micro-batch that raised them, and an alert is never raised again. The
+    After each micro-batch the daily driving of the drivers it touched is
+    searched for runs. Runs not yet alerted go to the alert log, in the
+    partition of that micro-batch, and an alert is never raised again. The
     result lists the alerts with the run's driving in the current data.
     """
     work = (work_dir or storage.job_dir(spark, "fatigue_alert_stream")).rstrip("/")
-    alerts = VersionedStore(
-        spark,
-        f"{work}/alerts",
-        spark.createDataFrame([], ALERT_SCHEMA).schema,
-        lambda df: df.groupBy("driver_id", "start").agg(F.min("batch").alias("batch")),
-    )
+    schema = spark.createDataFrame([], ALERT_SCHEMA).schema
+    alerts = BatchTable(spark, f"{work}/alerts", schema, lambda rows: rows.distinct())
 
-    def raise_alerts(stores, batch: str) -> None:
-        known = alerts.state().select("driver_id", "start")
-        fresh = _streaks(_daily_view(stores)).join(known, ["driver_id", "start"], "left_anti")
-        alerts.merge(fresh.select("driver_id", "start", F.lit(batch).alias("batch")), batch)
+    def raise_alerts(views, batch: str) -> None:
+        touched = views["daily"].batches().where(F.col("batch") == batch).select(F.col("k1").alias("driver_id")).distinct()
+        known = alerts.batches().where(F.col("batch") != batch)
+        found = _streaks(_daily_view(views).join(touched, "driver_id", "left_semi"))
+        # Written to the partition this micro-batch would replace, so known alerts are read first.
+        alerts.write(materialize(found.join(known, ["driver_id", "start"], "left_anti")), batch)
 
-    stores = _run(
+    views = _run(
         spark, source_dir, work, ["dispatch", "pickup", "dropoff"], ["daily"], max_files_per_trigger,
         raise_alerts,
     )
-    return alerts.state().join(_streaks(_daily_view(stores)), ["driver_id", "start"]).select(
+    return alerts.rows().join(_streaks(_daily_view(views)), ["driver_id", "start"]).select(
         "driver_id", "start", "alerted_driving"
     )

@@ -58,14 +58,11 @@ def test_suite_resumes_without_rewriting(spark, sf_small):
 def test_ledger_batches_in_any_order(spark, odd):
     t = RideTables(spark, odd)
     states = []
-    for order, width in (
-        (ledger.LEDGER_TABLES, ledger.LEDGER_BUCKET_WIDTH),
-        (tuple(reversed(ledger.LEDGER_TABLES)), 1 << 14),
-    ):
-        store = ledger.ledger_store(spark, tempfile.mkdtemp(prefix="ridelens-ledger-"), width)
+    for order in (ledger.LEDGER_TABLES, tuple(reversed(ledger.LEDGER_TABLES))):
+        table = ledger.ledger_table(spark, tempfile.mkdtemp(prefix="ridelens-ledger-"))
         for name in order:
-            store.merge(ledger.events_of(name, t.raw(name)), name)
-        states.append(sorted(rows_of(ledger.ledger_view(store.state()).collect()), key=_key))
+            table.write(ledger.events_of(name, t.raw(name)), name)
+        states.append(sorted(rows_of(ledger.ledger_view(table.rows()).collect()), key=_key))
     assert states[0] == states[1]
     assert states[0] == sorted(rows_of(ledger.ride_ledger(spark, odd).collect()), key=_key)
 
@@ -95,28 +92,18 @@ def test_views_serve_spark_sql(spark, odd):
             spark.catalog.dropTempView(name)
 
 
-def test_ledger_merge_rewrites_only_touched_buckets(spark, odd):
+def test_a_batch_writes_only_its_own_rows(spark, odd):
     t = RideTables(spark, odd)
-    store = ledger.ledger_store(spark, tempfile.mkdtemp(prefix="ridelens-buckets-"), 1 << 14)
-    store.merge(ledger.events_of("request", t.raw("request")), "requests")
-    before = dict(store._latest()["parts"])
-    one = t.raw("dropoff").orderBy("request_id").limit(1)
-    rid = one.collect()[0].request_id
-    store.merge(ledger.events_of("dropoff", one), "one dropoff")
-    after = store._latest()["parts"]
-    changed = [b for b in after if after[b] != before.get(b)]
-    assert changed == [str(rid // (1 << 14))]
-    row = ledger.ledger_view(store.state()).where(f"request_id = {rid}").collect()
-    assert len(row) <= 1 and (not row or row[0].dropped_off_at is not None)
-    assert store.state().count() == before_count(spark, odd)
-
-
-def before_count(spark, odd):
-    return duckdb.sql(
-        f"""SELECT count(*) FROM (SELECT DISTINCT request_id FROM '{odd}/request.parquet'
-            UNION SELECT request_id FROM (SELECT request_id FROM '{odd}/dropoff.parquet'
-            ORDER BY request_id LIMIT 1))"""
-    ).fetchall()[0][0]
+    table = ledger.ledger_table(spark, tempfile.mkdtemp(prefix="ridelens-batches-"))
+    table.write(ledger.events_of("request", t.raw("request")), "requests")
+    files = set(table.batches().inputFiles())
+    request_id = t.raw("request").join(t.raw("dropoff").select("request_id"), "request_id").first().request_id
+    one = t.raw("dropoff").where(f"request_id = {request_id}")
+    table.write(ledger.events_of("dropoff", one), "one dropoff")
+    assert files < set(table.batches().inputFiles())
+    assert table.batches().where("batch = 'one dropoff'").count() == 1
+    row = ledger.ledger_view(table.rows()).where(f"request_id = {request_id}").collect()
+    assert [r.status for r in row] == ["completed"]
 
 
 def test_loading_twice_gives_the_same_tables(spark, odd):

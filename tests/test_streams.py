@@ -90,11 +90,13 @@ def test_streams_resume_and_match_batch(spark, odd, arrivals):
 
 
 def test_replayed_batch_changes_nothing(spark, odd):
-    store = ledger.ledger_store(spark, tempfile.mkdtemp(prefix="ridelens-replay-"))
+    table = ledger.ledger_table(spark, tempfile.mkdtemp(prefix="ridelens-replay-") + "/state")
+    assert table.rows().isEmpty()
     t = ledger.load_tables(spark, odd)
     events = ledger.events_of("billed", t.raw("billed"))
-    assert store.merge(events, "b1") is True
-    first = _sorted(store.state().collect())
-    assert store.merge(events, "b1") is False
-    assert store.merge(events, "b2") is True
-    assert _sorted(store.state().collect()) == first
+    table.write(events, "b1")
+    first = _sorted(table.rows().collect())
+    for batch in ("b1", "b2"):
+        table.write(events, batch)
+        assert _sorted(table.rows().collect()) == first
+    assert table.batches().groupBy("batch").count().count() == 2

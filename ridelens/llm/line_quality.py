@@ -4,9 +4,10 @@ A line that stands in many different documents of one host is part of the
 site, not of the text. Such lines are removed, and a document that loses most
 of its words with them is rejected. Copies of one document must not make its
 own lines look common. So equal texts count once, and a text counts only if it
-has lines of its own: lines that neither begin nor end like a frequent line of
-the host, as a line with a changed word still does. Near copies have hardly any
-and are left for de-duplication; a page that is mostly menu still has its few.
+has a line of its own: one that neither begins nor ends like a frequent line of
+the host, as a line with a changed word still does. Near copies of one document
+have none and are left for de-duplication; a page of a site has one, however
+much of it is menu.
 """
 
 from __future__ import annotations
@@ -15,12 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.llm.text import SPACES, let, read_table, stored
+from ridelens.operators.joins import broadcast_if_small
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MAX_LINE_DOCS = 20
 MIN_LEFT_PERCENT = 50
-MIN_OWN_PERCENT = 10  # words in lines of its own that make a text more than a copy
 END_WORDS = 5  # words that tell how a line begins or ends
 WINDOW = 3
 
@@ -104,37 +105,29 @@ def common_lines(docs: DataFrame, host: str, max_docs: int) -> DataFrame:
         "doc_id", F.xxhash64("text").alias("text_hash"), F.xxhash64(host).alias("host"),
         F.transform(lines_with_words(F.col("text")), line).alias("lines"),
     )
-    total = F.aggregate("lines.w.n", F.lit(0), lambda a, n: a + n)
     rows = (
-        hashed.select("doc_id", "text_hash", "host", total.alias("text_words"), F.inline("lines"))
+        hashed.select("doc_id", "text_hash", "host", F.inline("lines"))
         .groupBy("doc_id", "text_hash", "host", "line")
-        .agg(
-            F.sum("w.n").alias("n_words"), F.min("text_words").alias("text_words"),
-            F.min("w.head").alias("head"), F.min("w.tail").alias("tail"),
-        )
+        .agg(F.sum("w.n").alias("n_words"), F.min("w.head").alias("head"), F.min("w.tail").alias("tail"))
     )
     rows = stored(rows, "host_lines")
     often = rows.groupBy("host", "line").agg(
         F.count_distinct("text_hash").alias("texts"), F.min("head").alias("head"), F.min("tail").alias("tail")
     )
     often = stored(often.where(F.col("texts") > max_docs), "frequent_lines")
-    found = stored(
-        rows.join(often.select("host", "line"), ["host", "line"]).select("doc_id", "text_hash", "host", "line", "n_words"),
-        "frequent_line_places",
-    )
+    # Broadcast if they are few, so that the rows of a very frequent line stay spread over all tasks.
+    found = rows.join(broadcast_if_small(often.select("host", "line")), ["host", "line"])
+    found = stored(found.select("doc_id", "text_hash", "host", "line", "n_words"), "frequent_line_places")
     places = found.select("host", "text_hash", "line").distinct()
     own = (
-        rows.drop("doc_id").dropDuplicates(["host", "text_hash", "line"])
-        .join(places.select("host", "text_hash"), ["host", "text_hash"], "left_semi")
-        .join(often.select("host", "head"), ["host", "head"], "left_anti")
-        .join(often.select("host", "tail"), ["host", "tail"], "left_anti")
-        .groupBy("host", "text_hash")
-        # Copies share their smallest own line, if they have one.
-        .agg(F.sum("n_words").alias("own"), F.min("text_words").alias("text_words"), F.min("head").alias("mark"))
-        .where(100 * F.col("own") >= MIN_OWN_PERCENT * F.col("text_words"))
+        rows.select("host", "text_hash", "head", "tail")
+        .join(broadcast_if_small(places.select("host", "text_hash").distinct()), ["host", "text_hash"], "left_semi")
+        .join(broadcast_if_small(often.select("host", "head")), ["host", "head"], "left_anti")
+        .join(broadcast_if_small(often.select("host", "tail")), ["host", "tail"], "left_anti")
+        .select("host", "text_hash").distinct()
     )
-    common = places.join(own, ["host", "text_hash"]).groupBy("host", "line").agg(F.count_distinct("mark").alias("n"))
-    common = common.where(F.col("n") > max_docs).select("host", "line")
+    common = places.join(own, ["host", "text_hash"], "left_semi").groupBy("host", "line").agg(F.count("*").alias("n"))
+    common = broadcast_if_small(common.where(F.col("n") > max_docs).select("host", "line"))
     return found.join(common, ["host", "line"]).select("doc_id", "text_hash", "line", "n_words")
 
 
@@ -170,32 +163,29 @@ def keep_good_documents(docs: DataFrame, host: str = "source", max_docs: int = M
     common = common_lines(docs, host, max_docs).groupBy("doc_id", "text_hash").agg(
         F.sum("n_words").alias("lost"), F.collect_set("line").alias("common")
     )
-    common = common.select(F.struct("*").alias("_common"))
-    key = F.xxhash64("text")
-    joined = docs.join(
-        common, F.col("doc_id").eqNullSafe(F.col("_common.doc_id")) & (key == F.col("_common.text_hash")), "left"
-    )
-    text = F.coalesce("text", F.lit(""))
-    counts = let(words(text), lambda w: F.struct(F.size(w).alias("n"), repeated_words(w).alias("r")))
-    joined = joined.withColumn("_counts", counts)
-    n, lost = F.col("_counts.n"), F.coalesce("_common.lost", F.lit(0))
+    # The columns of docs are kept in one, so that none can clash with those made here.
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    same = F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.col("d.text_hash") == F.col("c.text_hash"))
+    counts = let(words(F.coalesce("text", F.lit(""))), lambda w: F.struct(F.size(w).alias("n"), repeated_words(w).alias("r")))
+    joined = rows.alias("d").join(common.alias("c"), same, "left").select(
+        "doc", "text", "common", F.coalesce("lost", F.lit(0)).alias("lost")
+    ).withColumn("counts", counts)
+    n = F.col("counts.n")
     good = joined.where(
         (n >= MIN_WORDS)
-        & (100 * F.col("_counts.r") <= MAX_REPEAT_PERCENT * n)
-        & (100 * (n - lost) >= MIN_LEFT_PERCENT * n)
+        & (100 * F.col("counts.r") <= MAX_REPEAT_PERCENT * n)
+        & (100 * (n - F.col("lost")) >= MIN_LEFT_PERCENT * n)
     )
     left = F.array_join(
-        F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_common.common", F.xxhash64(normalised(x)))), "\n"
+        F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("common", F.xxhash64(normalised(x)))), "\n"
     )
-    return with_text(good, F.when(F.col("_common").isNotNull(), left).otherwise(F.col("text")), docs.columns)
+    return with_text(good, F.when(F.col("common").isNotNull(), left).otherwise(F.col("text")), docs.columns)
 
 
-def with_text(df: DataFrame, text: Column, columns: list[str]) -> DataFrame:
-    """``columns`` of ``df`` with a new ``text`` and, where present, its length in ``n_chars``."""
-    changed = df.withColumn("text", text)
-    if "n_chars" in columns:
-        changed = changed.withColumn("n_chars", F.char_length("text").cast("long"))
-    return changed.select(*columns)
+def with_text(rows: DataFrame, text: Column, columns: list[str]) -> DataFrame:
+    """The ``columns`` held in the struct ``doc``, with a new ``text`` and, where present, its length in ``n_chars``."""
+    new = {"text": text, "n_chars": F.char_length(text).cast("long")}
+    return rows.select(*[new.get(name, F.col("doc")[name]).alias(name) for name in columns])
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -100,24 +100,21 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     without ``doc_id`` are left alone. Rows with an equal id and text are one
     document.
     """
-    found = later_copies(docs, min_words).select(F.struct("*").alias("_later"))
-    joined = docs.join(
-        found, (F.col("doc_id") == F.col("_later.doc_id")) & (F.xxhash64("text") == F.col("_later.copy")), "left"
-    )
+    found = later_copies(docs.select("doc_id", "text"), min_words)
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", "text", F.xxhash64("text").alias("copy"))
+    joined = rows.join(found, ["doc_id", "copy"], "left").select("doc", "text", "spans")
     # Spans become the set of dropped line numbers; blank lines carry no number.
-    numbers = F.array_distinct(
-        F.flatten(F.transform("_later.spans", lambda s: F.sequence(s["from"], s["to"] - 1)))
-    )
+    numbers = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["from"], s["to"] - 1))))
     total = F.size(lines_with_words(F.coalesce("text", F.lit(""))))
     kept = F.array_except(F.sequence(F.lit(0), total - 1), numbers)
     worded = lines_with_words(F.col("text"))
     left = F.array_join(let(worded, lambda w: F.transform(kept, lambda i: F.get(w, i))), "\n")
-    changed = F.col("_later").isNotNull()
-    out = joined.withColumn("n_lines", total.cast("long")).withColumn(
-        "n_dropped", F.when(changed, F.size(numbers)).otherwise(0).cast("long")
-    )
+    changed = F.col("spans").isNotNull()
+    dropped = F.when(changed, F.size(numbers)).otherwise(0)
+    counted = F.col("doc").withField("n_lines", total.cast("long")).withField("n_dropped", dropped.cast("long"))
     columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    return with_text(out, F.when(changed, left).otherwise(F.col("text")), [*columns, "n_lines", "n_dropped"])
+    text = F.when(changed, left).otherwise(F.col("text"))
+    return with_text(joined.withColumn("doc", counted), text, [*columns, "n_lines", "n_dropped"])
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

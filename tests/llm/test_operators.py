@@ -10,13 +10,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ridelens.llm import packing, repeated_passages
 from ridelens.llm.decontamination import benchmark_matches
 from ridelens.llm.language_model import Lattice, score_documents, vocabulary
 from ridelens.llm.line_quality import judge_documents, keep_good_documents
 from ridelens.llm.main_text import LABELLED_PAGES, extract_main_text, main_text
-from ridelens.llm.near_duplicates import near_duplicates
+from ridelens.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from ridelens.llm.packing import WordTokenizer, pack
 from ridelens.llm.personal_data import find_personal_data
 from ridelens.llm.repeated_lines import drop_repeated_lines
@@ -137,6 +138,39 @@ def test_site_lines_are_found_beside_copies_and_on_pages_of_mostly_menu(spark):
     assert {r.doc_id for r in judge_documents(df).where("kept").collect()} == set(range(300, 380))
 
 
+@pytest.mark.parametrize("shared, lead, own", [(100, 0, 20), (100, 5, 20), (300, 0, 20)])
+def test_pages_that_are_mostly_one_site_line_are_rejected(spark, shared, lead, own):
+    draw = random.Random(shared + lead)
+    text = lambda n: " ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(n))
+    site, start = text(shared), text(lead)
+    rows = [(i, f"{site}\n{start} {text(own)}", "a") for i in range(200)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert judge_documents(df).where("kept").isEmpty() and keep_good_documents(df).isEmpty()
+
+
+def test_text_measures_match_plain_counts(docs):
+    want = {}
+    for i, text in texts().items():
+        w = [x for x in re.split(r"[ \t-\r]+", text) if x]
+        runs = Counter(tuple(w[k : k + 3]) for k in range(len(w) - 2))
+        again = {k + j for k in range(len(w) - 2) if runs[tuple(w[k : k + 3])] > 1 for j in range(3)}
+        lines = [x for x in text.split("\n") if x.split()]
+        symbols = sum(c in "#*$%&|<>" for c in text)
+        failed = len(w) < 50 or 100 * len(again) > 50 * len(w)
+        want[i] = (len(w), sum(map(len, w)), symbols, len(lines) - len(set(lines)), len(again), failed)
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    got = {r.doc_id: tuple(r[n] for n in names) for r in judge_documents(docs).where("doc_id IS NOT NULL").collect()}
+    assert got == want
+
+
+def test_columns_that_clash_with_working_names_stay(docs):
+    names = ["_common", "_counts", "_later", "doc", "common", "lost", "counts", "spans", "copy", "n_lines", "line"]
+    wide = docs.withColumns({name: F.lit(name) for name in names})
+    for out in (keep_good_documents(wide), drop_repeated_lines(wide), drop_near_duplicates(wide)):
+        assert set(wide.columns) <= set(out.columns)
+        assert {tuple(r) for r in out.select(*[n for n in names if n != "n_lines"]).collect()} == {tuple(n for n in names if n != "n_lines")}
+
+
 def test_shards_are_contiguous_even_and_gapless(docs):
     rows = sorted(contiguous_shards(docs, 4).collect(), key=lambda r: (r.shard, r.slot))
     assert [r.doc_id for r in rows] == [None, *texts()]

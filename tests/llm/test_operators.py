@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -16,10 +18,17 @@ from ridelens.llm import packing, repeated_passages
 from ridelens.llm.decontamination import benchmark_matches
 from ridelens.llm.language_model import Lattice, score_documents, vocabulary
 from ridelens.llm.line_quality import judge_documents, keep_good_documents
-from ridelens.llm.main_text import LABELLED_PAGES, extract_main_text, main_text
+from ridelens.llm.main_text import LABELLED_PAGES, extract_main_text, main_text, minimum_cut
 from ridelens.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from ridelens.llm.packing import WordTokenizer, pack
-from ridelens.llm.personal_data import find_personal_data
+from ridelens.llm.personal_data import (
+    OUTSIDE_MARGIN,
+    Decoder,
+    ShapeCRF,
+    find_personal_data,
+    pattern_spans,
+    shape_features,
+)
 from ridelens.llm.repeated_lines import drop_repeated_lines
 from ridelens.llm.repeated_passages import drop_repeated_passages
 from ridelens.llm.shards import contiguous_shards
@@ -275,12 +284,12 @@ def test_lattice_sums_all_cuts(spark, docs):
 
 def test_personal_data_patterns_and_added_spans(spark):
     # Made-up personal data and keys.
-    text = "écris à a.b@c.example.org ou +1 (640) 555-0953, carte 4111 1111 1111 1111 et 10.0.0.255\nkey = \"58ed55e8cc700f5a0109593b09891d0a1a8ca26f\" !"
+    text = "écris à a.b@c.example.org ou +1 (640) 555-0953, carte 4111 1111 1111 1111 et 10.0.0.255\nkey = \"a6f1e07c93bd5248fe0b7d6a3c915e84027bd9cf\" !"
     row = find_personal_data(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")).collect()
     spans = {s.kind: text[s.start : s.end] for s in [*row[0].base, *row[0].added]}
     assert spans == {
         "email": "a.b@c.example.org", "phone": "+1 (640) 555-0953", "card": "4111 1111 1111 1111",
-        "ip": "10.0.0.255", "secret": "58ed55e8cc700f5a0109593b09891d0a1a8ca26f",
+        "ip": "10.0.0.255", "secret": "a6f1e07c93bd5248fe0b7d6a3c915e84027bd9cf",
     }
     assert (row[1].base, row[1].added) == ([], [])
 
@@ -294,6 +303,56 @@ def test_accounts_and_contacts_are_added(spark):
     ]
 
 
+def test_every_line_of_a_list_gives_its_item(spark):
+    # Made-up phone and account numbers.
+    lines = ["Tel: 020 7946 0311", "Tel: 020 7946 0312", "020 7946 0313", "020 7946 0314", "account 7719203344058126", "7719203344058127"]
+    text = "\n".join(lines)
+    row = find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    found = [text[s.start : s.end] for s in row.added]
+    assert found == [re.search("[0-9 ]+$", line)[0].strip() for line in lines]
+
+
+def test_patterns_match_plain_regular_expressions():
+    draw = random.Random(11)
+    kinds = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+        (r"[0-9]([\x20-]?[0-9])+", lambda m: 14 <= len(d := re.sub("[^0-9]", "", m)) <= 19 and checks(d)),
+        (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(re.sub("[^0-9]", "", m)) <= 15),
+    ]
+
+    def checks(digits: str) -> bool:
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+    found = Counter()
+    for letters, n in [("a@.-", 3000), ("0123.", 3000), ("12345678 -", 3000), ("+123456789 (", 3000), ("aB0.@+ -5\n", 3000), ("0123456789", 9000)]:
+        for _ in range(n):
+            text = "".join(draw.choices(letters, k=draw.randint(1, 40)))
+            want = [(m.start(), k, m.end()) for k, (p, ok) in enumerate(kinds) for m in re.finditer(p, text) if ok(m[0])]
+            assert pattern_spans(text) == sorted(want), text
+            found.update(k for _, k, _ in want)
+    assert min(found[k] for k in range(4)) > 30
+
+
+def test_decoder_finds_the_best_labels():
+    crf = ShapeCRF()
+    draw = np.random.default_rng(2)
+    crf.own, crf.before, crf.pairs = (draw.normal(size=w.shape) for w in (crf.own, crf.before, crf.pairs))
+    shapes = [b"a", b"Aaaa", b"000-0000", b"0" * 16, b"aaa@aaa", b"x=", b"a0" * 12]
+    lines = [[shapes[i] for i in draw.integers(0, len(shapes), size)] for size in (1, 5, 2, 5, 3)]
+
+    def score(line: list[bytes], labels: tuple[int, ...]) -> float:
+        features = [np.array(shape_features(shape)) for shape in line]
+        own = sum(x @ crf.own[:, k] - OUTSIDE_MARGIN * (k > 0) for x, k in zip(features, labels))
+        before = sum(x @ crf.before[:, k] for x, k in zip(features, labels[1:]))
+        return own + before + sum(crf.pairs[a, b] for a, b in zip(labels, labels[1:]))
+
+    for line, got in zip(lines, Decoder(crf).labels(lines)):
+        best = max(itertools.product(range(4), repeat=len(line)), key=lambda labels: score(line, labels))
+        assert tuple(got.tolist()) == best
+
+
 def test_main_text_of_pages(spark):
     for page in LABELLED_PAGES:
         assert "-" not in re.findall(r"(?:^| )([+-])(?=[A-Z])", main_text(page))
@@ -307,6 +366,35 @@ def test_main_text_of_pages(spark):
     assert [r.text for r in got] == ["Salt & bread were scarce that year. It rained.", "", ""]
 
 
+def test_stray_quotes_leave_no_markup():
+    page = """<article><p title=don't>The river rose in the night.</p><a href="x"">By morning</a> the lower road
+        was gone.<p data-x = '>' class="a>b">Nobody was hurt.</p></article>"""
+    assert main_text(page) == "The river rose in the night. By morning the lower road was gone. Nobody was hurt."
+
+
+def test_minimum_cut_matches_all_labellings():
+    draw = random.Random(4)
+    for _ in range(200):
+        n = draw.randint(1, 8)
+        gain = [draw.randint(-9, 9) + 0.5 for _ in range(n)]
+        edges = [(a, b, draw.randint(1, 6)) for a in range(n) for b in range(a) if draw.random() < 0.5]
+
+        def cost(content: tuple[bool, ...]) -> float:
+            missed = sum(abs(g) for g, keep in zip(gain, content) if keep != (g > 0))
+            return missed + sum(c for a, b, c in edges if content[a] != content[b])
+
+        least = min(map(cost, itertools.product([False, True], repeat=n)))
+        assert cost(tuple(minimum_cut(gain, edges))) == pytest.approx(least)
+
+
+@pytest.mark.parametrize("item", ["<p>A line of text, number {}.</p><p><a>Link {}</a></p>", "<li>Item {}, read by many."])
+def test_long_pages_take_time_in_proportion(item):
+    page = "<article>" + "".join(item.format(i, i) for i in range(20_000)) + "</article>"
+    start = time.monotonic()
+    assert "19999" in main_text(page)
+    assert time.monotonic() - start < 20
+
+
 @pytest.mark.parametrize(
     "tag",
     [

@@ -23,10 +23,12 @@ from ridelens.llm.text import read_table
 
 # Elements whose text is never shown, or is no text of the page.
 HIDDEN = "script|style|title|noscript|template|svg|textarea|select|iframe|object|math"
+# What follows a tag's name. Only a quote right after = opens a value that may hold a >.
+ATTRIBUTES = r"(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+"
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>"  # closed in itself
+    rf"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/]){ATTRIBUTES}(?<=/)>"  # closed in itself
     rf"|<({HIDDEN})(?=[\s/>]).*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    rf"|<(/?)([a-z][^\s/>]*)({ATTRIBUTES})>|<[!?/][^>]*>",
     re.S | re.I,
 )
 INLINE = set(
@@ -34,6 +36,11 @@ INLINE = set(
     "strike strong sub sup time tt u var wbr".split()
 )
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
+# Elements that a new one of the given name ends, if their own end tag is left out.
+ENDED_BY = {
+    "p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 SIDE_TAGS = set("nav footer aside form menu dialog button header".split())
 MAIN_TAGS = {"article", "main"}
 # Words in class, id and role that sites give to boilerplate and to content.
@@ -112,11 +119,10 @@ def blocks_of(page: str) -> list[tuple[str, Block]]:
                 del stack[depth:]
                 path = path[: 1 + sum(x[0] not in INLINE for x in stack[1:])]
             continue
-        side, hints = stack[-1][1], m[4].lower()
-        if name == "p" and stack[-1][0] == "p":  # a new paragraph ends the last one
+        while stack[-1][0] in ENDED_BY.get(name, ()):
             stack.pop()
             path = path[:-1]
-            side = stack[-1][1]
+        side, hints = stack[-1][1], m[4].lower()
         if name in MAIN_TAGS:
             side = 1
         elif name in SIDE_TAGS and not (name == "header" and side == 1):
@@ -163,36 +169,48 @@ def minimum_cut(gain: list[float], edges: list[tuple[int, int, float]]) -> list[
     """Which nodes stay with the source of a maximum flow.
 
     A node's ``gain`` is its capacity from the source less that to the sink;
-    an edge has its capacity both ways. Shortest paths are filled in turn.
+    an edge has its capacity both ways. Each pass measures every node's distance
+    from the source and fills all shortest paths at once, so few passes do.
     """
-    n = len(gain)
     spare, left = list(gain), [{} for _ in gain]
     for a, b, c in edges:
         left[a][b] = left[a].get(b, 0.0) + c
         left[b][a] = left[b].get(a, 0.0) + c
+    least = 1e-9
     while True:
-        came = [-1 if g > 1e-9 else None for g in spare]
-        queue, end = deque(i for i in range(n) if came[i] == -1), None
-        while queue and end is None:
+        sources = [i for i, g in enumerate(spare) if g > least]
+        steps: list[int | None] = [0 if g > least else None for g in spare]
+        queue, reached = deque(sources), False
+        while queue:
             i = queue.popleft()
+            reached |= spare[i] < -least
             for j, c in left[i].items():
-                if c > 1e-9 and came[j] is None:
-                    came[j] = i
-                    if spare[j] < -1e-9:
-                        end = j
-                        break
+                if c > least and steps[j] is None:
+                    steps[j] = steps[i] + 1
                     queue.append(j)
-        if end is None:
-            return [x is not None for x in came]
-        path = [end]
-        while came[path[-1]] != -1:
-            path.append(came[path[-1]])
-        flow = min(-spare[end], spare[path[-1]], *(left[i][j] for j, i in zip(path, path[1:])))
-        for j, i in zip(path, path[1:]):
-            left[i][j] -= flow
-            left[j][i] += flow
-        spare[end] += flow
-        spare[path[-1]] -= flow
+        if not reached:
+            return [x is not None for x in steps]
+        ways = [iter(list(x)) for x in left]
+        for source in sources:
+            path = [source]
+            while path and spare[source] > least:
+                i = path[-1]
+                if spare[i] < -least:
+                    flow = min(spare[source], -spare[i], *(left[a][b] for a, b in zip(path, path[1:])))
+                    for a, b in zip(path, path[1:]):
+                        left[a][b] -= flow
+                        left[b][a] += flow
+                    spare[source] -= flow
+                    spare[i] += flow
+                    path = [source]
+                    ways[source] = iter(list(left[source]))
+                    continue
+                way = next((j for j in ways[i] if left[i][j] > least and steps[j] == steps[i] + 1), None)
+                if way is None:
+                    steps[i] = -1  # leads nowhere in this pass
+                    path.pop()
+                else:
+                    path.append(way)
 
 
 def main_text(page: str | None) -> str:

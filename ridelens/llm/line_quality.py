@@ -164,11 +164,11 @@ def keep_good_documents(docs: DataFrame, host: str = "source", max_docs: int = M
         F.sum("n_words").alias("lost"), F.collect_set("line").alias("common")
     )
     # The columns of docs are kept in one, so that none can clash with those made here.
-    rows = docs.select(F.struct("*").alias("doc"), "doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("text_hash"))
     same = F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.col("d.text_hash") == F.col("c.text_hash"))
     counts = let(words(F.coalesce("text", F.lit(""))), lambda w: F.struct(F.size(w).alias("n"), repeated_words(w).alias("r")))
     joined = rows.alias("d").join(common.alias("c"), same, "left").select(
-        "doc", "text", "common", F.coalesce("lost", F.lit(0)).alias("lost")
+        "doc", "doc.text", "common", F.coalesce("lost", F.lit(0)).alias("lost")
     ).withColumn("counts", counts)
     n = F.col("counts.n")
     good = joined.where(

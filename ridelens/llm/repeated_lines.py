@@ -101,8 +101,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     document.
     """
     found = later_copies(docs.select("doc_id", "text"), min_words)
-    rows = docs.select(F.struct("*").alias("doc"), "doc_id", "text", F.xxhash64("text").alias("copy"))
-    joined = rows.join(found, ["doc_id", "copy"], "left").select("doc", "text", "spans")
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("copy"))
+    joined = rows.join(found, ["doc_id", "copy"], "left").select("doc", "doc.text", "spans")
     # Spans become the set of dropped line numbers; blank lines carry no number.
     numbers = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["from"], s["to"] - 1))))
     total = F.size(lines_with_words(F.coalesce("text", F.lit(""))))

@@ -1,33 +1,30 @@
-"""Token sequences of one length, every one with the corpus's mixture of sources.
-
-Each source is a queue of tokens. A window takes from every queue its share of
-the window, and what rounding withholds is a deficit that the next windows pay
-back. With shares equal to the queues' part of all tokens, the queues run out
-together and only the last window has padding.
-
-The round-robin is a formula: after t windows of w tokens, the queues up to q
-have given floor(t * w * P / T) tokens, where P is their total and T that of
-all. So each document finds its own windows from its place in its queue, and no
-task has to replay the windows before.
-
-Sources too small for every window share a queue. There each source's documents
-are spread evenly from end to end, so that all come up in proportion over
-successive windows.
+"""Token sequences of one length, filled from the sources in chosen proportions.
+
+Each source is a queue of documents. In every round a queue earns its share of
+one window as tokens; it gives its next document once it has earned all of it,
+and carries what is left over to the next round. So most documents stay whole,
+and every run of windows holds the sources in their proportions, but for about
+one document each.
+
+A queue has earned a document in the round in which its earnings pass the
+document's end, which follows from the document's place in the queue. No task
+has to replay the rounds before. The documents, in order of their rounds, are
+laid end to end and cut at every window, so only the last window has padding.
 """
 
 from __future__ import annotations
 
 import os
 from collections import defaultdict
-from collections.abc import Iterator
-from itertools import accumulate, pairwise
+from collections.abc import Iterator, Mapping
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelens.llm.text import read_table, stored
@@ -36,8 +33,7 @@ WINDOW = 4096
 END = 2
 SLICE_CHARS = 1 << 24  # text that a task encodes at a time
 PLAIN_LETTERS = "^[a-zß-öø-ÿ]+$"  # no vocabulary's folding changes them
-SMALLEST_SHARE = 2  # tokens a window must take from a queue for it to stand alone
-BIN_TOKENS = 1 << 22  # tokens of the shared queue that one task puts in order
+BIN_TOKENS = 1 << 22  # tokens whose documents one task puts in order
 
 
 def picked(ids: np.ndarray, sizes: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,117 +117,108 @@ def tokenized(docs: DataFrame, source: str, tokenizer_path: str, end: int) -> Da
     return rows.mapInPandas(run, "doc_id long, source string, part int, before long, n long, ids binary")
 
 
-class Schedule:
-    """How many tokens the windows take from each queue; ``totals`` has the queues' tokens."""
-
-    def __init__(self, totals: list[int], window: int):
-        self.upto, self.window = [0, *accumulate(totals)], window
-        self.total = self.upto[-1]
-
-    def given(self, queue: int, windows: int) -> int:
-        """Tokens that the queues before ``queue`` have given to the first ``windows`` windows."""
-        return min(windows * self.window, self.total) * self.upto[queue] // self.total
-
-    def taken(self, queue: int, windows: int) -> int:
-        return self.given(queue + 1, windows) - self.given(queue, windows)
-
-    def pieces(self, queue: int, start: int, n: int) -> Iterator[tuple[int, int, int, int]]:
-        """``(sequence, offset, start in the document, length)`` for tokens ``start`` to ``start + n``."""
-        own = self.upto[queue + 1] - self.upto[queue]
-        t, at = start * self.total // (own * self.window), start
-        while self.taken(queue, t) > at:
-            t -= 1
-        while at < start + n:
-            low, high = self.taken(queue, t), self.taken(queue, t + 1)
-            if high > at:
-                length = min(high, start + n) - at
-                offset = self.given(queue, t + 1) - self.given(queue, t) + at - low
-                yield t, offset, at - start, length
-                at += length
-            t += 1
-
-
-def spread(documents: DataFrame, total: int) -> DataFrame:
-    """``(part, source, before, first)``: places in a queue of ``total`` tokens that many sources share.
+def rounds_of_sources(parts: DataFrame, shares: Mapping[str, float], window: int) -> tuple[Column, Column]:
+    """The first round of each ``source`` and the number of rounds in which it gives all its tokens.
 
-    ``documents (part, source, before, n, at, size)`` has each document's place
-    ``at`` among the ``size`` tokens of its source. Its share of the way through
-    the source is its share of the way through the queue, from a starting point
-    drawn for the source, so that sources of one document don't all come first.
+    ``parts (source, n)`` has the tokens of every source. Sources without a share
+    of their own divide what the others leave by their size.
+    """
+    if any(share <= 0 for share in shares.values()) or sum(shares.values()) > 1 + 1e-9:
+        raise ValueError("shares must be above 0 and add up to 1 at most")
+    named = F.col("source").isin(list(shares))
+    total = lambda rows: rows.agg(F.sum("n")).first()[0] or 0
+    if not shares:
+        return F.lit(0.0), F.lit(total(parts) / window)
+    sizes = parts.where(named).groupBy("source").agg(F.sum("n").alias("n")).collect()
+    rounds = {r["source"]: r["n"] / (shares[r["source"]] * window) for r in sizes}
+    rest, left = total(parts.where(~named)), 1 - sum(shares.values())
+    first, others = (0.0, rest / (left * window)) if left > 1e-9 else (max(rounds.values(), default=0.0), rest / window)
+    length = F.lit(others)
+    for source, n in rounds.items():
+        length = F.when(F.col("source") == source, n).otherwise(length)
+    return F.when(named, 0.0).otherwise(first), length
+
+
+def places(documents: DataFrame, window: int) -> DataFrame:
+    """``(part, source, before, first)``: tokens that come before each document in the order of rounds.
+
+    ``documents (part, source, before, n, end, size, first_round, rounds)`` has
+    each document's ``end`` among the ``size`` tokens of its source. A source
+    starts at a document drawn for it and comes back to its beginning, so that
+    sources of one document don't all come last.
     """
     start = F.pmod(F.xxhash64("source"), F.lit(1 << 30)) / (1 << 30)
-    turns = documents.withColumn("turn", F.pmod(F.col("at") / F.col("size") + start, F.lit(1.0)))
-    turns = stored(turns.withColumn("bin", F.floor(F.col("turn") * (total // BIN_TOKENS + 1))), "packing_turns")
-    past = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    turn = F.pmod(F.col("end") / F.col("size") + start, F.lit(1.0))
+    turns = documents.withColumn("turn", F.col("first_round") + turn * F.col("rounds"))
+    turns = stored(
+        turns.select(
+            "part", "source", "before", "n", "turn", F.floor(F.col("turn") * window / BIN_TOKENS).alias("bin")
+        ),
+        "packing_turns",
+    )
+    past = lambda order: order.rowsBetween(Window.unboundedPreceding, -1)
     bins = turns.groupBy("bin").agg(F.sum("n").alias("n"))
     bins = bins.select("bin", F.coalesce(F.sum("n").over(past(Window.orderBy("bin"))), F.lit(0)).alias("first"))
-    inside = past(Window.partitionBy("bin").orderBy("turn", "source", "part", "before"))
+    inside = past(Window.partitionBy("bin").orderBy(F.floor("turn"), "source", "turn", "part", "before"))
     return (
         turns.withColumn("inside", F.coalesce(F.sum("n").over(inside), F.lit(0)))
-        .join(F.broadcast(bins), "bin")
+        .join(bins, "bin")
         .select("part", "source", "before", (F.col("first") + F.col("inside")).alias("first"))
     )
 
 
 def pack(
-    docs: DataFrame, tokenizer_path: str, window: int = WINDOW, source: str = "source", end: int = END
+    docs: DataFrame,
+    tokenizer_path: str,
+    window: int = WINDOW,
+    source: str = "source",
+    end: int = END,
+    shares: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Pack all ``docs (doc_id, text, source)`` into sequences of ``window`` tokens.
 
     Returns one row per piece of a document: ``doc_id``, ``start`` and
     ``length`` in its ids, ``ids`` (little-endian 32-bit numbers),
     ``doc_tokens``, ``sequence_id`` and ``offset`` there. Every id lies in one
-    piece. A NULL or empty text is the end id alone, a missing source is a
-    source of its own, and repeated rows are packed each. Sources too small to
-    reach every window share one queue, in which each is spread evenly.
+    piece, and a document is cut only where a sequence ends.
+
+    ``shares`` gives sources their part of every window; the others divide the
+    rest by their size, or follow at the end if nothing is left. Once a source
+    runs out, the remaining ones go on in their proportions. Without ``shares``
+    the mixture is the corpus's own and all sources last to the end.
+
+    A NULL or empty text is the end id alone, NULL and empty sources are one
+    source, repeated rows are packed each, very long texts fill sequences of
+    their own, and an empty table gives no rows.
     """
     tokens = stored(tokenized(docs, source, tokenizer_path, end), "packing_tokens")
     parts = stored(tokens.groupBy("part", "source").agg(F.sum("n").alias("n")), "packing_parts")
-    total = parts.agg(F.sum("n")).first()[0] or 0
-    # At most window / SMALLEST_SHARE sources pass this filter, whatever the corpus holds.
-    large = parts.groupBy("source").agg(F.sum("n").alias("n")).where(
-        F.col("n").cast("decimal(38,0)") * window >= SMALLEST_SHARE * total
-    )
-    queues = {r["source"]: r["n"] for r in large.orderBy(F.desc("n"), "source").collect()}
-    rest = total - sum(queues.values())
-    names = list(queues)
-    if rest and (rest * window >= SMALLEST_SHARE * total or not names):
-        names, sizes = [*names, None], [*queues.values(), rest]
-    else:  # too little is left for a queue: it joins the last one
-        sizes = [*queues.values()]
-        sizes[-1:] = [sizes[-1] + rest] if sizes else []
-    number = F.create_map(*[F.lit(x) for i, q in enumerate(names) if q is not None for x in (q, i)])
-    queue = F.coalesce(F.try_element_at(number, "source"), F.lit(len(names) - 1)) if queues else F.lit(0)
+    first_round, rounds = rounds_of_sources(parts, shares or {}, window)
     own = Window.partitionBy("source")
     earlier = own.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stored(
-        parts.select(
-            "part", "source", queue.alias("queue"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"),
-            F.sum("n").over(own).alias("size"),
-        ),
-        "packing_offsets",
+    queues = parts.select(
+        "part", "source", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"),
+        F.sum("n").over(own).alias("size"), first_round.alias("first_round"), rounds.alias("rounds"),
     )
-    schedule = Schedule(sizes, window)
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
-        for batch in batches:
-            rows = []
-            for doc, queue, first, n, ids in batch.itertuples(index=False, name=None):
-                for t, offset, start, length in schedule.pieces(queue, first, n):
-                    rows.append((doc, start, length, ids[4 * start : 4 * (start + length)], n, t, offset))
-            yield pd.DataFrame(rows, columns=columns)
-
-    at = F.col("offset") + F.col("before")
-    alone = offsets.where(F.col("queue") < len(names) - 1) if rest else offsets
-    placed = tokens.join(alone, ["part", "source"]).select("doc_id", "queue", at.alias("first"), "n", "ids")
-    if rest:  # the last queue has several sources
-        several = tokens.drop("ids").join(offsets.where(F.col("queue") == len(names) - 1), ["part", "source"])
-        places = spread(several.select("part", "source", "before", "n", at.alias("at"), "size"), sizes[-1])
-        shared = tokens.join(places, ["part", "source", "before"])
-        placed = placed.union(shared.select("doc_id", F.lit(len(names) - 1).alias("queue"), "first", "n", "ids"))
-    return placed.mapInPandas(
-        cut, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+    documents = tokens.drop("doc_id", "ids").join(queues, ["part", "source"])
+    order = places(documents.withColumn("end", F.col("offset") + F.col("before") + F.col("n")), window)
+    # Both sides grow with the corpus, so neither is worth a broadcast.
+    placed = tokens.join(order.hint("merge"), ["part", "source", "before"])
+
+    def piece(sequence: Column) -> Column:
+        at = F.greatest(sequence * window, F.col("first"))
+        start, stop = at - F.col("first"), F.least((sequence + 1) * window - F.col("first"), F.col("n"))
+        return F.struct(
+            start.alias("start"),
+            (stop - start).alias("length"),
+            F.substring("ids", (4 * start + 1).cast("int"), (4 * (stop - start)).cast("int")).alias("ids"),
+            sequence.alias("sequence_id"),
+            (at - sequence * window).alias("offset"),
+        )
+
+    sequences = F.sequence(F.expr(f"first div {window}"), F.expr(f"(first + n - 1) div {window}"))
+    return placed.select("doc_id", F.col("n").alias("doc_tokens"), F.inline(F.transform(sequences, piece))).select(
+        "doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"
     )
 
 

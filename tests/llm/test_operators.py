@@ -228,6 +228,42 @@ def test_small_sources_come_up_in_proportion(spark, monkeypatch, large):
     assert all(0.3 * tokens <= half[i] <= 0.7 * tokens for i in range(small))
 
 
+def packed_sources(spark, **shares) -> tuple[list[Counter], list]:
+    """Tokens of each source in every sequence of 500, for 300 documents of 50 tokens a source."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = [(i, "a b c d e f g " * 7, "abc"[i % 3]) for i in range(900)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    pieces = pack(df, path, window=500, shares=shares).collect()
+    found = [Counter() for _ in range(90)]
+    for p in pieces:
+        found[p.sequence_id]["abc"[p.doc_id % 3]] += p.length
+    assert all(sum(x.values()) == 500 for x in found)
+    return found, pieces
+
+
+def test_packing_keeps_documents_whole_and_gives_the_asked_mixture(spark):
+    found, pieces = packed_sources(spark)
+    assert sum(p.length == p.doc_tokens for p in pieces) >= 0.8 * 900
+    assert all(abs(x[s] - 500 / 3) <= 100 for x in found for s in "abc")
+
+    found, _ = packed_sources(spark, a=0.6, b=0.3)
+    for x in found[:49]:  # until "a" runs out
+        assert abs(x["a"] - 300) <= 100 and abs(x["b"] - 150) <= 100 and abs(x["c"] - 50) <= 100
+    for x in found[51:60]:  # "b" and "c" go on as 3 to 1
+        assert x["a"] == 0 and abs(x["b"] - 375) <= 100
+
+    found, _ = packed_sources(spark, a=0.5, b=0.5)
+    assert all(x["c"] == 0 for x in found[:59]) and all(x["c"] == 500 for x in found[61:])
+    with pytest.raises(ValueError):
+        packed_sources(spark, a=0.7, b=0.5)
+
+
+def test_packing_an_empty_table_gives_no_rows(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    empty = spark.createDataFrame([], "doc_id long, text string, source string")
+    assert pack(empty, path).count() == 0 and pack(empty, path, shares={"a": 1.0}).count() == 0
+
+
 def test_words_encoded_once_give_the_ids_of_whole_texts():
     tokenizer = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     draw = random.Random(2)

@@ -217,3 +217,78 @@ def fatigue_alert_stream(
     return alerts.rows().join(_streaks(_daily_view(views)), ["driver_id", "start"]).select(
         "driver_id", "start", "alerted_driving"
     )
+
+
+PICKUP_WAIT_SCHEMA = (
+    "request_id bigint, client_id bigint, requested_at timestamp_ntz, driver_id bigint, picked_up_at timestamp_ntz"
+)
+
+
+def pickup_waits(spark: SparkSession, work_dir: str) -> BatchTable:
+    """What the late pickup stream has seen of each request so far."""
+    schema = spark.createDataFrame([], PICKUP_WAIT_SCHEMA).schema
+    merged = [F.max(name).alias(name) for name in schema.fieldNames()[1:]]
+    fold = lambda rows: rows.groupBy("request_id").agg(*merged)
+    return BatchTable(spark, f"{work_dir.rstrip('/')}/waits", schema, fold)
+
+
+def late_pickups(waits: DataFrame, minutes: int = 15) -> DataFrame:
+    """Dispatched requests without a pickup within ``minutes``, as far as ``waits`` tells.
+
+    The clock is the latest request or pickup time in ``waits``, so a request
+    is late as soon as any later row shows that its time is up.
+    """
+    clock = waits.agg(F.greatest(F.max("requested_at"), F.max("picked_up_at")).alias("clock"))
+    deadline = F.col("requested_at") + F.lit(dt.timedelta(minutes=minutes))
+    return (
+        waits.where("driver_id IS NOT NULL AND requested_at IS NOT NULL")
+        .withColumn("deadline", deadline)
+        .where("picked_up_at IS NULL OR picked_up_at > deadline")
+        .join(F.broadcast(clock), F.col("clock") >= F.col("deadline"))
+        .select("request_id", "client_id", "driver_id", "requested_at", "deadline")
+    )
+
+
+def late_pickup_alerts(
+    spark: SparkSession,
+    source_dir: str,
+    work_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    minutes: int = 15,
+) -> DataFrame:
+    """Alerts for dispatched requests that have no pickup ``minutes`` after they were made.
+
+    Each micro-batch adds its rows as one partition, which a replay replaces.
+    The alerts follow from all rows so far, so none waits for a pickup row, and
+    one that a late row disproves is gone the next time they are read. While
+    the stream runs, ``late_pickups(pickup_waits(spark, work_dir).rows())``
+    gives the alerts of the moment.
+    """
+    work = (work_dir or storage.job_dir(spark, "late_pickup_alerts")).rstrip("/")
+    waits = pickup_waits(spark, work)
+    given = {
+        "request": {"client_id": "client_id", "requested_at": "datetime"},
+        "dispatch": {"driver_id": "driver_id"},
+        "pickup": {"picked_up_at": "datetime"},
+    }
+    rows = reduce(
+        DataFrame.unionByName,
+        [
+            _stream_rows(spark, source_dir, name, max_files_per_trigger).select(
+                "request_id",
+                *[
+                    (F.col(cols[f.name]) if f.name in cols else F.lit(None)).cast(f.dataType).alias(f.name)
+                    for f in waits.schema.fields[1:]
+                ],
+            )
+            for name, cols in given.items()
+        ],
+    )
+    query = (
+        rows.writeStream.foreachBatch(lambda df, i: waits.write(df, str(i)))
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return late_pickups(waits.rows(), minutes)

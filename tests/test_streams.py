@@ -11,8 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from ridelens.plans import clients, drivers, ledger
+from ridelens.sources.schemas import SCHEMAS
 from ridelens.streaming import streams
 from tests.compare import rows_of, _key
+from tests.tables import combine, ride, ts, write_tables
 
 PIECES = 3
 
@@ -100,3 +102,33 @@ def test_replayed_batch_changes_nothing(spark, odd):
         table.write(events, batch)
         assert _sorted(table.rows().collect()) == first
     assert table.batches().groupBy("batch").count().count() == 2
+
+
+def test_late_pickups_resume_and_match_all_rows(spark, odd, arrivals):
+    source, add = arrivals
+    work = tempfile.mkdtemp(prefix="ridelens-late-")
+    for step in range(PIECES):
+        add(step)
+        got = streams.late_pickup_alerts(spark, source, work, 1)
+    want = duckdb.sql(f"""
+        WITH req AS (SELECT DISTINCT * FROM '{odd}/request.parquet'),
+             clock AS (SELECT max(datetime) AS now FROM (
+                 SELECT datetime FROM req UNION ALL SELECT datetime FROM '{odd}/pickup.parquet'))
+        SELECT r.request_id, r.client_id, d.driver_id, r.datetime, r.datetime + INTERVAL 15 MINUTE AS deadline
+        FROM req r JOIN '{odd}/dispatch.parquet' d USING (request_id)
+        LEFT JOIN '{odd}/pickup.parquet' p USING (request_id), clock
+        WHERE now >= deadline AND (p.datetime IS NULL OR p.datetime > deadline)""").fetchall()
+    assert want and _sorted(got.collect()) == _sorted(want)
+
+
+def test_a_late_row_withdraws_an_alert(spark):
+    first = combine(
+        ride(1, 5, "2014-01-01 10:00:00", 7), ride(2, 5, "2014-01-01 10:14:59", 8),
+        ride(3, 5, "2014-01-01 10:00:00"), ride(4, 6, "2014-01-01 10:00:00", 9, "2014-01-01 10:15:01"),
+    )
+    folder, work = write_tables(spark, first), tempfile.mkdtemp(prefix="ridelens-late-")
+    alerts = lambda: sorted(r.request_id for r in streams.late_pickup_alerts(spark, folder, work).collect())
+    assert alerts() == [1, 4]
+    late = spark.createDataFrame([(1, ts("2014-01-01 10:15:00"))], SCHEMAS["pickup"])
+    late.write.mode("append").parquet(f"{folder}/pickup.parquet")
+    assert alerts() == [4]

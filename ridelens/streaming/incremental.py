@@ -1,85 +1,74 @@
-"""Incremental view maintenance for the ride streams, all in Spark's state store.
-
-Stage rows arrive as one stream of events ``(request_id, stage, ...)``:
-
-1. ``dropDuplicates(request_id, stage)`` lets the first row of every stage of
-   every request through and drops its copies, however late they come;
-2. ``groupBy(request_id)`` keeps one streaming aggregate per request (update
-   mode), so a request is emitted only in a micro-batch that brought one of
-   its stages. Because each stage passes once, a request emitted with *all*
-   the stages a view needs has just been completed by that micro-batch: its
-   contribution to the view is counted exactly once, whatever the arrival
-   order.
-
-Both operators keep their state in the streaming state store (RocksDB by the
-session defaults) with incremental checkpoints. No watermark is set, so no
-late row is ever dropped. Contributions are additive deltas, folded by
-``foreachBatch`` into result tables (per driver and day, per client and month).
-A micro-batch writes its own deltas as one partition, which a replay replaces,
-and reading a table sums them, so a micro-batch costs about its own size.
+"""Incremental view maintenance for the ride streams.
+
+Stage rows arrive as one stream of rows per request, each with the fields that
+its stage gives. A micro-batch does three things:
+
+1. it folds its rows by request and keeps them as its own partition of the
+   table ``requests``, which is the streams' memory of every request;
+2. it looks up what earlier micro-batches kept of the same requests, and so has
+   each request as it was and as it is now;
+3. it adds to every view what the requests contribute now, less what they
+   contributed before. A copy changes nothing, and a late row corrects what was
+   missing, whatever the arrival order.
+
+The memory lies in Parquet files, not in executors' heaps, so it may grow far
+beyond them, and no late row is ever dropped. Views are small result tables (per
+driver and day, per client and month). A micro-batch writes its changes to them
+as one partition, which a replay replaces, and reading a view sums them. The
+first micro-batch has nothing to look up; a later one also reads, but doesn't
+shuffle or write, what the earlier ones kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from ridelens.functions.time import month_label
 from ridelens.sources.batches import BatchTable
 
-EVENT_FIELDS = {
-    "client_id": T.LongType(),
-    "driver_id": T.LongType(),
-    "t": T.TimestampNTZType(),
-    "amount": T.DecimalType(12, 2),
-}
+REQUEST_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("client_id", T.LongType()),
+        T.StructField("requested_at", T.TimestampNTZType()),
+        T.StructField("driver_id", T.LongType()),
+        T.StructField("picked_up_at", T.TimestampNTZType()),
+        T.StructField("dropped_off_at", T.TimestampNTZType()),
+        T.StructField("amount", T.DecimalType(12, 2)),
+    ]
+)
 
+STAGE_FIELDS = {
+    "request": {"client_id": "client_id", "requested_at": "datetime"},
+    "dispatch": {"driver_id": "driver_id"},
+    "pickup": {"picked_up_at": "datetime"},
+    "dropoff": {"dropped_off_at": "datetime"},
+    "billed": {"amount": "amount"},
+}
 
-def stage_events(name: str, rows: DataFrame) -> DataFrame:
-    """Rows of one stage table as ``(request_id, stage, client_id, driver_id, t, amount, arrival)``.
 
-    ``arrival`` is the micro-batch's timestamp, which Spark records with the
-    batch and reuses when the batch is replayed.
-    """
-    given = {
-        "request": {"client_id": F.col("client_id"), "t": F.col("datetime")},
-        "dispatch": {"driver_id": F.col("driver_id")},
-        "pickup": {"t": F.col("datetime")},
-        "dropoff": {"t": F.col("datetime")},
-        "billed": {"amount": F.col("amount")},
-    }[name]
-    cols = [F.col("request_id"), F.lit(name).alias("stage")]
-    for field, dtype in EVENT_FIELDS.items():
-        cols.append(given.get(field, F.lit(None)).cast(dtype).alias(field))
-    cols.append(F.current_timestamp().alias("arrival"))
-    return rows.select(*cols)
-
-
-def _of(stage: str, col: str) -> Column:
-    return F.max(F.when(F.col("stage") == stage, F.col(col)))
-
-
-def request_progress(events: DataFrame) -> DataFrame:
-    """Per request, the first row of each stage seen so far (streaming, update mode)."""
-    return (
-        events.dropDuplicates(["request_id", "stage"])
-        .groupBy("request_id")
-        .agg(
-            _of("request", "client_id").alias("client_id"),
-            _of("request", "t").alias("requested_at"),
-            F.min(F.when(F.col("stage") == "request", F.col("arrival"))).alias("request_arrival"),
-            _of("dispatch", "driver_id").alias("driver_id"),
-            _of("pickup", "t").alias("picked_up_at"),
-            _of("dropoff", "t").alias("dropped_off_at"),
-            F.min(F.when(F.col("stage") == "dropoff", F.col("arrival"))).alias("dropoff_arrival"),
-            _of("billed", "amount").alias("amount"),
-        )
+def stage_rows(name: str, rows: DataFrame) -> DataFrame:
+    """Rows of one stage table in the shape of ``REQUEST_SCHEMA``, other stages' fields NULL."""
+    given = {"request_id": "request_id", **STAGE_FIELDS[name]}
+    return rows.select(
+        *[
+            (F.col(given[f.name]) if f.name in given else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in REQUEST_SCHEMA.fields
+        ]
     )
 
 
+def by_request(rows: DataFrame) -> DataFrame:
+    """One row per request with all that ``rows`` tell of it; repeated rows are copies."""
+    return rows.groupBy("request_id").agg(*[F.max(name).alias(name) for name in REQUEST_SCHEMA.fieldNames()[1:]])
+
+
 TOTALS_SCHEMA = T.StructType(
     [
         T.StructField("k1", T.LongType()),
@@ -105,46 +94,53 @@ def _shape(df: DataFrame, **cols: Column) -> DataFrame:
     )
 
 
-def view_deltas(progress: DataFrame, view: str) -> DataFrame:
-    """The contribution changes a micro-batch of request progress makes to one view."""
-    has = F.col
-    done = has("requested_at").isNotNull() & has("dropped_off_at").isNotNull()
+def contributions(requests: DataFrame, view: str, sign: int = 1) -> DataFrame:
+    """What ``requests``, one row each, add to one view; with ``sign`` -1, what takes that back."""
+    has = lambda *names: reduce(Column.__and__, [F.col(name).isNotNull() for name in names])
+    n = F.lit(sign)
     month = month_label(F.col("requested_at"))
     if view == "daily":
-        driven = (
-            has("driver_id").isNotNull()
-            & has("picked_up_at").isNotNull()
-            & has("dropped_off_at").isNotNull()
-        )
         return _shape(
-            progress.where(driven),
+            requests.where(has("driver_id", "picked_up_at", "dropped_off_at")),
             k1=F.col("driver_id"),
             day=F.to_date("dropped_off_at"),
-            dur_us=F.timestamp_diff("MICROSECOND", F.col("picked_up_at"), F.col("dropped_off_at")),
-            n=F.lit(1),
+            dur_us=n * F.timestamp_diff("MICROSECOND", F.col("picked_up_at"), F.col("dropped_off_at")),
+            n=n,
         )
     if view == "months":
-        return _shape(progress.where(done), k1=F.col("client_id"), k2=month, n=F.lit(1))
+        return _shape(requests.where(has("requested_at", "dropped_off_at")), k1=F.col("client_id"), k2=month, n=n)
     if view == "spend":
         return _shape(
-            progress.where(done & has("amount").isNotNull()),
+            requests.where(has("requested_at", "dropped_off_at", "amount")),
             k1=F.col("client_id"),
             k2=month,
-            amount=F.col("amount"),
-            n=F.lit(1),
+            amount=n * F.col("amount"),
+            n=n,
         )
     if view == "orphan_dropoff":
-        # A dropoff without its request counts +1; when the request arrives in
-        # a later micro-batch than the dropoff, that count is taken back.
-        arrived = progress.where(has("dropped_off_at").isNotNull()).select(
-            F.when(has("requested_at").isNull(), F.lit(1))
-            .when(has("dropoff_arrival") < has("request_arrival"), F.lit(-1))
-            .alias("n")
-        )
-        return _shape(arrived.where(has("n").isNotNull()), n=F.col("n"))
+        return _shape(requests.where(has("dropped_off_at") & ~has("requested_at")), n=n)
     raise ValueError(view)
 
 
+def add_batch(kept: BatchTable, views: dict[str, BatchTable], rows: DataFrame, batch: str) -> None:
+    """Keep a micro-batch's rows and add what they change to every view."""
+    kept.write(rows, batch)
+    new = kept.batches().where(F.col("batch") == batch).drop("batch")
+    earlier = kept.batches().where(F.col("batch") != batch).drop("batch")
+    known = not earlier.isEmpty()
+    if known:
+        touched = new.select(F.col("request_id").alias("touched"))
+        earlier = earlier.join(touched, F.col("request_id").eqNullSafe(F.col("touched")), "left_semi").persist()
+        new = by_request(new.union(earlier)).persist()
+        before = by_request(earlier)
+    for view, table in views.items():
+        changes = contributions(new, view)
+        table.write(changes.union(contributions(before, view, -1)) if known else changes, batch)
+    if known:
+        new.unpersist()
+        earlier.unpersist()
+
+
 def _totals_fold(keys: list[str]):
     def fold(df: DataFrame) -> DataFrame:
         grouped = df.groupBy(*keys) if keys else df.groupBy()
@@ -162,7 +158,7 @@ def view_tables(
     spark: SparkSession, work_dir: str, views: list[str] | None = None
 ) -> dict[str, BatchTable]:
     return {
-        view: BatchTable(spark, f"{work_dir}/views/{view}", TOTALS_SCHEMA, _totals_fold(keys))
+        view: BatchTable(spark, f"{work_dir}/totals/{view}", TOTALS_SCHEMA, _totals_fold(keys))
         for view, keys in VIEW_KEYS.items()
         if views is None or view in views
     }
@@ -194,52 +190,39 @@ def run_incremental(
     read_stream: Callable[[SparkSession, str, str, int | None], DataFrame] | None = None,
     views: list[str] | None = None,
 ) -> dict[str, BatchTable]:
-    """Run the progress stream over ``tables`` until no new file is left; return the view tables.
+    """Run the stream over ``tables`` until no new file is left; return the view tables.
 
     ``views`` names the maintained views (default all). Client rows, when
-    ``client`` is among the tables, are de-duplicated by their own stream and
-    appended to a ``client`` table of (client_id, email).
+    ``client`` is among the tables, are gathered by their own stream in a
+    ``client`` table of (client_id, email).
     """
     work = work_dir.rstrip("/")
-    events = None
-    for name in [n for n in tables if n != "client"]:
-        part = stage_events(name, read_stream(spark, source_dir, name, max_files_per_trigger))
-        events = part if events is None else events.unionByName(part)
+    rows = reduce(
+        DataFrame.unionByName,
+        [
+            stage_rows(name, read_stream(spark, source_dir, name, max_files_per_trigger))
+            for name in tables
+            if name != "client"
+        ],
+    )
+    kept = BatchTable(spark, f"{work}/requests", REQUEST_SCHEMA, by_request)
     results = view_tables(spark, work, views)
-    queries = []
-
-    def apply(progress: DataFrame, batch_id: int) -> None:
-        tag = str(batch_id)
-        progress = progress.persist()
-        for view, table in list(results.items()):
-            if view in VIEW_KEYS:
-                table.write(view_deltas(progress, view), tag)
+
+    def apply(batch_rows: DataFrame, batch_id: int) -> None:
+        add_batch(kept, results, batch_rows, str(batch_id))
         if after_batch is not None:
-            after_batch(results, tag)
-        progress.unpersist()
+            after_batch(results, str(batch_id))
 
+    def start(stream: DataFrame, name: str, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{work}/checkpoints/{name}")
+        return writer.trigger(availableNow=True).start()
+
+    queries, clients = [start(rows, "requests", apply)], {}
     if "client" in tables:
-        # The stream lets each client_id through once, so batches only add up.
-        client_table = BatchTable(spark, f"{work}/client", CLIENT_SCHEMA)
-        clients = read_stream(spark, source_dir, "client", max_files_per_trigger).select(
-            "client_id", "email"
-        )
-        queries.append(
-            clients.dropDuplicates(["client_id"])
-            .writeStream.foreachBatch(lambda df, i: client_table.write(df, str(i)))
-            .option("checkpointLocation", f"{work}/client_checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
-        results["client"] = client_table
-    queries.append(
-        request_progress(events)
-        .writeStream.outputMode("update")
-        .foreachBatch(apply)
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+        table = BatchTable(spark, f"{work}/clients", CLIENT_SCHEMA, lambda df: df.dropDuplicates(["client_id"]))
+        stream = read_stream(spark, source_dir, "client", max_files_per_trigger).select("client_id", "email")
+        queries.append(start(stream, "clients", lambda df, i: table.write(df, str(i))))
+        clients = {"client": table}
     for query in queries:
         query.awaitTermination()
-    return results
+    return results | clients

@@ -5,9 +5,8 @@ table), in any order, late, repeated, and stage rows before their request.
 No watermark is used, because no late row may be dropped.
 
 * Active months, daily driving, fatigue alerts and monthly spend are kept by
-  ``ridelens.streaming.incremental``: per-request progress lives in Spark's
-  state store, each completed contribution is added once to a small result
-  table, and each micro-batch costs about its own size.
+  ``ridelens.streaming.incremental``: each micro-batch keeps its rows per request
+  as one partition of a table and adds what they change to a small result table.
 * The ride ledger is per-request state itself; each micro-batch is one more
   partition of it (see ``ridelens.plans.ledger``).
 

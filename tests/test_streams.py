@@ -12,7 +12,8 @@ import pytest
 
 from ridelens.plans import clients, drivers, ledger
 from ridelens.sources.schemas import SCHEMAS
-from ridelens.streaming import streams
+from ridelens.sources.batches import BatchTable
+from ridelens.streaming import incremental, streams
 from tests.compare import rows_of, _key
 from tests.tables import combine, ride, ts, write_tables
 
@@ -132,3 +133,25 @@ def test_a_late_row_withdraws_an_alert(spark):
     late = spark.createDataFrame([(1, ts("2014-01-01 10:15:00"))], SCHEMAS["pickup"])
     late.write.mode("append").parquet(f"{folder}/pickup.parquet")
     assert alerts() == [4]
+
+
+@pytest.mark.parametrize("stream", [streams.driver_daily_driving_stream], ids=lambda f: f.__name__)
+def test_streams_keep_no_rows_in_executors(spark, odd, stream):
+    work = tempfile.mkdtemp(prefix="ridelens-state-")
+    stream(spark, odd, work)
+    assert "state" not in {os.path.basename(folder) for folder, _, _ in os.walk(work)}
+
+
+def test_copies_and_replays_add_nothing_to_a_view(spark):
+    work = tempfile.mkdtemp(prefix="ridelens-copies-")
+    kept = BatchTable(spark, f"{work}/requests", incremental.REQUEST_SCHEMA, incremental.by_request)
+    views = incremental.view_tables(spark, work, ["daily"])
+    shape = lambda name, *row: incremental.stage_rows(name, spark.createDataFrame([row], SCHEMAS[name]))
+    dispatch, pickup = shape("dispatch", 1, 7), shape("pickup", 1, ts("2014-01-01 10:00:00"))
+    dropoff = shape("dropoff", 1, ts("2014-01-01 10:30:00"))
+    rides = lambda: [(r.k1, r.dur_us, r.n) for r in incremental.current(views["daily"]).collect()]
+    incremental.add_batch(kept, views, dropoff.union(dispatch), "0")
+    assert rides() == []
+    for batch, rows in (("1", pickup), ("1", pickup), ("2", dropoff.union(dropoff)), ("3", pickup), ("3", pickup)):
+        incremental.add_batch(kept, views, rows, batch)
+        assert rides() == [(7, 30 * 60 * 1_000_000, 1)]

@@ -135,7 +135,14 @@ def test_a_late_row_withdraws_an_alert(spark):
     assert alerts() == [4]
 
 
-@pytest.mark.parametrize("stream", [streams.driver_daily_driving_stream], ids=lambda f: f.__name__)
+@pytest.mark.parametrize(
+    "stream",
+    [
+        streams.driver_daily_driving_stream,
+        streams.active_months_stream,
+    ],
+    ids=lambda f: f.__name__,
+)
 def test_streams_keep_no_rows_in_executors(spark, odd, stream):
     work = tempfile.mkdtemp(prefix="ridelens-state-")
     stream(spark, odd, work)

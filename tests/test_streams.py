@@ -141,6 +141,7 @@ def test_a_late_row_withdraws_an_alert(spark):
         streams.driver_daily_driving_stream,
         streams.active_months_stream,
         streams.fatigue_alert_stream,
+        streams.monthly_spend_stream,
     ],
     ids=lambda f: f.__name__,
 )

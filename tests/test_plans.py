@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ridelens.plans import clients, drivers, monthly, quality, ratings, routes
+from ridelens.sources.tables import RideTables
 from tests.tables import combine, ride, write_tables
 
 ANALYSES = [
@@ -67,3 +68,11 @@ def test_fatigue_streaks_share_out_the_choices_of_breaks(spark, monkeypatch):
         assert sorted((r.breaks.seconds // 60, r.copies) for r in found.collect()) == [(30, 3), (50, 9), (70, 9), (90, 3)]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", shuffles)
+
+
+def test_monthly_figures_share_out_the_requests(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(monthly, "REQUESTS_PER_TASK", 100)
+    tables = RideTables(spark, sf_small)
+    tasks = tables.raw("request").count() // 100
+    staged = monthly._staged_requests(tables, ["dispatch", "dropoff", "billed"])
+    assert tasks > 8 and staged.rdd.getNumPartitions() == tasks

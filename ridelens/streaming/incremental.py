@@ -53,20 +53,31 @@ STAGE_FIELDS = {
 }
 
 
-def stage_rows(name: str, rows: DataFrame) -> DataFrame:
-    """Rows of one stage table in the shape of ``REQUEST_SCHEMA``, other stages' fields NULL."""
+def request_schema(tables: list[str]) -> T.StructType:
+    """The fields of ``REQUEST_SCHEMA`` that the stages among ``tables`` give."""
+    given = {"request_id"}.union(*[STAGE_FIELDS.get(name, {}) for name in tables])
+    return T.StructType([f for f in REQUEST_SCHEMA.fields if f.name in given])
+
+
+def stage_rows(name: str, rows: DataFrame, schema: T.StructType = REQUEST_SCHEMA) -> DataFrame:
+    """Rows of one stage table in the shape of ``schema``, other stages' fields NULL."""
     given = {"request_id": "request_id", **STAGE_FIELDS[name]}
     return rows.select(
         *[
             (F.col(given[f.name]) if f.name in given else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in REQUEST_SCHEMA.fields
+            for f in schema.fields
         ]
     )
 
 
 def by_request(rows: DataFrame) -> DataFrame:
-    """One row per request with all that ``rows`` tell of it; repeated rows are copies."""
-    return rows.groupBy("request_id").agg(*[F.max(name).alias(name) for name in REQUEST_SCHEMA.fieldNames()[1:]])
+    """One row per request with all that ``rows`` tell of it; repeated rows are copies.
+
+    A request has few rows, and these seldom lie in one task's input. So they are
+    brought together first: folding before that takes time and memory for nothing.
+    """
+    fields = [name for name in rows.columns if name != "request_id"]
+    return rows.repartition("request_id").groupBy("request_id").agg(*[F.max(name).alias(name) for name in fields])
 
 
 TOTALS_SCHEMA = T.StructType(
@@ -86,6 +97,7 @@ VIEW_KEYS = {
     "orphan_dropoff": [],
     "spend": ["k1", "k2"],
 }
+VIEW_SUMS = {"daily": ["dur_us", "n"], "months": ["n"], "orphan_dropoff": ["n"], "spend": ["amount", "n"]}
 
 
 def _shape(df: DataFrame, **cols: Column) -> DataFrame:
@@ -96,6 +108,8 @@ def _shape(df: DataFrame, **cols: Column) -> DataFrame:
 
 def contributions(requests: DataFrame, view: str, sign: int = 1) -> DataFrame:
     """What ``requests``, one row each, add to one view; with ``sign`` -1, what takes that back."""
+    absent = [f for f in REQUEST_SCHEMA.fields if f.name not in requests.columns]
+    requests = requests.withColumns({f.name: F.lit(None).cast(f.dataType) for f in absent})
     has = lambda *names: reduce(Column.__and__, [F.col(name).isNotNull() for name in names])
     n = F.lit(sign)
     month = month_label(F.col("requested_at"))
@@ -141,14 +155,9 @@ def add_batch(kept: BatchTable, views: dict[str, BatchTable], rows: DataFrame, b
         earlier.unpersist()
 
 
-def _totals_fold(keys: list[str]):
+def _totals_fold(keys: list[str], sums: list[str]):
     def fold(df: DataFrame) -> DataFrame:
-        grouped = df.groupBy(*keys) if keys else df.groupBy()
-        out = grouped.agg(
-            F.sum("dur_us").alias("dur_us"),
-            F.sum("amount").cast("decimal(22,2)").alias("amount"),
-            F.sum("n").alias("n"),
-        )
+        out = df.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in sums])
         return _shape(out, **{c: F.col(c) for c in out.columns})
 
     return fold
@@ -158,7 +167,7 @@ def view_tables(
     spark: SparkSession, work_dir: str, views: list[str] | None = None
 ) -> dict[str, BatchTable]:
     return {
-        view: BatchTable(spark, f"{work_dir}/totals/{view}", TOTALS_SCHEMA, _totals_fold(keys))
+        view: BatchTable(spark, f"{work_dir}/totals/{view}", TOTALS_SCHEMA, _totals_fold(keys, VIEW_SUMS[view]))
         for view, keys in VIEW_KEYS.items()
         if views is None or view in views
     }
@@ -196,16 +205,16 @@ def run_incremental(
     ``client`` is among the tables, are gathered by their own stream in a
     ``client`` table of (client_id, email).
     """
-    work = work_dir.rstrip("/")
+    work, schema = work_dir.rstrip("/"), request_schema(tables)
     rows = reduce(
         DataFrame.unionByName,
         [
-            stage_rows(name, read_stream(spark, source_dir, name, max_files_per_trigger))
+            stage_rows(name, read_stream(spark, source_dir, name, max_files_per_trigger), schema)
             for name in tables
             if name != "client"
         ],
     )
-    kept = BatchTable(spark, f"{work}/requests", REQUEST_SCHEMA, by_request)
+    kept = BatchTable(spark, f"{work}/requests", schema, by_request)
     results = view_tables(spark, work, views)
 
     def apply(batch_rows: DataFrame, batch_id: int) -> None:

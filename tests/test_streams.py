@@ -164,3 +164,13 @@ def test_copies_and_replays_add_nothing_to_a_view(spark):
     for batch, rows in (("1", pickup), ("1", pickup), ("2", dropoff.union(dropoff)), ("3", pickup), ("3", pickup)):
         incremental.add_batch(kept, views, rows, batch)
         assert rides() == [(7, 30 * 60 * 1_000_000, 1)]
+
+
+def test_requests_are_brought_together_before_folding_and_keep_given_fields(spark, odd):
+    rows = incremental.stage_rows("billed", spark.read.parquet(f"{odd}/billed.parquet"))
+    plan = incremental.by_request(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and plan.rindex("HashAggregate") < plan.index("Exchange")
+    work = tempfile.mkdtemp(prefix="ridelens-fields-")
+    streams.monthly_spend_stream(spark, odd, work)
+    kept = set(spark.read.parquet(f"{work}/requests").columns)
+    assert kept == {"request_id", "client_id", "requested_at", "dropped_off_at", "amount", "batch"}

@@ -38,8 +38,11 @@ class BatchTable:
         """The rows as written, with the name of their ``batch``."""
         schema = T.StructType([*self.schema.fields, T.StructField("batch", T.StringType())])
         if not storage.exists(self.spark, self.path):
-            return self.spark.createDataFrame([], schema)
+            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]).limit(0)
         return self.spark.read.schema(schema).parquet(self.path)
 
     def rows(self) -> DataFrame:
-        return self.fold(self.batches().drop("batch"))
+        """The batches folded together; a single one was folded when it was written."""
+        written = [name for name in storage.list_names(self.spark, self.path) if name.startswith("batch=")]
+        rows = self.batches().drop("batch")
+        return rows if len(written) == 1 else self.fold(rows)

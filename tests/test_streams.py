@@ -174,3 +174,14 @@ def test_requests_are_brought_together_before_folding_and_keep_given_fields(spar
     streams.monthly_spend_stream(spark, odd, work)
     kept = set(spark.read.parquet(f"{work}/requests").columns)
     assert kept == {"request_id", "client_id", "requested_at", "dropped_off_at", "amount", "batch"}
+
+
+def test_a_single_batch_is_not_folded_again(spark):
+    schema = spark.createDataFrame([], "k long, n long").schema
+    fold = lambda df: df.groupBy("k").agg({"n": "sum"}).toDF("k", "n")
+    table = BatchTable(spark, tempfile.mkdtemp(prefix="ridelens-fold-") + "/t", schema, fold)
+    shuffles = lambda: "Exchange" in table.rows()._jdf.queryExecution().executedPlan().toString()
+    table.write(spark.createDataFrame([(1, 2), (1, 3)], schema), "0")
+    assert not shuffles() and table.rows().collect() == [(1, 5)]
+    table.write(spark.createDataFrame([(1, 4)], schema), "1")
+    assert shuffles() and table.rows().collect() == [(1, 9)]

@@ -64,8 +64,8 @@ def _run(spark, source_dir, work, tables, views, max_files, after_batch=None):
     )
 
 
-def _daily_view(views) -> DataFrame:
-    return incremental.current(views["daily"]).select(
+def _daily_view(views, which: str = "true") -> DataFrame:
+    return incremental.current(views["daily"]).where(which).select(
         F.col("k1").alias("driver_id"),
         "day",
         incremental.interval_of_micros(F.col("dur_us")).alias("driving"),
@@ -174,10 +174,10 @@ def ride_ledger_stream(
 ALERT_SCHEMA = "driver_id bigint, start date"
 
 
-def _streaks(daily: DataFrame, long_day: dt.timedelta = drivers.LONG_DAY) -> DataFrame:
-    runs = consecutive_runs_of(
-        daily.where(F.col("driving") > F.lit(long_day)), "driver_id", "day", "driving", 3
-    )
+def _streaks(views, long_day: dt.timedelta = drivers.LONG_DAY) -> DataFrame:
+    # Few days are long, so they are picked by the stored number before anything else is done.
+    long_days = _daily_view(views, f"dur_us > {long_day // dt.timedelta(microseconds=1)}")
+    runs = consecutive_runs_of(long_days, "driver_id", "day", "driving", 3)
     return runs.select(
         "driver_id",
         "start",
@@ -193,8 +193,7 @@ def fatigue_alert_stream(
 ) -> DataFrame:
     """One alert per three-day run of over-twelve-hour driving days, emitted once.
 
-    After each micro-batch the daily driving of the drivers it touched is
-    searched for runs. Runs not yet alerted go to the alert log, in the
+    After each micro-batch the long days are searched for runs. Runs not yet alerted go to the alert log, in the
     partition of that micro-batch, and an alert is never raised again. The
     result lists the alerts with the run's driving in the current data.
     """
@@ -203,9 +202,8 @@ def fatigue_alert_stream(
     alerts = BatchTable(spark, f"{work}/alerts", schema, lambda rows: rows.distinct())
 
     def raise_alerts(views, batch: str) -> None:
-        touched = views["daily"].batches().where(F.col("batch") == batch).select(F.col("k1").alias("driver_id")).distinct()
         known = alerts.batches().where(F.col("batch") != batch)
-        found = _streaks(_daily_view(views).join(touched, "driver_id", "left_semi"))
+        found = _streaks(views)
         # Written to the partition this micro-batch would replace, so known alerts are read first.
         alerts.write(materialize(found.join(known, ["driver_id", "start"], "left_anti")), batch)
 
@@ -213,7 +211,7 @@ def fatigue_alert_stream(
         spark, source_dir, work, ["dispatch", "pickup", "dropoff"], ["daily"], max_files_per_trigger,
         raise_alerts,
     )
-    return alerts.rows().join(_streaks(_daily_view(views)), ["driver_id", "start"]).select(
+    return alerts.rows().join(_streaks(views), ["driver_id", "start"]).select(
         "driver_id", "start", "alerted_driving"
     )
 

@@ -185,3 +185,10 @@ def test_a_single_batch_is_not_folded_again(spark):
     assert not shuffles() and table.rows().collect() == [(1, 5)]
     table.write(spark.createDataFrame([(1, 4)], schema), "1")
     assert shuffles() and table.rows().collect() == [(1, 9)]
+
+
+def test_long_days_are_picked_where_they_are_read(spark, odd):
+    work = tempfile.mkdtemp(prefix="ridelens-long-")
+    streams.fatigue_alert_stream(spark, odd, work)
+    streaks = streams._streaks(incremental.view_tables(spark, work, ["daily"]))
+    assert "GreaterThan(dur_us,43200000000)" in streaks._jdf.queryExecution().executedPlan().toString()

@@ -18,6 +18,7 @@ from tests.compare import rows_of, _key
 from tests.tables import combine, ride, ts, write_tables
 
 PIECES = 3
+RIDE = ride(1, 5, "2014-01-01 10:00:00", 7, "2014-01-01 10:05:00", "2014-01-01 10:30:00", "9.50")
 
 
 def _sorted(df_rows):
@@ -166,12 +167,13 @@ def test_copies_and_replays_add_nothing_to_a_view(spark):
         assert rides() == [(7, 30 * 60 * 1_000_000, 1)]
 
 
-def test_requests_are_brought_together_before_folding_and_keep_given_fields(spark, odd):
-    rows = incremental.stage_rows("billed", spark.read.parquet(f"{odd}/billed.parquet"))
+def test_requests_are_brought_together_before_folding_and_keep_given_fields(spark):
+    folder = write_tables(spark, RIDE)
+    rows = incremental.stage_rows("billed", spark.read.parquet(f"{folder}/billed.parquet"))
     plan = incremental.by_request(rows)._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and plan.rindex("HashAggregate") < plan.index("Exchange")
     work = tempfile.mkdtemp(prefix="ridelens-fields-")
-    streams.monthly_spend_stream(spark, odd, work)
+    streams.monthly_spend_stream(spark, folder, work)
     kept = set(spark.read.parquet(f"{work}/requests").columns)
     assert kept == {"request_id", "client_id", "requested_at", "dropped_off_at", "amount", "batch"}
 
@@ -187,8 +189,8 @@ def test_a_single_batch_is_not_folded_again(spark):
     assert shuffles() and table.rows().collect() == [(1, 9)]
 
 
-def test_long_days_are_picked_where_they_are_read(spark, odd):
+def test_long_days_are_picked_where_they_are_read(spark):
     work = tempfile.mkdtemp(prefix="ridelens-long-")
-    streams.fatigue_alert_stream(spark, odd, work)
+    streams.fatigue_alert_stream(spark, write_tables(spark, RIDE), work)
     streaks = streams._streaks(incremental.view_tables(spark, work, ["daily"]))
     assert "GreaterThan(dur_us,43200000000)" in streaks._jdf.queryExecution().executedPlan().toString()

@@ -11,11 +11,13 @@ Among the documents that share a prefix shingle, the one with most company is
 compared with all others first. That ties large families together at a cost in
 proportion to their size. Pairs still apart after that meet directly, in
 blocks, and most of these are told apart by small sketches of their sets.
+
+Prefixes and sketches are written once and read where they are needed. Only
+numbers are shuffled, and a text only to a document it may be similar to.
 """
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Iterator
 
@@ -23,8 +25,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from ridelens.llm.text import mix, read_table, shingle_hashes, shingle_set, stored, word_hashes, words_of
 from ridelens.operators.components import connected_components
@@ -36,7 +39,9 @@ ORDERS = 3
 CELLS = 1 << 16  # frequencies are counted by hash cell, so that their table has a fixed size
 SKETCH = 16  # 64-bit words in a set's sketch
 BLOCK_ROWS = 1000  # documents of one shingle that meet in a block
-BROADCAST_KEYS = 1_000_000  # keys sent to every executor to pick rows; more are joined by a shuffle
+BROADCAST_KEYS = 2_000_000  # keys sent to every executor to pick rows; more are joined by a shuffle
+BROADCAST_ROWS = 500_000  # the same for rows with several columns
+PARTNERS = 200  # texts that one task compares with the same text in a row
 DIRECT_PAIRS = 1000  # pairs per document that are worth comparing without another round
 
 
@@ -78,17 +83,37 @@ def set_key(shingles: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).view(np.int64))
 
 
-def sketch(shingles: np.ndarray) -> np.ndarray:
+def sketch(shingles: np.ndarray, words: int = SKETCH) -> np.ndarray:
     """One bit per hash cell, telling whether the set has an odd number of shingles there.
 
     Two sketches differ in no more bits than the sets have shingles apart.
     """
-    odd = np.bincount((shingles & np.uint64(64 * SKETCH - 1)).astype(np.int64), minlength=64 * SKETCH) & 1
+    odd = np.bincount((shingles & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
+def wide_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A sketch with at least two cells per shingle, so that it tells large sets apart too."""
+    return sketch(shingles, max(SKETCH, 1 << (len(shingles) // 32).bit_length()))
+
+
+@F.pandas_udf(LongType())
+def _bits_apart(first: pd.Series, second: pd.Series) -> pd.Series:
+    """In how many bits two wide sketches differ; the longer one is folded to the other's length."""
+    found = []
+    for a, b in zip(first, second):
+        words = min(len(a), len(b))
+        a, b = (np.bitwise_xor.reduce(np.asarray(x, np.int64).reshape(-1, words), axis=0) for x in (a, b))
+        found.append(int(np.bitwise_count((a ^ b).view(np.uint64)).sum()))
+    return pd.Series(found, dtype="int64")
+
+
 def _described(docs: DataFrame, size: int, min_percent: int, orders: int) -> DataFrame:
-    """Each document with its set's hash, size, prefixes and sketch."""
+    """Each document with a number of its own and its set's hash, size, prefixes and sketch.
+
+    Of the first prefix's shingles 48 bits are kept: rarely do two shingles become
+    one, which costs a comparison and loses no pair.
+    """
     frequencies = _frequencies(docs, size)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -96,16 +121,18 @@ def _described(docs: DataFrame, size: int, min_percent: int, orders: int) -> Dat
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 shingles = shingle_set(text, size)
-                marks = (None, None, None)
+                marks = (None, None, None, None)
                 if len(shingles):
                     first, *others = prefixes(shingles, frequencies, min_percent, orders)
                     others = [(x >> np.uint64(32)).astype(np.uint32).view(np.int32) for x in others]
-                    marks = (first.view(np.int64), others, sketch(shingles))
+                    marks = ((first >> np.uint64(16)).view(np.int64), others, sketch(shingles), wide_sketch(shingles))
                 rows.append((doc_id, len(shingles), set_key(shingles), *marks))
-            yield pd.DataFrame(rows, columns=["doc_id", "size", "key", "prefix", "others", "sketch"])
+            yield pd.DataFrame(rows, columns=["doc_id", "size", "key", "prefix", "others", "sketch", "wide"])
 
-    schema = "doc_id long, size long, key long, prefix array<long>, others array<array<int>>, sketch array<long>"
-    return stored(docs.mapInPandas(run, schema), "similar_sets_described")
+    schema = "doc_id long, size long, key long, prefix array<long>, others array<array<int>>"
+    schema += ", sketch array<long>, wide array<long>"
+    described = docs.mapInPandas(run, schema).withColumn("id", F.monotonically_increasing_id())
+    return stored(described, "similar_sets_described")
 
 
 def _sizes_fit(size: Column, size2: Column, min_percent: int) -> Column:
@@ -116,17 +143,12 @@ def _sizes_fit(size: Column, size2: Column, min_percent: int) -> Column:
 def _close(min_percent: int) -> Column:
     """Whether two sets can be similar, judged by their sizes and sketches."""
     apart = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch2")[i])) for i in range(SKETCH)), F.lit(0))
-    return _sizes_fit(F.col("size"), F.col("size2"), min_percent) & (
-        (100 + min_percent) * apart <= (100 - min_percent) * (F.col("size") + F.col("size2"))
-    )
+    return _sizes_fit(F.col("size"), F.col("size2"), min_percent) & _few(apart, min_percent)
 
 
-def _paired(pairs: DataFrame, facts: DataFrame, key: str, *names: str) -> DataFrame:
-    """``pairs`` with the named facts of both sides: ``key`` finds the first side's, ``key`` and 2 the second's."""
-    for mark in ("2", ""):
-        side = facts.select(F.col(key).alias(key + mark), *[F.col(name).alias(name + mark) for name in names])
-        pairs = pairs.join(side, key + mark)
-    return pairs
+def _few(apart: Column, min_percent: int) -> Column:
+    """Whether similar sets of these sizes can have so many shingles apart."""
+    return (100 + min_percent) * apart <= (100 - min_percent) * (F.col("size") + F.col("size2"))
 
 
 def _picked(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -134,39 +156,61 @@ def _picked(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(keys.distinct(), BROADCAST_KEYS), keys.columns, "left_semi")
 
 
-def _links(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, min_percent: int, orders: int) -> DataFrame:
+def _paired(pairs: DataFrame, described: DataFrame, *names: str) -> DataFrame:
+    """``pairs (a, b)`` with the named facts of both documents, those of ``b`` marked by a 2."""
+    facts = _picked(described.select("id", *names), pairs.select(F.explode(F.array("a", "b")).alias("id")))
+    for side, mark in (("b", "2"), ("a", "")):
+        pairs = pairs.join(facts.select(F.col("id").alias(side), *[F.col(x).alias(x + mark) for x in names]), side)
+    return pairs
+
+
+def _links(docs: DataFrame, described: DataFrame, pairs: DataFrame, size: int, min_percent: int, orders: int) -> DataFrame:
     """Those of ``pairs (a, b)`` that pass every filter and whose full sets are similar enough."""
     share = F.lit(True)
     for order in range(orders - 1):
         share &= F.arrays_overlap(F.col("others")[order], F.col("others2")[order])
-    pairs = materialize(pairs.select(F.col("a").alias("key"), F.col("b").alias("key2")).distinct())
-    facts = materialize(_picked(classes.drop("prefix"), pairs.select(F.explode(F.array("key", "key2")).alias("key"))))
-    passed = _paired(pairs, facts, "key", "doc_id", "size", "sketch", "others").where(_close(min_percent) & share)
-    passed = materialize(passed.select("key", "key2", "doc_id", "doc_id2"))
-    texts = _picked(docs, passed.select(F.explode(F.array("doc_id", "doc_id2")).alias("doc_id")))
-    texts = stored(texts.distinct(), "similar_sets_texts")
+    pairs = materialize(pairs.select("a", "b").distinct())
+    pairs = materialize(_paired(pairs, described, "size", "sketch").where(_close(min_percent)).select("a", "b"))
+    wide = _few(_bits_apart("wide", "wide2"), min_percent)
+    pairs = materialize(_paired(pairs, described, "size", "wide").where(wide).select("a", "b"))
+    passed = materialize(_paired(pairs, described, "doc_id", "key", "others").where(share).drop("others", "others2"))
+    return materialize(_compared(docs, passed, size, min_percent))
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        @functools.lru_cache(maxsize=4)  # the pairs of one document come together
-        def shingles(text: str) -> tuple[int, np.ndarray]:
-            found = shingle_set(text, size)
-            return set_key(found), found
 
+def _compared(docs: DataFrame, pairs: DataFrame, size: int, min_percent: int) -> DataFrame:
+    """Those of ``pairs (a, b)`` whose full sets are similar enough.
+
+    The text of each ``b`` is sent to its ``a``, whose own text comes first and only
+    once. If ``a`` has many partners, several tasks share them.
+    """
+    parts = F.ceil(F.count("*").over(Window.partitionBy("a")) / PARTNERS)
+    dealt = materialize(pairs.withColumn("part", F.pmod(F.xxhash64("b"), parts)))
+    wanted = dealt.select("a", "part", F.col("a").alias("b"), "doc_id", "key").distinct().union(
+        dealt.select("a", "part", "b", "doc_id2", "key2")
+    )
+    texts = _picked(docs, wanted.select("doc_id")).join(broadcast_if_small(wanted, BROADCAST_ROWS), "doc_id")
+    texts = texts.select("a", "part", "b", "key", "text").repartition("a", "part")
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, first = None, None
         for batch in batches:
             similar = []
-            for a, b, text, text2 in zip(batch["key"], batch["key2"], batch["text"], batch["text2"]):
-                (key, first), (key2, second) = shingles(text), shingles(text2)
-                common = len(np.intersect1d(first, second, assume_unique=True))
-                union = len(first) + len(second) - common
-                # Another text of the same doc_id doesn't count.
-                similar.append((a, b) == (key, key2) and 100 * common >= min_percent * union)
-            yield pd.DataFrame({"a": batch["key"], "b": batch["key2"]})[similar]
+            for a, b, key, text in zip(batch["a"], batch["b"], batch["key"], batch["text"]):
+                shingles = shingle_set(text, size)
+                known = set_key(shingles) == key  # another text of the same doc_id doesn't count
+                if known and a == b:
+                    current, first = a, shingles
+                if not known or a == b or a != current:
+                    similar.append(False)
+                    continue
+                common = len(np.intersect1d(first, shingles, assume_unique=True))
+                similar.append(100 * common >= min_percent * (len(first) + len(shingles) - common))
+            yield batch.loc[similar, ["a", "b"]]
 
-    texts = _paired(passed, texts, "doc_id", "text").select("key", "key2", "text", "text2")
-    return materialize(texts.mapInPandas(compare, "a long, b long"))
+    return texts.sortWithinPartitions("a", "part", F.col("a") != F.col("b")).mapInPandas(compare, "a long, b long")
 
 
-def _pairs_apart(entries: DataFrame, classes: DataFrame, min_percent: int) -> DataFrame:
+def _pairs_apart(entries: DataFrame, described: DataFrame, min_percent: int) -> DataFrame:
     """Pairs ``(a, b)`` of documents that share a prefix shingle, could be similar and aren't connected.
 
     The documents of a frequent shingle are dealt out to blocks, and every pair of
@@ -174,18 +218,18 @@ def _pairs_apart(entries: DataFrame, classes: DataFrame, min_percent: int) -> Da
     """
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
     dealt = (
-        entries.join(classes.select("key", "sketch"), "key")
-        .withColumn("own", F.pmod(F.xxhash64("key"), blocks).cast("int"))
+        entries.join(described.select("id", "sketch"), "id")
+        .withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     )
-    names = ["key", "component", "size", "sketch"]
+    names = ["id", "component", "size", "sketch"]
     left = dealt.where("own <= other").select("token", F.col("own").alias("low"), F.col("other").alias("high"), *names)
     right = dealt.where("other <= own").select(
         "token", F.col("other").alias("low"), F.col("own").alias("high"), *[F.col(name).alias(name + "2") for name in names]
     )
-    apart = (F.col("component") != F.col("component2")) & ((F.col("low") < F.col("high")) | (F.col("key") < F.col("key2")))
+    apart = (F.col("component") != F.col("component2")) & ((F.col("low") < F.col("high")) | (F.col("id") < F.col("id2")))
     met = left.join(right, ["token", "low", "high"]).where(apart & _close(min_percent))
-    return met.select(F.least("key", "key2").alias("a"), F.greatest("key", "key2").alias("b"))
+    return met.select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b"))
 
 
 def similar_documents(
@@ -203,52 +247,52 @@ def similar_documents(
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     described = _described(docs, shingle_words, min_percent, orders)
-    classes = stored(
-        described.where("size > 0").groupBy("key").agg(
-            F.min("doc_id").alias("doc_id"),
-            *[F.first(name).alias(name) for name in ("size", "prefix", "others", "sketch")],
-        ),
-        "similar_sets_classes",
-    )
-    entries = classes.select("key", "size", F.explode("prefix").alias("token"))
-    shared = entries.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
-    entries = stored(entries.join(shared, "token"), "similar_sets_entries")
-    company = entries.groupBy("key").agg(F.sum("n").alias("company"))
-    entries = materialize(entries.drop("n").join(company, "key"))
-    components = materialize(classes.select("key", F.col("key").alias("component")))
+    # A class is all documents with the same set. The one with the smallest doc_id stands for it.
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "id"))
+    classes = described.where("size > 0").groupBy("key").agg(first.alias("first"), F.first("size").alias("size"))
+    classes = materialize(classes.select("key", "first.doc_id", "first.id", "size"))
+    copies = described.where("size > 0").select("id").join(classes.select("id"), "id", "left_anti")
+    single = described.select("id", "prefix").join(broadcast_if_small(copies, BROADCAST_KEYS), "id", "left_anti")
+    entries = single.select("id", F.explode("prefix").alias("token"))
+    met = Window.partitionBy("token")
+    entries = stored(entries.withColumn("n", F.count("*").over(met)).where("n > 1"), "similar_sets_entries")
+    company = entries.groupBy("id").agg(F.sum("n").alias("company"))
+    company = materialize(company.join(classes.select("id", "size"), "id"))
+    components = classes.select("id", F.col("id").alias("component"))
     documents, links, growing = classes.count(), None, True
     while True:
-        placed = entries.select("token", "key", "size", "company").join(components, "key")
-        apart = placed.groupBy("token").agg(
-            F.max_by(F.struct("key", "size", "component"), F.struct("company", "key")).alias("centre"),
-            F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
+        placed = entries.select("token", "id").join(company.join(components, "id"), "id")
+        placed = placed.select(
+            "token", "id", "size", "component", F.count("*").over(met).alias("n"),
+            F.max(F.struct("company", "id", "size", "component")).over(met).alias("centre"),
+            F.min("component").over(met).alias("low"), F.max("component").over(met).alias("high"),
         )
-        entries = materialize(placed.join(apart.where("low < high").drop("low", "high"), "token"))
+        entries = stored(placed.where("low < high").drop("low", "high"), "similar_sets_entries")
         pairs = (entries.agg(F.sum("n")).first()[0] or 0) / 2
         if links is not None and (not growing or pairs <= DIRECT_PAIRS * documents):
             break
         fit = _sizes_fit(F.col("size"), F.col("centre.size"), min_percent)
-        met = entries.where(fit & (F.col("component") != F.col("centre.component")))
-        met = met.select(F.col("centre.key").alias("a"), F.col("key").alias("b"))
-        found = _links(docs, classes, met, shingle_words, min_percent, orders)
-        entries, growing = entries.where("key <> centre.key"), not found.isEmpty()
+        near = entries.where(fit & (F.col("component") != F.col("centre.component")))
+        near = near.select(F.col("centre.id").alias("a"), F.col("id").alias("b"))
+        found = _links(docs, described, near, shingle_words, min_percent, orders)
+        entries, growing = entries.where("id <> centre.id"), not found.isEmpty()
         links = found if links is None else links.union(found)
         components = _components(classes, links)
-    rest = _pairs_apart(entries, classes, min_percent)
-    components = _components(classes, links.union(_links(docs, classes, rest, shingle_words, min_percent, orders)))
-    smallest = F.min("doc_id").alias("component_id")
-    named = classes.join(components, "key").groupBy("component").agg(smallest)
-    named = components.join(named, "component").select("key", "component_id")
+    rest = _pairs_apart(entries, described, min_percent)
+    components = _components(classes, links.union(_links(docs, described, rest, shingle_words, min_percent, orders)))
+    named = classes.join(components, "id")
+    smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    named = named.join(smallest, "component").select("key", "component_id")
     return described.select("doc_id", F.col("size").alias("n_shingles"), "key").join(named, "key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
 def _components(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """``(key, component)`` for every class of equal sets."""
-    found = connected_components(links).withColumnRenamed("id", "key")
+    """``(id, component)`` for every class of equal sets."""
+    found = connected_components(links)
     return materialize(
-        classes.select("key").join(found, "key", "left").select("key", F.coalesce("component", "key").alias("component"))
+        classes.select("id").join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
     )
 
 

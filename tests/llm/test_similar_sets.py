@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 
@@ -63,3 +64,25 @@ def test_rows_without_text_or_id(spark):
     got = similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()
     want = [(None, 3, 4), (4, 3, 4), (4, 1, 4), (None, 0, None)]
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
+
+
+def test_filters_are_kept_once(spark):
+    """What is written for later steps takes less room than the texts themselves."""
+    draw = random.Random(9)
+    words = [f"word{i}" for i in range(5000)]
+    rows = [(i, " ".join(draw.choices(words, k=400)), *"xyz") for i in range(600)]
+    files = lambda: set(Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:")).rglob("*.parquet"))
+    before = files()
+    assert similar_documents(spark.createDataFrame(rows, SCHEMA).repartition(2)).count() == 600
+    kept = sum(file.stat().st_size for file in files() - before)
+    assert 0 < kept < 0.5 * sum(len(row[1]) for row in rows)
+
+
+def test_texts_of_one_document_are_shared_out(spark, monkeypatch):
+    """A document with many partners is compared by several tasks, also when its doc_id has other texts."""
+    monkeypatch.setattr(similar_sets, "PARTNERS", 3)
+    line = [f"w{i}" for i in range(200)]
+    texts = [line, *[[*line[:i], "new", *line[i + 1 :]] for i in range(0, 200, 8)]]
+    rows = [(i, " ".join(text), *"xyz") for i, text in enumerate(texts)] + [(i, f"one more text {i}", *"xyz") for i in range(5)]
+    got = similar_documents(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    assert sorted(map(tuple, got)) == sorted([(i, 197, 0) for i in range(26)] + [(i, 1, i) for i in range(5)])
